@@ -116,8 +116,80 @@ def chosen_responses(responses: DataFrame, as_of=None) -> DataFrame:
 
 def latest_index_feed(responses: DataFrame, as_of=None) -> DataFrame:
     """Records of each index's chosen fetch (see :func:`chosen_responses`)."""
-    chosen = chosen_responses(responses, as_of).select("response_id")
-    return index_feed_records(responses).join(chosen, "response_id", "left_semi").select(*RECORD_COLUMNS)
+    chosen = _ranked_usable(responses, ["index_code"], as_of).filter(F.col("_rank") == 1)
+    return (
+        chosen.select("response_id", "index_code", "fetched_at", F.posexplode("_items").alias("_pos", "_item"))
+        .select(
+            "response_id",
+            "index_code",
+            "fetched_at",
+            (F.col("_pos") + 1).cast("int").alias("position"),
+            parse_day_month_year(F.col("_item.data")).alias("month"),
+            trim_spaces(F.col("_item.valor")).cast("double").alias("rate"),
+        )
+    )
+
+
+def _ranked_usable(responses: DataFrame, partition: list, as_of=None) -> DataFrame:
+    """Usable fetches with their parsed items, ranked latest first per partition."""
+    parsed = _parsed(responses).filter(F.col("outcome").isin("ok", "empty"))
+    if as_of is not None:
+        parsed = parsed.filter(F.col("fetched_at") <= F.lit(as_of).cast("timestamp_ntz"))
+    w = Window.partitionBy(*partition).orderBy(F.col("fetched_at").desc(), F.col("response_id").desc())
+    return parsed.withColumn("_rank", F.row_number().over(w))
+
+
+def versioned_feed(selected: DataFrame, anchor_month: str = ANCHOR_MONTH) -> DataFrame:
+    """Records of selected fetches with running sums and their fetch's factor.
+
+    ``selected`` holds parsed usable fetches (``_items``).  Each fetch is a
+    ``version``; one row per record, plus one row with NULL ``position`` for
+    a fetch with no records.  Per version: ``has_anchor``, ``anchor_rate``,
+    ``latest_month``, ``latest_rate`` and ``factor`` (see
+    :func:`adjustment_factors`); per record: ``running``.  All of it comes
+    from one parse and windows over the version, without joins.
+    """
+    records = selected.select(
+        F.col("response_id").alias("version"),
+        "response_id",
+        "index_code",
+        "fetched_at",
+        F.posexplode_outer("_items").alias("_pos", "_item"),
+    ).select(
+        "version",
+        "response_id",
+        "index_code",
+        "fetched_at",
+        (F.col("_pos") + 1).cast("int").alias("position"),
+        parse_day_month_year(F.col("_item.data")).alias("month"),
+        trim_spaces(F.col("_item.valor")).cast("double").alias("rate"),
+    )
+    whole = Window.partitionBy("version")
+    ordered = (
+        Window.partitionBy("version")
+        .orderBy(F.col("month").asc_nulls_first(), F.col("position"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    anchor = F.col("month") == F.lit(anchor_month).cast("date")
+    latest_order = F.when(F.col("month").isNotNull(), F.struct(F.col("month"), -F.col("position")))
+    stats = records.select(
+        "*",
+        F.coalesce(F.max(anchor).over(whole), F.lit(False)).alias("has_anchor"),
+        F.min_by(F.col("rate"), F.when(anchor, F.col("position"))).over(whole).alias("anchor_rate"),
+        F.max("month").over(whole).alias("latest_month"),
+        F.max_by(F.col("rate"), latest_order).over(whole).alias("latest_rate"),
+        F.when(
+            F.col("rate").isNotNull(), round_half_even(F.sum("rate").over(ordered))
+        ).alias("running"),
+    )
+    factor = F.lit(1.0) + (F.col("anchor_rate") - F.col("latest_rate")) / F.lit(100.0)
+    return stats.withColumn("factor", factor)
+
+
+def chosen_feed(responses: DataFrame, anchor_month: str = ANCHOR_MONTH, as_of=None) -> DataFrame:
+    """:func:`versioned_feed` of each index's chosen fetch (one version per index)."""
+    chosen = _ranked_usable(responses, ["index_code"], as_of).filter(F.col("_rank") == 1)
+    return versioned_feed(chosen, anchor_month)
 
 
 def index_running_sum(feed: DataFrame, by: tuple[str, ...] = ("index_code",)) -> DataFrame:
@@ -137,42 +209,33 @@ def index_running_sum(feed: DataFrame, by: tuple[str, ...] = ("index_code",)) ->
     )
 
 
-def _factor_stats(records: DataFrame, by: list[str], anchor_month: str) -> DataFrame:
-    anchor = F.col("month") == F.lit(anchor_month).cast("date")
-    latest_order = F.when(F.col("month").isNotNull(), F.struct(F.col("month"), -F.col("position")))
-    return records.groupBy(*by).agg(
-        F.coalesce(F.max(anchor), F.lit(False)).alias("has_anchor"),
-        F.min_by(F.col("rate"), F.when(anchor, F.col("position"))).alias("anchor_rate"),
-        F.max("month").alias("latest_month"),
-        F.max_by(F.col("rate"), latest_order).alias("latest_rate"),
-    )
-
-
-def _with_factor(stats: DataFrame) -> DataFrame:
-    factor = F.lit(1.0) + (F.col("anchor_rate") - F.col("latest_rate")) / F.lit(100.0)
-    return stats.withColumn("factor", factor).withColumn(
-        "has_anchor", F.coalesce(F.col("has_anchor"), F.lit(False))
-    )
-
-
 def adjustment_factors(responses: DataFrame, anchor_month: str = ANCHOR_MONTH, as_of=None) -> DataFrame:
     """Per index: anchor and latest monthly rate and the factor they give.
 
     ``factor = 1 + (anchor_rate - latest_rate) / 100``; both are single
     monthly rates, so one factor scales every price of the index alike.
     """
-    chosen = chosen_responses(responses, as_of).select("index_code", "response_id")
-    stats = _factor_stats(latest_index_feed(responses, as_of), ["response_id"], anchor_month)
-    return _with_factor(chosen.join(stats, "response_id", "left")).select(
-        "index_code", "response_id", "has_anchor", "anchor_rate", "latest_month", "latest_rate", "factor"
+    return factors_of(chosen_feed(responses, anchor_month, as_of))
+
+
+def factors_of(feed: DataFrame) -> DataFrame:
+    """One row per version of a :func:`versioned_feed`: its factor columns."""
+    return feed.filter(F.col("position").isNull() | (F.col("position") == 1)).select(
+        "index_code",
+        "response_id",
+        "has_anchor",
+        "anchor_rate",
+        "latest_month",
+        "latest_rate",
+        "factor",
     )
 
 
 def factor_history(responses: DataFrame, anchor_month: str = ANCHOR_MONTH) -> DataFrame:
     """The factor each usable fetch would give, to follow rate revisions."""
-    usable = usable_responses(responses)
-    stats = _factor_stats(index_feed_records(responses), ["response_id"], anchor_month)
-    return _with_factor(usable.join(stats, "response_id", "left")).select(
+    every = _ranked_usable(responses, ["index_code"])
+    feed = versioned_feed(every, anchor_month)
+    return feed.filter(F.col("position").isNull() | (F.col("position") == 1)).select(
         "response_id",
         "index_code",
         "fetched_at",

@@ -103,23 +103,12 @@ def eligible_series(status: DataFrame) -> DataFrame:
     )
 
 
-def feed_table(feed: DataFrame, factors: DataFrame, running: DataFrame) -> DataFrame:
-    """Feed records with their running rate and their fetch's factor.
-
-    ``feed`` rows carry ``(index_code, version, position, month, rate)``;
-    ``running`` adds ``running`` per ``(version, position)`` and ``factors``
-    gives ``factor`` per ``version``.
-    """
-    return feed.join(running.select("version", "position", "running"), ["version", "position"]).join(
-        factors.select("version", "factor"), "version", "left"
-    )
-
-
 def inflation_adjust(series: DataFrame, feed: DataFrame, carried: DataFrame) -> DataFrame:
     """Each eligible series' index months with its price and adjusted price.
 
-    ``series`` is ``(series_id, path, index_code)``; ``feed`` is
-    :func:`feed_table` output; ``carried`` is ``price_forward_fill`` output.
+    ``series`` is ``(series_id, path, index_code)``; ``feed`` holds
+    ``(index_code, version, position, month, rate, running, factor)`` per
+    index record; ``carried`` is ``price_forward_fill`` output.
     Every record of the series' index gives a row per carried price row of
     the same ``kpi_month`` (or one row with NULL price when there is none);
     price rows outside the feed's months are dropped.
@@ -258,7 +247,6 @@ def upsert_changes(
 __all__ = [
     "ANCHOR_MONTH",
     "eligible_series",
-    "feed_table",
     "inflation_adjust",
     "kpi_new_rows",
     "kpi_quarantine",

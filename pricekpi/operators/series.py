@@ -4,7 +4,7 @@ All per-workbook ordering uses one window specification partitioned by
 ``path`` and ordered by ``(month, row_no)``, so the calendar, the forward
 fill and the change share a single shuffle.  The calendar is built without
 a join: each row generates the missing months between its predecessor's
-month and its own, and ``inline`` keeps the window's partitioning.
+month and its own, and ``explode`` keeps the window's partitioning.
 """
 
 from __future__ import annotations
@@ -39,30 +39,33 @@ def series_date_bounds(clean: DataFrame) -> DataFrame:
 
 
 def _calendar_rows(clean: DataFrame) -> DataFrame:
-    """Calendar rows plus ``has_bad``: whether the workbook has a bad price."""
-    prev_month = F.lag("month").over(_BY_MONTH)
-    gap = F.when(
-        F.months_between(F.col("month"), prev_month) > 1,
-        F.sequence(
-            F.add_months(prev_month, 1),
-            F.add_months(F.col("month"), -1),
-            F.expr("INTERVAL 1 MONTH"),
-        ),
-    ).otherwise(F.array().cast("array<date>"))
-    missing = F.transform(
-        gap,
-        lambda m: F.struct(
-            m.alias("month"),
-            F.lit(None).cast("int").alias("row_no"),
-            F.lit(None).cast("double").alias("price"),
-        ),
-    )
-    own = F.array(F.struct(F.col("month"), F.col("row_no"), F.col("price")))
-    return clean.select(
+    """Calendar rows plus ``has_bad``: whether the workbook has a bad price.
+
+    Each sheet row also emits the months missing between the previous
+    distinct month and its own (``_k`` months back), so no calendar has to
+    be generated separately and joined back.
+    """
+    base = clean.select(
         "path",
+        "month",
+        "row_no",
+        "price",
+        F.lag("month").over(_BY_MONTH).alias("_prev"),
         F.max((~F.col("ok")).cast("int")).over(_WHOLE).alias("has_bad"),
-        F.concat(missing, own).alias("_rows"),
-    ).select("path", "has_bad", F.inline("_rows"))
+    )
+    missing = F.when(F.col("_prev").isNull(), F.lit(0)).otherwise(
+        F.greatest(F.months_between("month", "_prev").cast("int") - F.lit(1), F.lit(0))
+    )
+    own = F.col("_k") == 0
+    return base.select(
+        "path", "month", "row_no", "price", "has_bad", F.explode(F.sequence(F.lit(0), missing)).alias("_k")
+    ).select(
+        "path",
+        "has_bad",
+        F.add_months("month", -F.col("_k")).alias("month"),
+        F.when(own, F.col("row_no")).alias("row_no"),
+        F.when(own, F.col("price")).alias("price"),
+    )
 
 
 def series_month_calendar(clean: DataFrame) -> DataFrame:

@@ -77,13 +77,20 @@ def valid_workbooks(sheet_rows: DataFrame, header_row: int = HEADER_ROW) -> Data
     )
 
 
-def sheet_data_rows(sheet_rows: DataFrame, header_row: int = HEADER_ROW) -> DataFrame:
+def sheet_data_rows(
+    sheet_rows: DataFrame, header_row: int = HEADER_ROW, headers: DataFrame | None = None
+) -> DataFrame:
     """Every data row of a readable workbook, parsed but not yet filtered.
 
     Columns: commodity, path, row_no, date_text, price_text, month, price, ok.
     ``month`` is NULL where the date cell is not a valid month label; ``ok`` is
-    false where a non-empty price cell is not a plain decimal number.
+    false where a non-empty price cell is not a plain decimal number.  Pass
+    ``headers`` (:func:`sheet_headers` output) when it is already at hand.
     """
+    if headers is None:
+        readable = valid_workbooks(sheet_rows, header_row)
+    else:
+        readable = headers.filter("valid").select("path", (F.col("date_col") == 1).alias("date_first"))
     rows = sheet_rows.filter(F.col("row_no") > header_row).select(
         "commodity",
         "path",
@@ -91,7 +98,7 @@ def sheet_data_rows(sheet_rows: DataFrame, header_row: int = HEADER_ROW) -> Data
         F.get(F.col("cells"), 0).alias("_c1"),
         F.get(F.col("cells"), 1).alias("_c2"),
     )
-    joined = rows.join(valid_workbooks(sheet_rows, header_row), "path", "inner")
+    joined = rows.join(readable, "path", "inner")
     date_text = F.when(F.col("date_first"), F.col("_c1")).otherwise(F.col("_c2"))
     price_text = F.when(F.col("date_first"), F.col("_c2")).otherwise(F.col("_c1"))
     parsed = joined.select(
@@ -128,6 +135,24 @@ def sheet_clean(sheet_rows: DataFrame, header_row: int = HEADER_ROW) -> DataFram
     )
 
 
+def clean_rows(sheet_rows: DataFrame, headers: DataFrame, header_row: int = HEADER_ROW) -> DataFrame:
+    """:func:`sheet_clean` using an already computed :func:`sheet_headers` table."""
+    return (
+        sheet_data_rows(sheet_rows, header_row, headers)
+        .filter(F.col("month").isNotNull())
+        .select("path", "row_no", "month", "price_text", "price", "ok")
+    )
+
+
+def bad_price_rows(sheet_rows: DataFrame, headers: DataFrame, header_row: int = HEADER_ROW) -> DataFrame:
+    """:func:`sheet_bad_prices` using an already computed :func:`sheet_headers` table."""
+    return (
+        sheet_data_rows(sheet_rows, header_row, headers)
+        .filter(F.col("month").isNotNull() & ~F.col("ok"))
+        .select("path", "row_no", "commodity", "month", "price_text")
+    )
+
+
 def sheet_bad_prices(sheet_rows: DataFrame, header_row: int = HEADER_ROW) -> DataFrame:
     """Quarantine list: valid-month rows whose price text is not a number."""
     return (

@@ -50,34 +50,22 @@ class RefreshPlan:
     table: DataFrame
 
 
-def _feed_versions(responses: DataFrame, anchor_month: str, as_of=None):
-    """Chosen feed per index as ``version`` rows, with factors and running sums."""
-    feed = feeds.latest_index_feed(responses, as_of).withColumn("version", F.col("response_id"))
-    factors = feeds.adjustment_factors(responses, anchor_month, as_of).withColumn(
-        "version", F.col("response_id")
-    )
-    return feed, factors
-
-
-def _adjusted_rows(
-    status: DataFrame, feed: DataFrame, factors: DataFrame, carried: DataFrame
-) -> DataFrame:
+def _adjusted_rows(status: DataFrame, feed: DataFrame, carried: DataFrame) -> DataFrame:
     """Inflation-adjusted rows of every computable series for every feed version.
 
     A series is computable when its workbook is readable and has no bad
     price; it is then paired with each version of its index that has an
     anchor record (one version per index in a plain refresh).
     """
-    running = feeds.index_running_sum(feed, by=("version",))
-    table = kpi.feed_table(feed, factors, running).join(
-        factors.filter("has_anchor").select("version"), "version", "left_semi"
+    records = feed.filter(F.col("position").isNotNull() & F.col("has_anchor")).select(
+        "index_code", "version", "position", "month", "rate", "running", "factor"
     )
     computable = status.filter(
         F.col("with_workbook")
         & (F.col("reason").isNull() | ~F.col("reason").isin("bad_header", "bad_price"))
         & F.col("index_code").isNotNull()
     ).select("series_id", "path", "index_code")
-    return kpi.inflation_adjust(computable, table, carried)
+    return kpi.inflation_adjust(computable, records, carried)
 
 
 def build_refresh(
@@ -86,19 +74,25 @@ def build_refresh(
     anchor_month: str = ANCHOR_MONTH,
     as_of=None,
 ) -> RefreshPlan:
-    """Wire the whole refresh for every catalog series into lazy DataFrames."""
+    """Wire the whole refresh for every catalog series into lazy DataFrames.
+
+    Nothing runs here except the row count that bounds the feed broadcast.
+    Small per-index and per-workbook tables that several steps read appear
+    more than once in the plan; Spark reuses their exchanges within a query.
+    """
     sheet = tables.sheet_rows()
     catalog = tables.series_catalog()
     responses = tables.index_responses()
 
     headers = sheets.sheet_headers(sheet)
-    clean = sheets.sheet_clean(sheet)
-    bad = sheets.sheet_bad_prices(sheet)
+    clean = sheets.clean_rows(sheet, headers)
+    bad = sheets.bad_price_rows(sheet, headers)
     carried = series.price_forward_fill(clean)
 
-    feed, factors = _feed_versions(responses, anchor_month, as_of)
+    feed = feeds.chosen_feed(responses, anchor_month, as_of)
+    factors = feeds.factors_of(feed)
     status = kpi.series_status(catalog, headers, bad, factors)
-    adjusted = _adjusted_rows(status, feed, factors, carried)
+    adjusted = _adjusted_rows(status, feed, carried)
     new_rows = kpi.kpi_new_rows(adjusted)
 
     loaded = history.history_load(tables.kpi_history())
@@ -126,17 +120,18 @@ def build_refresh(
     )
 
 
-def replay_versions(responses: DataFrame) -> DataFrame:
-    """Fetch versions a day-by-day replay uses, with their run order.
+def replay_feed(responses: DataFrame, anchor_month: str = ANCHOR_MONTH) -> DataFrame:
+    """Every fetch version a day-by-day replay uses, as a versioned feed.
 
     Run dates are the calendar dates of usable fetches.  On a run date an
     index uses its latest usable fetch up to the end of that day, so the
     fetches ever used are, per index and fetch day, the day's last usable
-    fetch; ``run_day`` orders them.
+    fetch.  ``run_day`` orders the versions.
     """
-    usable = feeds.usable_responses(responses).withColumn("run_day", F.to_date("fetched_at"))
-    return usable.groupBy("index_code", "run_day").agg(
-        F.max_by("response_id", F.struct("fetched_at", "response_id")).alias("version")
+    day = F.to_date("fetched_at")
+    ranked = feeds._ranked_usable(responses.withColumn("_day", day), ["index_code", "_day"])
+    return feeds.versioned_feed(ranked.filter(F.col("_rank") == 1), anchor_month).withColumn(
+        "run_day", F.to_date("fetched_at")
     )
 
 
@@ -147,29 +142,24 @@ def build_replay(tables: InputTables, anchor_month: str = ANCHOR_MONTH) -> DataF
     Instead every fetch version an index ever used is computed side by side
     (each series paired with each version of its index) and, per key, the
     row of the latest run that produced it wins, which is what merging each
-    run into the previous run's output leaves.  ``dt_etl`` is the last run
-    date.
+    run into the previous run's output leaves.  An index without a usable
+    fetch yet, or whose fetch lacks the anchor month, contributes nothing to
+    that run.  ``dt_etl`` is the last run date.
     """
     sheet = tables.sheet_rows()
     catalog = tables.series_catalog()
     responses = tables.index_responses()
 
     headers = sheets.sheet_headers(sheet)
-    clean = sheets.sheet_clean(sheet)
-    bad = sheets.sheet_bad_prices(sheet)
+    clean = sheets.clean_rows(sheet, headers)
+    bad = sheets.bad_price_rows(sheet, headers)
     carried = series.price_forward_fill(clean)
 
-    versions = replay_versions(responses)
-    records = feeds.index_feed_records(responses)
-    feed = records.join(versions.select("version", "run_day"), records["response_id"] == versions["version"])
-    stats = feeds._factor_stats(records, ["response_id"], anchor_month)
-    factors = feeds._with_factor(
-        versions.join(stats, versions["version"] == stats["response_id"], "left").drop("response_id")
-    )
-    any_version = factors.select("index_code", F.lit(True).alias("has_anchor")).dropDuplicates(["index_code"])
+    feed = replay_feed(responses, anchor_month)
+    any_version = feed.select("index_code", F.lit(True).alias("has_anchor")).dropDuplicates(["index_code"])
     status = kpi.series_status(catalog, headers, bad, any_version)
-    adjusted = _adjusted_rows(status, feed.drop("run_day"), factors, carried)
-    new_rows = kpi.kpi_new_rows(adjusted).join(versions.select("version", "run_day"), "version")
+    run_days = feed.select("version", "run_day").dropDuplicates(["version"])
+    new_rows = kpi.kpi_new_rows(_adjusted_rows(status, feed, carried)).join(run_days, "version")
     ordered = new_rows.select(
         "series_id",
         "dt_cmdty",
@@ -179,7 +169,7 @@ def build_replay(tables: InputTables, anchor_month: str = ANCHOR_MONTH) -> DataF
         F.col("position").alias("_o1"),
         F.col("row_no").alias("_o2"),
     )
-    last_day = versions.agg(F.max("run_day").alias("d")).first()["d"]
+    last_day = run_days.agg(F.max("run_day").alias("d")).first()["d"]
     last_run = last_day.isoformat() if last_day is not None else None
     loaded = history.history_load(tables.kpi_history())
     changes = kpi.upsert_changes(loaded, ordered, history.catalog_labels(catalog), last_run)

@@ -63,9 +63,8 @@ def single_series_kpi(
     headers = sheets.sheet_headers(sheet)
     clean = sheets.sheet_clean(sheet)
     carried = series.price_forward_fill(clean)
-    feed = feeds.latest_index_feed(responses).withColumn("version", F.col("response_id"))
-    factors = feeds.adjustment_factors(responses, anchor_month).withColumn("version", F.col("response_id"))
-    status = kpi.series_status(catalog, headers, sheets.sheet_bad_prices(sheet), factors)
+    feed = feeds.chosen_feed(responses, anchor_month)
+    status = kpi.series_status(catalog, headers, sheets.bad_price_rows(sheet, headers), feeds.factors_of(feed))
 
     verdict = status.select("with_workbook", "reason").first()
     if verdict is not None and verdict["with_workbook"] and verdict["reason"] is not None:
@@ -73,9 +72,10 @@ def single_series_kpi(
         detail = _REASONS[reason].format(anchor=anchor_month)
         raise SeriesNotComputable(f"series {series_id} cannot be computed ({reason}): {detail}")
 
-    running = feeds.index_running_sum(feed, by=("version",))
-    table = kpi.feed_table(feed, factors, running)
-    adjusted = kpi.inflation_adjust(kpi.eligible_series(status), table, carried)
+    records = feed.filter(F.col("position").isNotNull()).select(
+        "index_code", "version", "position", "month", "rate", "running", "factor"
+    )
+    adjusted = kpi.inflation_adjust(kpi.eligible_series(status), records, carried)
     new_rows = kpi.kpi_new_rows(adjusted).select(
         "series_id",
         "dt_cmdty",
