@@ -14,9 +14,21 @@ from pyspark.sql import functions as F
 
 from pricekpi.functions import next_month, ratio_change, round_half_even
 
-_BY_MONTH = Window.partitionBy("path").orderBy("month", "row_no")
-_RUNNING = _BY_MONTH.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-_WHOLE = Window.partitionBy("path")
+
+
+def _by_month():
+    """Rows of one workbook in ``(month, row_no)`` order."""
+    return Window.partitionBy("path").orderBy("month", "row_no")
+
+
+def _running():
+    """All rows of the workbook up to and including the current one."""
+    return _by_month().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _whole():
+    """Every row of the workbook."""
+    return Window.partitionBy("path")
 
 
 def series_date_bounds(clean: DataFrame) -> DataFrame:
@@ -50,8 +62,8 @@ def _calendar_rows(clean: DataFrame) -> DataFrame:
         "month",
         "row_no",
         "price",
-        F.lag("month").over(_BY_MONTH).alias("_prev"),
-        F.max((~F.col("ok")).cast("int")).over(_WHOLE).alias("has_bad"),
+        F.lag("month").over(_by_month()).alias("_prev"),
+        F.max((~F.col("ok")).cast("int")).over(_whole()).alias("has_bad"),
     )
     missing = F.when(F.col("_prev").isNull(), F.lit(0)).otherwise(
         F.greatest(F.months_between("month", "_prev").cast("int") - F.lit(1), F.lit(0))
@@ -92,7 +104,7 @@ def price_forward_fill(clean: DataFrame, shift_months: int = 1) -> DataFrame:
         "month",
         "row_no",
         next_month("month", shift_months).alias("kpi_month"),
-        round_half_even(F.last("price", ignorenulls=True).over(_RUNNING)).alias("price"),
+        round_half_even(F.last("price", ignorenulls=True).over(_running())).alias("price"),
     )
 
 
@@ -105,7 +117,7 @@ def carried_with_sheet_price(clean: DataFrame, shift_months: int = 1) -> DataFra
         "row_no",
         next_month("month", shift_months).alias("kpi_month"),
         F.col("price").alias("own_price"),
-        round_half_even(F.last("price", ignorenulls=True).over(_RUNNING)).alias("price"),
+        round_half_even(F.last("price", ignorenulls=True).over(_running())).alias("price"),
     )
 
 
@@ -121,7 +133,7 @@ def price_gap_report(clean: DataFrame) -> DataFrame:
     with_runs = rows.select(
         "path",
         (~priced).cast("long").alias("_unpriced"),
-        F.sum(priced.cast("long")).over(_RUNNING).alias("_run"),
+        F.sum(priced.cast("long")).over(_running()).alias("_run"),
     )
     per_run = with_runs.groupBy("path", "_run").agg(F.sum("_unpriced").alias("_len"))
     after_first = F.col("_run") > 0
@@ -139,7 +151,7 @@ def nominal_monthly_change(carried: DataFrame) -> DataFrame:
     ``carried`` is :func:`price_forward_fill` output; the previous row is the
     one just before in ``(month, row_no)`` order within the workbook.
     """
-    prev = F.lag("price").over(_BY_MONTH)
+    prev = F.lag("price").over(_by_month())
     return carried.select(
         "path",
         "kpi_month",

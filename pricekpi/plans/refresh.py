@@ -128,8 +128,7 @@ def replay_feed(responses: DataFrame, anchor_month: str = ANCHOR_MONTH) -> DataF
     fetches ever used are, per index and fetch day, the day's last usable
     fetch.  ``run_day`` orders the versions.
     """
-    day = F.to_date("fetched_at")
-    ranked = feeds._ranked_usable(responses.withColumn("_day", day), ["index_code", "_day"])
+    ranked = feeds._ranked_usable(responses, ["index_code", F.to_date("fetched_at")])
     return feeds.versioned_feed(ranked.filter(F.col("_rank") == 1), anchor_month).withColumn(
         "run_day", F.to_date("fetched_at")
     )
