@@ -28,6 +28,11 @@ RECORD_SCHEMA = "array<struct<data:string,valor:string>>"
 RECORD_COLUMNS = ["response_id", "index_code", "fetched_at", "position", "month", "rate"]
 
 
+def parsed_responses(responses: DataFrame) -> DataFrame:
+    """Responses with ``outcome``, ``records`` and the parsed array ``_items``."""
+    return _parsed(responses)
+
+
 def _parsed(responses: DataFrame) -> DataFrame:
     """Responses with ``outcome``, ``records`` and the parsed array ``_items``."""
     items = F.from_json(F.col("body"), RECORD_SCHEMA)
@@ -117,16 +122,37 @@ def chosen_responses(responses: DataFrame, as_of=None) -> DataFrame:
 def latest_index_feed(responses: DataFrame, as_of=None) -> DataFrame:
     """Records of each index's chosen fetch (see :func:`chosen_responses`)."""
     chosen = _ranked_usable(responses, ["index_code"], as_of).filter(F.col("_rank") == 1)
-    return (
-        chosen.select("response_id", "index_code", "fetched_at", F.posexplode("_items").alias("_pos", "_item"))
-        .select(
-            "response_id",
-            "index_code",
-            "fetched_at",
-            (F.col("_pos") + 1).cast("int").alias("position"),
-            parse_day_month_year(F.col("_item.data")).alias("month"),
-            trim_spaces(F.col("_item.valor")).cast("double").alias("rate"),
-        )
+    return records_of(chosen)
+
+
+def records_of(parsed: DataFrame) -> DataFrame:
+    """One row per record of parsed fetches (``response_id``, ``index_code``,
+    ``fetched_at``, ``_items``), in the layout of :func:`index_feed_records`."""
+    return parsed.select(
+        "response_id", "index_code", "fetched_at", F.posexplode("_items").alias("_pos", "_item")
+    ).select(
+        "response_id",
+        "index_code",
+        "fetched_at",
+        (F.col("_pos") + 1).cast("int").alias("position"),
+        parse_day_month_year(F.col("_item.data")).alias("month"),
+        trim_spaces(F.col("_item.valor")).cast("double").alias("rate"),
+    )
+
+
+def latest_usable_per_index(parsed: DataFrame) -> DataFrame:
+    """Per index, the usable parsed fetch with the latest (fetched_at, response_id).
+
+    An aggregation, so it also runs on a stream, where its state is one
+    fetch per index and a fetch landing late with an older time changes
+    nothing.
+    """
+    usable = parsed.filter(F.col("outcome").isin("ok", "empty"))
+    best = F.max_by(
+        F.struct("response_id", "fetched_at", "_items"), F.struct("fetched_at", "response_id")
+    )
+    return usable.groupBy("index_code").agg(best.alias("_best")).select(
+        "index_code", "_best.response_id", "_best.fetched_at", "_best._items"
     )
 
 
@@ -301,26 +327,35 @@ def index_repeated_months(feed: DataFrame) -> DataFrame:
     )
 
 
-def fetch_health_by_index(sources: DataFrame, responses: DataFrame) -> DataFrame:
-    """Per index code: fetch counts, failures and the latest fetch times."""
-    status = index_response_status(responses)
+def fetch_counts(status: DataFrame) -> DataFrame:
+    """Per index code: fetches, usable fetches and the latest fetch times.
+
+    ``status`` is :func:`index_response_status` output; an aggregation that
+    also runs on a stream.
+    """
     ok = F.col("outcome").isin("ok", "empty")
-    per_code = status.groupBy("index_code").agg(
+    return status.groupBy("index_code").agg(
         F.count(F.lit(1)).alias("fetches"),
         F.count(F.when(ok, True)).alias("usable"),
         F.max(F.when(ok, F.col("fetched_at"))).alias("last_usable_at"),
         F.max("fetched_at").alias("last_fetch_at"),
     )
+
+
+def with_listed_sources(counts: DataFrame, sources: DataFrame) -> DataFrame:
+    """Fetch counts for every code in the counts or the source list."""
     listed = sources.select("index_code", F.lit(True).alias("listed")).dropDuplicates(["index_code"])
-    return (
-        per_code.join(listed, "index_code", "full")
-        .select(
-            "index_code",
-            F.coalesce("fetches", F.lit(0)).cast("bigint").alias("fetches"),
-            F.coalesce("usable", F.lit(0)).cast("bigint").alias("usable"),
-            (F.coalesce("fetches", F.lit(0)) - F.coalesce("usable", F.lit(0))).cast("bigint").alias("failed"),
-            "last_usable_at",
-            "last_fetch_at",
-            F.coalesce("listed", F.lit(False)).alias("listed"),
-        )
+    return counts.join(listed, "index_code", "full").select(
+        "index_code",
+        F.coalesce("fetches", F.lit(0)).cast("bigint").alias("fetches"),
+        F.coalesce("usable", F.lit(0)).cast("bigint").alias("usable"),
+        (F.coalesce("fetches", F.lit(0)) - F.coalesce("usable", F.lit(0))).cast("bigint").alias("failed"),
+        "last_usable_at",
+        "last_fetch_at",
+        F.coalesce("listed", F.lit(False)).alias("listed"),
     )
+
+
+def fetch_health_by_index(sources: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per index code: fetch counts, failures and the latest fetch times."""
+    return with_listed_sources(fetch_counts(index_response_status(responses)), sources)

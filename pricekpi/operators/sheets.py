@@ -98,7 +98,15 @@ def sheet_data_rows(
         F.get(F.col("cells"), 0).alias("_c1"),
         F.get(F.col("cells"), 1).alias("_c2"),
     )
-    joined = rows.join(readable, "path", "inner")
+    return parse_data_cells(rows.join(readable, "path", "inner"))
+
+
+def parse_data_cells(joined: DataFrame) -> DataFrame:
+    """Parse data rows given their first two cells and where the date sits.
+
+    Input columns: commodity, path, row_no, ``_c1``, ``_c2`` and
+    ``date_first``.  Output as :func:`sheet_data_rows`.
+    """
     date_text = F.when(F.col("date_first"), F.col("_c1")).otherwise(F.col("_c2"))
     price_text = F.when(F.col("date_first"), F.col("_c2")).otherwise(F.col("_c1"))
     parsed = joined.select(

@@ -16,7 +16,7 @@ from pricekpi.operators import feeds, history, kpi, reports, series, sheets
 from pricekpi.plans import exports
 from pricekpi.plans.refresh import build_refresh, build_replay, run_refresh, today
 from pricekpi.plans.workspace import fresh_folder, job_folder
-from pricekpi.sources.tables import InputTables
+from pricekpi.sources.tables import InputTables, table_path
 
 # ---------------------------------------------------------------- sheets
 
@@ -329,3 +329,54 @@ def kpi_partitioned_export(spark: SparkSession, tables_dir: str, output_path: st
 
 
 __all__ = ["ANCHOR_MONTH"]
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _stream_root(spark: SparkSession, name: str, tables_dir: str, *extra: str) -> str:
+    import hashlib
+
+    digest = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return job_folder(spark, name, digest, *extra)
+
+
+def streaming_sheet_ingest(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Clean sheet rows as a stream; a rerun resumes from its checkpoint."""
+    from pricekpi.streaming.sheet_ingest import ingest_sheets
+
+    root = root or _stream_root(spark, "streaming_sheet_ingest", tables_dir)
+    return ingest_sheets(spark, table_path(tables_dir, "sheet_rows"), f"{root}/clean", f"{root}/_checkpoint")
+
+
+def streaming_feed_latest(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Each index's current records, maintained from a stream of fetch results."""
+    from pricekpi.streaming.feed_monitor import follow_latest_feeds
+
+    root = root or _stream_root(spark, "streaming_feed_latest", tables_dir)
+    return follow_latest_feeds(
+        spark, table_path(tables_dir, "index_responses"), f"{root}/snapshots", f"{root}/_checkpoint"
+    )
+
+
+def streaming_fetch_health(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Running fetch reliability per index, maintained from a stream of fetch results."""
+    from pricekpi.streaming.feed_monitor import follow_fetch_health
+
+    root = root or _stream_root(spark, "streaming_fetch_health", tables_dir)
+    sources = InputTables(spark, tables_dir).index_sources()
+    return follow_fetch_health(
+        spark, table_path(tables_dir, "index_responses"), sources, f"{root}/snapshots", f"{root}/_checkpoint"
+    )
+
+
+def streaming_kpi_refresh(
+    spark: SparkSession, tables_dir: str, root: str | None = None, run_date: str | None = None
+) -> DataFrame:
+    """The KPI table kept current from streams of sheet rows and fetch results."""
+    from pricekpi.streaming.kpi_refresh import ContinuousRefresh
+
+    run_date = run_date or today(spark)
+    root = root or _stream_root(spark, "streaming_kpi_refresh", tables_dir, run_date)
+    job = ContinuousRefresh(spark, tables_dir, root, run_date)
+    return job.run(table_path(tables_dir, "sheet_rows"), table_path(tables_dir, "index_responses"))
