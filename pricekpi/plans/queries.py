@@ -331,6 +331,29 @@ def kpi_partitioned_export(spark: SparkSession, tables_dir: str, output_path: st
 __all__ = ["ANCHOR_MONTH"]
 
 
+# ---------------------------------------------------------------- sources
+
+
+def fetch_index_feeds(spark: SparkSession, tables_dir: str, fetch=None) -> DataFrame:
+    """Fetch every listed index feed and land status, body or error per request.
+
+    The landed rows are written to a new folder first, so later readers see
+    exactly one outcome per request however often they read it.
+    """
+    from pricekpi.sources.fetch import fetch_feeds
+
+    landed = fresh_folder(spark, "fetch_index_feeds") + "/responses"
+    fetch_feeds(InputTables(spark, tables_dir).index_sources(), fetch).write.parquet(landed)
+    return spark.read.parquet(landed)
+
+
+def decode_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Decode a folder of workbook files into sheet rows (first sheet, cells in place)."""
+    from pricekpi.sources.workbooks import read_workbooks
+
+    return read_workbooks(spark, folder)
+
+
 # ---------------------------------------------------------------- streaming
 
 
