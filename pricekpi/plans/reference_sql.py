@@ -421,3 +421,124 @@ UNION ALL SELECT 'etl_not_run_date', count(*) FILTER (WHERE dt_etl IS DISTINCT F
 UNION ALL SELECT 'null_value', count(*) FILTER (WHERE cmdty_vl_rs_um IS NULL) FROM refreshed
 UNION ALL SELECT 'infinite_change', count(*) FILTER (WHERE isinf(cmdty_var_mes_perc)) FROM refreshed""",
 )
+
+HISTORY_DUPLICATE_KEYS_SQL = f"""SELECT series_id, dt_cmdty, count(*) AS lines,
+       count(DISTINCT (nome_cmdty, tipo_cmdty, cmdty_um, cmdty_vl_rs_um, cmdty_var_mes_perc, dt_etl, obs)) = 1 AS identical,
+       max(line_id) AS kept_line_id, min(line_id) AS first_line_id
+FROM ({HISTORY_LOAD_SQL}) GROUP BY series_id, dt_cmdty HAVING count(*) > 1"""
+
+HISTORY_LABEL_CONFLICTS_SQL = f"""WITH h AS ({HISTORY_LOAD_SQL}),
+stacked AS (
+  SELECT series_id, 'nome_cmdty' AS label, nome_cmdty AS history_value FROM h
+  UNION ALL SELECT series_id, 'tipo_cmdty', tipo_cmdty FROM h
+  UNION ALL SELECT series_id, 'cmdty_um', cmdty_um FROM h
+),
+defaults AS (
+  SELECT series_id, 'nome_cmdty' AS label, label_name AS catalog_value FROM series_catalog
+  UNION ALL SELECT series_id, 'tipo_cmdty', label_type FROM series_catalog
+  UNION ALL SELECT series_id, 'cmdty_um', label_unit FROM series_catalog
+)
+SELECT s.series_id, s.label, s.history_value, d.catalog_value, count(*) AS lines
+FROM stacked s JOIN defaults d USING (series_id, label)
+WHERE s.history_value IS NOT NULL AND s.history_value IS DISTINCT FROM d.catalog_value
+GROUP BY s.series_id, s.label, s.history_value, d.catalog_value"""
+
+WORKBOOK_CATALOG_MISMATCH_SQL = """SELECT 'no_workbook' AS kind, c.series_id, c.workbook_path AS path, c.commodity
+FROM series_catalog c WHERE NOT EXISTS (SELECT 1 FROM sheet_rows r WHERE r.path = c.workbook_path)
+UNION ALL
+SELECT 'unregistered', CAST(NULL AS BIGINT), r.path, min(r.commodity)
+FROM sheet_rows r WHERE NOT EXISTS (SELECT 1 FROM series_catalog c WHERE c.workbook_path = r.path)
+GROUP BY r.path"""
+
+CATALOG_CHECKS_SQL = _with(
+    FEED_CTE,
+    """, paths AS (SELECT DISTINCT path FROM sheet_rows),
+sharing AS (SELECT workbook_path, count(*) AS n FROM series_catalog GROUP BY workbook_path),
+flags AS (
+  SELECT c.series_id,
+         c.index_code IS NULL AS no_index_code,
+         c.index_code IS NOT NULL AND c.index_code NOT IN (SELECT index_code FROM index_sources) AS unknown_index,
+         c.index_code IN (SELECT index_code FROM index_sources) AND c.index_code NOT IN (SELECT index_code FROM chosen) AS no_usable_feed,
+         c.workbook_path NOT IN (SELECT path FROM paths) AS no_workbook,
+         c.label_name IS NULL OR c.label_type IS NULL OR c.label_unit IS NULL AS missing_label,
+         s.n > 1 AS shared_path
+  FROM series_catalog c JOIN sharing s USING (workbook_path)
+)
+SELECT series_id, 'no_index_code' AS "check" FROM flags WHERE no_index_code
+UNION ALL SELECT series_id, 'unknown_index' FROM flags WHERE unknown_index
+UNION ALL SELECT series_id, 'no_usable_feed' FROM flags WHERE no_usable_feed
+UNION ALL SELECT series_id, 'no_workbook' FROM flags WHERE no_workbook
+UNION ALL SELECT series_id, 'missing_label' FROM flags WHERE missing_label
+UNION ALL SELECT series_id, 'shared_path' FROM flags WHERE shared_path""",
+)
+
+STALE_SERIES_SQL = _with(
+    SERIES_CTE,
+    """SELECT c.series_id, c.workbook_path AS path, c.commodity, b.last_month
+FROM series_catalog c JOIN headers h ON h.path = c.workbook_path AND h.valid
+LEFT JOIN bounds b ON b.path = c.workbook_path
+WHERE b.last_month IS NULL OR b.last_month < DATE '2026-06-01'""",
+)
+
+FACTOR_HISTORY_SQL = _with(
+    FEED_CTE,
+    f""", usable AS (SELECT response_id, index_code, fetched_at FROM status WHERE outcome IN ('ok', 'empty')),
+lm AS (SELECT response_id, max(month) AS latest_month FROM records GROUP BY response_id),
+st AS (
+  SELECT u.response_id, any_value(u.index_code) AS index_code, any_value(u.fetched_at) AS fetched_at,
+         coalesce(bool_or(r.month = {ANCHOR}), false) AS has_anchor,
+         first(r.rate ORDER BY r.position) FILTER (WHERE r.month = {ANCHOR}) AS anchor_rate,
+         any_value(lm.latest_month) AS latest_month,
+         first(r.rate ORDER BY r.position) FILTER (WHERE r.month = lm.latest_month) AS latest_rate
+  FROM usable u LEFT JOIN records r USING (response_id) LEFT JOIN lm USING (response_id)
+  GROUP BY u.response_id
+)
+SELECT response_id, index_code, fetched_at, has_anchor, anchor_rate, latest_month, latest_rate,
+       1 + (anchor_rate - latest_rate) / 100 AS factor
+FROM st""",
+)
+
+FEED_REVISIONS_SQL = _with(
+    FEED_CTE,
+    """, usable AS (
+  SELECT response_id, index_code,
+         lag(response_id) OVER (PARTITION BY index_code ORDER BY fetched_at, response_id) AS prev_response_id
+  FROM status WHERE outcome IN ('ok', 'empty')
+),
+monthly AS (
+  SELECT response_id, month, first(rate ORDER BY position) AS rate FROM records WHERE month IS NOT NULL
+  GROUP BY response_id, month
+)
+SELECT u.index_code, n.month, u.prev_response_id, u.response_id, o.rate AS old_rate, n.rate AS new_rate
+FROM usable u JOIN monthly n ON n.response_id = u.response_id
+JOIN monthly o ON o.response_id = u.prev_response_id AND o.month = n.month
+WHERE o.rate IS DISTINCT FROM n.rate""",
+)
+
+INDEX_AS_OF_SQL = _with(
+    FEED_CTE,
+    """, as_of AS (
+  SELECT response_id FROM (
+    SELECT response_id, row_number() OVER (PARTITION BY index_code ORDER BY fetched_at DESC, response_id DESC) AS rn
+    FROM status WHERE outcome IN ('ok', 'empty') AND fetched_at <= TIMESTAMP '2026-07-01 00:00:00') WHERE rn = 1
+)
+SELECT r.response_id, r.index_code, r.fetched_at, r.position, r.month, r.rate FROM records r JOIN as_of USING (response_id)""",
+)
+
+# Jobs whose output is the refreshed table itself (written, restarted or streamed).
+KPI_REFRESH_RERUN_SQL = PRICE_KPI_REFRESH_SQL
+KPI_CSV_EXPORT_SQL = PRICE_KPI_REFRESH_SQL
+STREAMING_KPI_REFRESH_SQL = PRICE_KPI_REFRESH_SQL
+STREAMING_SHEET_INGEST_SQL = SHEET_CLEAN_SQL
+STREAMING_FEED_LATEST_SQL = LATEST_INDEX_FEED_SQL
+STREAMING_FETCH_HEALTH_SQL = FETCH_HEALTH_BY_INDEX_SQL
+KPI_PARTITIONED_EXPORT_SQL = _with(
+    KPI_CTE,
+    """SELECT r.*, coalesce(c.commodity, '__unknown__') AS commodity
+FROM refreshed r LEFT JOIN series_catalog c USING (series_id)""",
+)
+SINGLE_SERIES_KPI_SQL = _with(
+    KPI_CTE,
+    """SELECT dt_cmdty, nome_cmdty, tipo_cmdty, cmdty_um, cmdty_vl_rs_um, cmdty_var_mes_perc, dt_etl, obs
+FROM refreshed WHERE series_id = (SELECT min(series_id) FROM series_status WHERE with_workbook AND reason IS NULL)""",
+)

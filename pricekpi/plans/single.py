@@ -27,9 +27,17 @@ class SeriesNotComputable(ValueError):
     """Raised when one series' KPIs cannot be computed, naming the reason."""
 
 
-def default_series(tables: InputTables) -> int | None:
-    """The smallest series_id of the catalog; used when none is given."""
-    row = tables.series_catalog().agg(F.min("series_id").alias("s")).first()
+def default_series(tables: InputTables, anchor_month: str = ANCHOR_MONTH) -> int | None:
+    """The smallest series_id the full refresh computes; used when none is given."""
+    sheet = tables.sheet_rows()
+    headers = sheets.sheet_headers(sheet)
+    status = kpi.series_status(
+        tables.series_catalog(),
+        headers,
+        sheets.bad_price_rows(sheet, headers),
+        feeds.factors_of(feeds.chosen_feed(tables.index_responses(), anchor_month)),
+    )
+    row = kpi.eligible_series(status).agg(F.min("series_id").alias("s")).first()
     return None if row is None else row["s"]
 
 
@@ -47,7 +55,7 @@ def single_series_kpi(
     month, yields its history rows only.
     """
     if series_id is None:
-        series_id = default_series(tables)
+        series_id = default_series(tables, anchor_month)
     catalog = tables.series_catalog().filter(F.col("series_id") == F.lit(series_id))
     entry = catalog.select("workbook_path", "index_code").first()
     path = entry["workbook_path"] if entry else None

@@ -109,7 +109,7 @@ def test_replay_equals_running_every_refresh_in_turn(spark, scratch):
 def test_csv_export_reads_back_the_same_rows(spark, scratch):
     # Notes with commas, quotes, line breaks and accents are made up for the test.
     history = [
-        (1, 1, "2022-09-01", "Boi, gordo", 'tipo "A"', "15 kg", -0.0, float("inf"), "2022-12-05", "linha 1\nlinha 2"),
+        (1, 1, "2022-09-01", "Boi, gordo ", ' tipo "A"', "15 kg", -0.0, float("inf"), "2022-12-05", "linha 1\nlinha 2"),
         (2, 1, "2022-10-01", "Café arábica", None, "", 295.555, None, None, "ação, \"citação\""),
         (3, 9, None, None, None, None, None, -0.125, "2022-12-05", None),
     ]
