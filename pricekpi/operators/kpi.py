@@ -113,7 +113,15 @@ def inflation_adjust(series: DataFrame, feed: DataFrame, carried: DataFrame) ->
     the same ``kpi_month`` (or one row with NULL price when there is none);
     price rows outside the feed's months are dropped.
     """
-    grid = join_bounded(series, feed, ["index_code"], "inner")
+    # The series list is small but every row expands into hundreds of feed
+    # months; spread it over the configured parallelism before the expansion,
+    # or adaptive execution would coalesce it, and the whole grid, into one
+    # task.  Hashing on series_id (not on path, by which the list may already
+    # be partitioned, making the repartition look redundant) keeps the
+    # exchange, and also satisfies the per-series change window downstream.
+    spark = series.sparkSession
+    parallelism = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    grid = join_bounded(series.repartition(parallelism, "series_id"), feed, ["index_code"], "inner")
     prices = carried.select(
         "path", F.col("kpi_month").alias("month"), "row_no", "price"
     )

@@ -10,7 +10,7 @@ and only the first two cells of a data row travel through the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricekpi.functions import (
@@ -84,21 +84,27 @@ def sheet_data_rows(
 
     Columns: commodity, path, row_no, date_text, price_text, month, price, ok.
     ``month`` is NULL where the date cell is not a valid month label; ``ok`` is
-    false where a non-empty price cell is not a plain decimal number.  Pass
-    ``headers`` (:func:`sheet_headers` output) when it is already at hand.
+    false where a non-empty price cell is not a plain decimal number.
+
+    Each row gets its workbook's header through a window over ``path``
+    rather than a join: one shuffle of the narrow projection (first two
+    cells, plus the header cells on the header row), whose partitioning the
+    calendar and forward-fill windows then reuse.  ``headers`` is accepted
+    for callers that already hold :func:`sheet_headers` and is not needed.
     """
-    if headers is None:
-        readable = valid_workbooks(sheet_rows, header_row)
-    else:
-        readable = headers.filter("valid").select("path", (F.col("date_col") == 1).alias("date_first"))
-    rows = sheet_rows.filter(F.col("row_no") > header_row).select(
+    narrow = sheet_rows.filter(F.col("row_no") >= header_row).select(
         "commodity",
         "path",
         "row_no",
         F.get(F.col("cells"), 0).alias("_c1"),
         F.get(F.col("cells"), 1).alias("_c2"),
+        F.when(F.col("row_no") == header_row, F.col("cells")).alias("_hdr"),
     )
-    return parse_data_cells(rows.join(readable, "path", "inner"))
+    header = F.first("_hdr", ignorenulls=True).over(Window.partitionBy("path"))
+    with_header = narrow.withColumn("_header", header).filter(F.col("row_no") > header_row)
+    date_col, _, valid = header_layout(F.col("_header"))
+    readable = with_header.filter(valid).withColumn("date_first", date_col == 1)
+    return parse_data_cells(readable.drop("_hdr", "_header"))
 
 
 def parse_data_cells(joined: DataFrame) -> DataFrame:
