@@ -232,3 +232,23 @@ def approx_change_quartiles(table: DataFrame, catalog: DataFrame, accuracy: int
 
 
 __all__ = ["catalog_labels"]
+
+
+def kpi_series_gaps(table: DataFrame) -> DataFrame:
+    """Months with no published row inside each series' published range.
+
+    A hole means the refresh had no price for that month and the history had
+    no row either; readers of the table would otherwise see a silent jump.
+    Each series' calendar is bounded by its own months, and the anti join is
+    keyed by ``(series_id, month)``.
+    """
+    months = (
+        table.filter(F.col("dt_cmdty").isNotNull())
+        .select("series_id", F.trunc("dt_cmdty", "month").alias("month"))
+        .distinct()
+    )
+    spans = months.groupBy("series_id").agg(F.min("month").alias("_lo"), F.max("month").alias("_hi"))
+    calendar = spans.select(
+        "series_id", F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 MONTH"))).alias("month")
+    )
+    return calendar.join(months, ["series_id", "month"], "left_anti")

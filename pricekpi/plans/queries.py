@@ -301,6 +301,11 @@ def approx_change_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.approx_change_quartiles(refreshed_table(spark, tables_dir), tables.series_catalog())
 
 
+def kpi_series_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months missing inside each series' published range after the refresh."""
+    return reports.kpi_series_gaps(refreshed_table(spark, tables_dir))
+
+
 def catalog_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = InputTables(spark, tables_dir)
     responses = tables.index_responses()

@@ -542,3 +542,13 @@ SINGLE_SERIES_KPI_SQL = _with(
     """SELECT dt_cmdty, nome_cmdty, tipo_cmdty, cmdty_um, cmdty_vl_rs_um, cmdty_var_mes_perc, dt_etl, obs
 FROM refreshed WHERE series_id = (SELECT min(series_id) FROM series_status WHERE with_workbook AND reason IS NULL)""",
 )
+
+KPI_SERIES_GAPS_SQL = _with(
+    KPI_CTE,
+    """, m AS (
+  SELECT DISTINCT series_id, CAST(date_trunc('month', dt_cmdty) AS DATE) AS month FROM refreshed WHERE dt_cmdty IS NOT NULL
+), spans AS (SELECT series_id, min(month) AS lo, max(month) AS hi FROM m GROUP BY series_id)
+SELECT s.series_id, CAST(g.x AS DATE) AS month
+FROM spans s, generate_series(CAST(s.lo AS TIMESTAMP), CAST(s.hi AS TIMESTAMP), INTERVAL 1 MONTH) g(x)
+WHERE NOT EXISTS (SELECT 1 FROM m WHERE m.series_id = s.series_id AND m.month = CAST(g.x AS DATE))""",
+)
