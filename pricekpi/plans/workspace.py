@@ -15,14 +15,22 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set under the warehouse when unset."""
+    """The shared folder for job state and intermediate tables.
+
+    The configured ``spark.checkpoint.dir`` comes first: it is the same for
+    every session, so a job restarted by a new driver finds its earlier
+    progress.  Otherwise the folder set with ``setCheckpointDir`` is used,
+    and if there is none, one is set under the session's warehouse folder.
+    """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        return configured
+    current = sc.getCheckpointDir()
     if not current:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        current = warehouse.rstrip("/") + "/_checkpoints"
-        sc.setCheckpointDir(current)
-        current = sc.getCheckpointDir() or current
+        sc.setCheckpointDir(warehouse.rstrip("/") + "/_checkpoints")
+        current = sc.getCheckpointDir()
     return current
 
 
