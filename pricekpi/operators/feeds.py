@@ -25,7 +25,6 @@ from pricekpi.functions import (
 )
 
 RECORD_SCHEMA = "array<struct<data:string,valor:string>>"
-RECORD_COLUMNS = ["response_id", "index_code", "fetched_at", "position", "month", "rate"]
 
 
 def parsed_responses(responses: DataFrame) -> DataFrame:
@@ -121,7 +120,7 @@ def chosen_responses(responses: DataFrame, as_of=None) -> DataFrame:
 
 def latest_index_feed(responses: DataFrame, as_of=None) -> DataFrame:
     """Records of each index's chosen fetch (see :func:`chosen_responses`)."""
-    chosen = _ranked_usable(responses, ["index_code"], as_of).filter(F.col("_rank") == 1)
+    chosen = ranked_usable(responses, ["index_code"], as_of).filter(F.col("_rank") == 1)
     return records_of(chosen)
 
 
@@ -156,7 +155,7 @@ def latest_usable_per_index(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _ranked_usable(responses: DataFrame, partition: list, as_of=None) -> DataFrame:
+def ranked_usable(responses: DataFrame, partition: list, as_of=None) -> DataFrame:
     """Usable fetches with their parsed items, ranked latest first per partition."""
     parsed = _parsed(responses).filter(F.col("outcome").isin("ok", "empty"))
     if as_of is not None:
@@ -214,7 +213,7 @@ def versioned_feed(selected: DataFrame, anchor_month: str = ANCHOR_MONTH) -> Dat
 
 def chosen_feed(responses: DataFrame, anchor_month: str = ANCHOR_MONTH, as_of=None) -> DataFrame:
     """:func:`versioned_feed` of each index's chosen fetch (one version per index)."""
-    chosen = _ranked_usable(responses, ["index_code"], as_of).filter(F.col("_rank") == 1)
+    chosen = ranked_usable(responses, ["index_code"], as_of).filter(F.col("_rank") == 1)
     return versioned_feed(chosen, anchor_month)
 
 
@@ -259,7 +258,7 @@ def factors_of(feed: DataFrame) -> DataFrame:
 
 def factor_history(responses: DataFrame, anchor_month: str = ANCHOR_MONTH) -> DataFrame:
     """The factor each usable fetch would give, to follow rate revisions."""
-    every = _ranked_usable(responses, ["index_code"])
+    every = ranked_usable(responses, ["index_code"])
     feed = versioned_feed(every, anchor_month)
     return feed.filter(F.col("position").isNull() | (F.col("position") == 1)).select(
         "response_id",

@@ -23,7 +23,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricekpi import ANCHOR_MONTH
 from pricekpi.functions import ratio_change, round_half_even
 from pricekpi.operators.history import fill_labels
 from pricekpi.operators.joins import join_bounded
@@ -251,13 +250,3 @@ def upsert_changes(
         "old_value",
     )
 
-
-__all__ = [
-    "ANCHOR_MONTH",
-    "eligible_series",
-    "inflation_adjust",
-    "kpi_new_rows",
-    "kpi_quarantine",
-    "series_status",
-    "upsert_changes",
-]

@@ -12,10 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricekpi.operators.history import catalog_labels
-
-CHECKS = ["duplicate_key", "null_date", "null_label", "etl_not_run_date", "null_value", "infinite_change"]
-
 
 def _finite(c: F.Column) -> F.Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
@@ -231,8 +227,6 @@ def approx_change_quartiles(table: DataFrame, catalog: DataFrame, accuracy: int
     )
 
 
-__all__ = ["catalog_labels"]
-
 
 def kpi_series_gaps(table: DataFrame) -> DataFrame:
     """Months with no published row inside each series' published range.

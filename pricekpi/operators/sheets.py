@@ -64,22 +64,7 @@ def sheet_headers(sheet_rows: DataFrame, header_row: int = HEADER_ROW) -> DataFr
     )
 
 
-def valid_workbooks(sheet_rows: DataFrame, header_row: int = HEADER_ROW) -> DataFrame:
-    """``(path, date_first)`` for workbooks whose header can be read.
-
-    ``date_first`` tells whether the date is the first cell (else the second).
-    """
-    date_col, _, valid = header_layout(F.col("header"))
-    return (
-        header_rows(sheet_rows, header_row)
-        .filter(valid)
-        .select("path", (date_col == 1).alias("date_first"))
-    )
-
-
-def sheet_data_rows(
-    sheet_rows: DataFrame, header_row: int = HEADER_ROW, headers: DataFrame | None = None
-) -> DataFrame:
+def sheet_data_rows(sheet_rows: DataFrame, header_row: int = HEADER_ROW) -> DataFrame:
     """Every data row of a readable workbook, parsed but not yet filtered.
 
     Columns: commodity, path, row_no, date_text, price_text, month, price, ok.
@@ -89,8 +74,7 @@ def sheet_data_rows(
     Each row gets its workbook's header through a window over ``path``
     rather than a join: one shuffle of the narrow projection (first two
     cells, plus the header cells on the header row), whose partitioning the
-    calendar and forward-fill windows then reuse.  ``headers`` is accepted
-    for callers that already hold :func:`sheet_headers` and is not needed.
+    calendar and forward-fill windows then reuse.
     """
     narrow = sheet_rows.filter(F.col("row_no") >= header_row).select(
         "commodity",
@@ -149,24 +133,6 @@ def sheet_clean(sheet_rows: DataFrame, header_row: int = HEADER_ROW) -> DataFram
     )
 
 
-def clean_rows(sheet_rows: DataFrame, headers: DataFrame, header_row: int = HEADER_ROW) -> DataFrame:
-    """:func:`sheet_clean` using an already computed :func:`sheet_headers` table."""
-    return (
-        sheet_data_rows(sheet_rows, header_row, headers)
-        .filter(F.col("month").isNotNull())
-        .select("path", "row_no", "month", "price_text", "price", "ok")
-    )
-
-
-def bad_price_rows(sheet_rows: DataFrame, headers: DataFrame, header_row: int = HEADER_ROW) -> DataFrame:
-    """:func:`sheet_bad_prices` using an already computed :func:`sheet_headers` table."""
-    return (
-        sheet_data_rows(sheet_rows, header_row, headers)
-        .filter(F.col("month").isNotNull() & ~F.col("ok"))
-        .select("path", "row_no", "commodity", "month", "price_text")
-    )
-
-
 def sheet_bad_prices(sheet_rows: DataFrame, header_row: int = HEADER_ROW) -> DataFrame:
     """Quarantine list: valid-month rows whose price text is not a number."""
     return (

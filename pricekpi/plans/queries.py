@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricekpi import ANCHOR_MONTH
 from pricekpi.operators import feeds, history, kpi, reports, series, sheets
 from pricekpi.plans import exports
 from pricekpi.plans.refresh import build_refresh, build_replay, run_refresh, today
@@ -333,8 +332,6 @@ def kpi_partitioned_export(spark: SparkSession, tables_dir: str, output_path: st
     return exports.export_by_commodity(table, tables.series_catalog(), output_path, tables.paths())
 
 
-__all__ = ["ANCHOR_MONTH"]
-
 
 # ---------------------------------------------------------------- sources
 

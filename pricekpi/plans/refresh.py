@@ -85,8 +85,8 @@ def build_refresh(
     responses = tables.index_responses()
 
     headers = sheets.sheet_headers(sheet)
-    clean = sheets.clean_rows(sheet, headers)
-    bad = sheets.bad_price_rows(sheet, headers)
+    clean = sheets.sheet_clean(sheet)
+    bad = sheets.sheet_bad_prices(sheet)
     carried = series.price_forward_fill(clean)
 
     feed = feeds.chosen_feed(responses, anchor_month, as_of)
@@ -128,7 +128,7 @@ def replay_feed(responses: DataFrame, anchor_month: str = ANCHOR_MONTH) -> DataF
     fetches ever used are, per index and fetch day, the day's last usable
     fetch.  ``run_day`` orders the versions.
     """
-    ranked = feeds._ranked_usable(responses, ["index_code", F.to_date("fetched_at")])
+    ranked = feeds.ranked_usable(responses, ["index_code", F.to_date("fetched_at")])
     return feeds.versioned_feed(ranked.filter(F.col("_rank") == 1), anchor_month).withColumn(
         "run_day", F.to_date("fetched_at")
     )
@@ -150,8 +150,8 @@ def build_replay(tables: InputTables, anchor_month: str = ANCHOR_MONTH) -> DataF
     responses = tables.index_responses()
 
     headers = sheets.sheet_headers(sheet)
-    clean = sheets.clean_rows(sheet, headers)
-    bad = sheets.bad_price_rows(sheet, headers)
+    clean = sheets.sheet_clean(sheet)
+    bad = sheets.sheet_bad_prices(sheet)
     carried = series.price_forward_fill(clean)
 
     feed = replay_feed(responses, anchor_month)

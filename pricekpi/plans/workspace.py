@@ -8,7 +8,6 @@ is set under the session's warehouse folder, which is shared storage as well.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -120,7 +119,3 @@ def refuse_overlap(spark: SparkSession, output: str, inputs: list[str]) -> None:
     for path in inputs:
         if overlaps(fs, output, path):
             raise ValueError(f"output path {output!r} overlaps input {path!r}; choose a new path")
-
-
-def join_path(*parts: str) -> str:
-    return os.path.join(*parts) if "://" not in parts[0] else "/".join(p.strip("/") if i else p.rstrip("/") for i, p in enumerate(parts))

@@ -12,7 +12,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     DoubleType,
     IntegerType,
     LongType,
@@ -107,9 +106,6 @@ SCHEMAS = {
     "kpi_history": KPI_HISTORY,
 }
 
-__all__ = ["BooleanType", "InputTables", "SCHEMAS", "read_table", "table_path"]
-
-
 def table_path(root: str, name: str) -> str:
     """Location of a landed table: ``<root>/<name>.parquet``."""
     return os.path.join(root, f"{name}.parquet")
