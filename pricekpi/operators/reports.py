@@ -27,15 +27,21 @@ def with_commodity(table: DataFrame, catalog: DataFrame, how: str = "left") -> D
 
 
 def commodity_monthly_change(table: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Mean month-on-month change and rise/fall counts per commodity and month."""
+    """Mean month-on-month change and rise/fall counts per commodity and month.
+
+    Published changes are rounded to cents, so the mean is taken over
+    integer cents and divided once: the same value under any partitioning
+    and summation order, unlike a floating-point running sum.
+    """
     change = F.col("cmdty_var_mes_perc")
+    cents = F.when(_finite(change), F.rint(change * F.lit(100.0)).cast("bigint"))
     return (
         with_commodity(table.filter(F.col("dt_cmdty").isNotNull()), catalog, "inner")
         .groupBy("commodity", "dt_cmdty")
         .agg(
             F.countDistinct("series_id").alias("series"),
             F.count(F.lit(1)).alias("rows"),
-            F.avg(F.when(_finite(change), change)).alias("mean_change"),
+            (F.sum(cents) / F.count(cents) / F.lit(100.0)).alias("mean_change"),
             F.count(F.when(change > 0, True)).alias("rising"),
             F.count(F.when(change < 0, True)).alias("falling"),
         )

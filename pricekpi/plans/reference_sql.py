@@ -361,7 +361,9 @@ FROM ({HISTORY_LOAD_SQL}) h LEFT JOIN series_catalog c USING (series_id)"""
 COMMODITY_MONTHLY_CHANGE_SQL = _with(
     KPI_CTE,
     """SELECT c.commodity, r.dt_cmdty, count(DISTINCT r.series_id) AS series, count(*) AS rows,
-       avg(r.cmdty_var_mes_perc) FILTER (WHERE NOT isinf(r.cmdty_var_mes_perc) AND NOT isnan(r.cmdty_var_mes_perc)) AS mean_change,
+       CAST(sum(CASE WHEN NOT isinf(r.cmdty_var_mes_perc) AND NOT isnan(r.cmdty_var_mes_perc)
+                     THEN CAST(round_even(r.cmdty_var_mes_perc * 100, 0) AS BIGINT) END) AS DOUBLE)
+         / count(*) FILTER (WHERE NOT isinf(r.cmdty_var_mes_perc) AND NOT isnan(r.cmdty_var_mes_perc)) / 100 AS mean_change,
        count(*) FILTER (WHERE r.cmdty_var_mes_perc > 0) AS rising,
        count(*) FILTER (WHERE r.cmdty_var_mes_perc < 0) AS falling
 FROM refreshed r JOIN series_catalog c USING (series_id)

@@ -27,7 +27,7 @@ def _norm(v):
             return "nan"
         if math.isinf(v):
             return v
-        return round(v, 9)
+        return v
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dt.datetime):
