@@ -134,6 +134,45 @@ def replay_feed(responses: DataFrame, anchor_month: str = ANCHOR_MONTH) -> DataF
     )
 
 
+def superseded_versions(feed: DataFrame) -> DataFrame:
+    """Fetch versions whose rows a later run is certain to overwrite.
+
+    A version can only win a key that no later run produces.  If a later
+    version of the same index has a factor and carries every month this one
+    carries, it produces every key this one produces (prices do not depend
+    on the fetch, and each month's predecessor is there too), so this one
+    never wins and need not be computed.  A version listing a month twice is
+    kept: its second record can produce a key the covering version does not.
+    Versions without any dated record produce nothing and are dropped too.
+    """
+    dated = feed.filter(F.col("position").isNotNull() & F.col("month").isNotNull())
+    per_version = feed.groupBy("version").agg(
+        F.count_distinct(F.when(F.col("position").isNotNull(), F.col("month"))).alias("_months"),
+        F.count(F.when(F.col("position").isNotNull(), F.col("month"))).alias("_dated"),
+    )
+    months = dated.select("index_code", "version", "run_day", "month").distinct()
+    covering = (
+        feed.filter(F.col("has_anchor") & F.col("factor").isNotNull())
+        .select("version", "run_day")
+        .distinct()
+        .join(months.select("version", "index_code", "month"), "version")
+    )
+    later = months.alias("v").join(
+        covering.alias("w"),
+        (F.col("v.index_code") == F.col("w.index_code"))
+        & (F.col("v.month") == F.col("w.month"))
+        & (F.col("w.run_day") > F.col("v.run_day")),
+    )
+    shared = later.groupBy(F.col("v.version").alias("version"), F.col("w.version").alias("_by")).agg(
+        F.count(F.lit(1)).alias("_shared")
+    )
+    covered = shared.join(per_version, "version").filter(
+        (F.col("_shared") == F.col("_months")) & (F.col("_dated") == F.col("_months"))
+    )
+    empty = per_version.filter(F.col("_months") == 0)
+    return covered.select("version").union(empty.select("version")).distinct()
+
+
 def build_replay(tables: InputTables, anchor_month: str = ANCHOR_MONTH) -> DataFrame:
     """The KPI table after replaying every refresh the fetch dates allow.
 
@@ -141,7 +180,9 @@ def build_replay(tables: InputTables, anchor_month: str = ANCHOR_MONTH) -> DataF
     Instead every fetch version an index ever used is computed side by side
     (each series paired with each version of its index) and, per key, the
     row of the latest run that produced it wins, which is what merging each
-    run into the previous run's output leaves.  An index without a usable
+    run into the previous run's output leaves.  Versions a later run is sure
+    to overwrite are dropped first (:func:`superseded_versions`), so the
+    work grows with the versions that can still win, not with every fetch.  An index without a usable
     fetch yet, or whose fetch lacks the anchor month, contributes nothing to
     that run.  ``dt_etl`` is the last run date.
     """
@@ -154,10 +195,11 @@ def build_replay(tables: InputTables, anchor_month: str = ANCHOR_MONTH) -> DataF
     bad = sheets.sheet_bad_prices(sheet)
     carried = series.price_forward_fill(clean)
 
-    feed = replay_feed(responses, anchor_month)
-    any_version = feed.select("index_code", F.lit(True).alias("has_anchor")).dropDuplicates(["index_code"])
+    every = replay_feed(responses, anchor_month)
+    any_version = every.select("index_code", F.lit(True).alias("has_anchor")).dropDuplicates(["index_code"])
+    run_days = every.select("version", "run_day").dropDuplicates(["version"])
+    feed = every.join(superseded_versions(every), "version", "left_anti")
     status = kpi.series_status(catalog, headers, bad, any_version)
-    run_days = feed.select("version", "run_day").dropDuplicates(["version"])
     new_rows = kpi.kpi_new_rows(_adjusted_rows(status, feed, carried)).join(run_days, "version")
     ordered = new_rows.select(
         "series_id",

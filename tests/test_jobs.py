@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pricekpi.operators.history import history_load
 from pricekpi.plans import queries
-from pricekpi.plans.refresh import build_refresh, build_replay, run_refresh
+from pricekpi.plans.refresh import build_refresh, build_replay, replay_feed, run_refresh, superseded_versions
 from pricekpi.plans.single import SeriesNotComputable
 from pricekpi.sources.tables import KPI_HISTORY, InputTables
 from tests.fixtures import GOLDEN_FEED, GOLDEN_SHEET, feed_body, write_tables
@@ -104,6 +104,10 @@ def test_replay_equals_running_every_refresh_in_turn(spark, scratch):
         current = nxt
     assert got == rows(table)
     assert {r[7] for r in got} == {"2024-02-01"}
+    # Fetch 1 is covered by fetch 4 (same index, later day, with a factor);
+    # fetch 5 has no anchor month, so it covers nothing.
+    feed = replay_feed(InputTables(spark, root).index_responses())
+    assert {r.version for r in superseded_versions(feed).collect()} == {1}
 
 
 def test_csv_export_reads_back_the_same_rows(spark, scratch):
