@@ -20,6 +20,7 @@ from pricekpi.functions import (
     month_start_from_text,
     trim_spaces,
 )
+from pricekpi.operators.joins import DEFAULT_BROADCAST_ROWS
 
 HEADER_ROW = 4
 
@@ -64,17 +65,23 @@ def sheet_headers(sheet_rows: DataFrame, header_row: int = HEADER_ROW) -> DataFr
     )
 
 
-def sheet_data_rows(sheet_rows: DataFrame, header_row: int = HEADER_ROW) -> DataFrame:
+def sheet_data_rows(
+    sheet_rows: DataFrame, header_row: int = HEADER_ROW, headers: DataFrame | None = None
+) -> DataFrame:
     """Every data row of a readable workbook, parsed but not yet filtered.
 
     Columns: commodity, path, row_no, date_text, price_text, month, price, ok.
     ``month`` is NULL where the date cell is not a valid month label; ``ok`` is
     false where a non-empty price cell is not a plain decimal number.
 
-    Each row gets its workbook's header through a window over ``path``
-    rather than a join: one shuffle of the narrow projection (first two
+    Without ``headers``, each row gets its workbook's header through a
+    window over ``path``: one shuffle of the narrow projection (first two
     cells, plus the header cells on the header row), whose partitioning the
-    calendar and forward-fill windows then reuse.
+    calendar and forward-fill windows then reuse.  With ``headers``
+    (:func:`sheet_headers` output) whose readable rows fit the broadcast
+    bound, the data rows are joined to a broadcast of them instead and are
+    not shuffled at all; that suits consumers with no per-workbook window,
+    such as the bad-price counts behind the quarantine.
     """
     narrow = sheet_rows.filter(F.col("row_no") >= header_row).select(
         "commodity",
@@ -84,6 +91,12 @@ def sheet_data_rows(sheet_rows: DataFrame, header_row: int = HEADER_ROW) -> Data
         F.get(F.col("cells"), 1).alias("_c2"),
         F.when(F.col("row_no") == header_row, F.col("cells")).alias("_hdr"),
     )
+    if headers is not None:
+        readable = headers.filter("valid").select("path", (F.col("date_col") == 1).alias("date_first")).persist()
+        if readable.count() <= DEFAULT_BROADCAST_ROWS:
+            data = narrow.filter(F.col("row_no") > header_row).drop("_hdr")
+            return parse_data_cells(data.join(F.broadcast(readable), "path", "inner"))
+        readable.unpersist()
     header = F.first("_hdr", ignorenulls=True).over(Window.partitionBy("path"))
     with_header = narrow.withColumn("_header", header).filter(F.col("row_no") > header_row)
     date_col, _, valid = header_layout(F.col("_header"))
@@ -133,23 +146,27 @@ def sheet_clean(sheet_rows: DataFrame, header_row: int = HEADER_ROW) -> DataFram
     )
 
 
-def sheet_bad_prices(sheet_rows: DataFrame, header_row: int = HEADER_ROW) -> DataFrame:
+def sheet_bad_prices(
+    sheet_rows: DataFrame, header_row: int = HEADER_ROW, headers: DataFrame | None = None
+) -> DataFrame:
     """Quarantine list: valid-month rows whose price text is not a number."""
     return (
-        sheet_data_rows(sheet_rows, header_row)
+        sheet_data_rows(sheet_rows, header_row, headers)
         .filter(F.col("month").isNotNull() & ~F.col("ok"))
         .select("path", "row_no", "commodity", "month", "price_text")
     )
 
 
-def sheet_dropped_rows(sheet_rows: DataFrame, header_row: int = HEADER_ROW) -> DataFrame:
+def sheet_dropped_rows(
+    sheet_rows: DataFrame, header_row: int = HEADER_ROW, headers: DataFrame | None = None
+) -> DataFrame:
     """Data rows of readable workbooks dropped because the date is not a month.
 
     Blank rows, totals and notes all count.  The texts are the cells at the
     header's date and price positions, NULL where the row is shorter.
     """
     return (
-        sheet_data_rows(sheet_rows, header_row)
+        sheet_data_rows(sheet_rows, header_row, headers)
         .filter(F.col("month").isNull())
         .select("path", "row_no", "date_text", "price_text")
     )

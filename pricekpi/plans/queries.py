@@ -29,11 +29,13 @@ def sheet_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sheet_dropped_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sheets.sheet_dropped_rows(InputTables(spark, tables_dir).sheet_rows())
+    sheet = InputTables(spark, tables_dir).sheet_rows()
+    return sheets.sheet_dropped_rows(sheet, headers=sheets.sheet_headers(sheet))
 
 
 def sheet_bad_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sheets.sheet_bad_prices(InputTables(spark, tables_dir).sheet_rows())
+    sheet = InputTables(spark, tables_dir).sheet_rows()
+    return sheets.sheet_bad_prices(sheet, headers=sheets.sheet_headers(sheet))
 
 
 def sheet_repeated_months(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -86,7 +86,7 @@ def build_refresh(
 
     headers = sheets.sheet_headers(sheet)
     clean = sheets.sheet_clean(sheet)
-    bad = sheets.sheet_bad_prices(sheet)
+    bad = sheets.sheet_bad_prices(sheet, headers=headers)
     carried = series.price_forward_fill(clean)
 
     feed = feeds.chosen_feed(responses, anchor_month, as_of)
@@ -192,7 +192,7 @@ def build_replay(tables: InputTables, anchor_month: str = ANCHOR_MONTH) -> DataF
 
     headers = sheets.sheet_headers(sheet)
     clean = sheets.sheet_clean(sheet)
-    bad = sheets.sheet_bad_prices(sheet)
+    bad = sheets.sheet_bad_prices(sheet, headers=headers)
     carried = series.price_forward_fill(clean)
 
     every = replay_feed(responses, anchor_month)

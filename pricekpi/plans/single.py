@@ -34,7 +34,7 @@ def default_series(tables: InputTables, anchor_month: str = ANCHOR_MONTH) -> int
     status = kpi.series_status(
         tables.series_catalog(),
         headers,
-        sheets.sheet_bad_prices(sheet),
+        sheets.sheet_bad_prices(sheet, headers=headers),
         feeds.factors_of(feeds.chosen_feed(tables.index_responses(), anchor_month)),
     )
     row = kpi.eligible_series(status).agg(F.min("series_id").alias("s")).first()
@@ -72,7 +72,7 @@ def single_series_kpi(
     clean = sheets.sheet_clean(sheet)
     carried = series.price_forward_fill(clean)
     feed = feeds.chosen_feed(responses, anchor_month)
-    status = kpi.series_status(catalog, headers, sheets.sheet_bad_prices(sheet), feeds.factors_of(feed))
+    status = kpi.series_status(catalog, headers, sheets.sheet_bad_prices(sheet, headers=headers), feeds.factors_of(feed))
 
     verdict = status.select("with_workbook", "reason").first()
     if verdict is not None and verdict["with_workbook"] and verdict["reason"] is not None:
