@@ -74,9 +74,9 @@ def single_series_kpi(
     feed = feeds.chosen_feed(responses, anchor_month)
     status = kpi.series_status(catalog, headers, sheets.sheet_bad_prices(sheet, headers=headers), feeds.factors_of(feed))
 
-    verdict = status.select("with_workbook", "reason").first()
-    if verdict is not None and verdict["with_workbook"] and verdict["reason"] is not None:
-        reason = verdict["reason"]
+    outcome = status.select("with_workbook", "reason").first()
+    if outcome is not None and outcome["with_workbook"] and outcome["reason"] is not None:
+        reason = outcome["reason"]
         detail = _REASONS[reason].format(anchor=anchor_month)
         raise SeriesNotComputable(f"series {series_id} cannot be computed ({reason}): {detail}")
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each query returns.
+"""SQL definitions (DuckDB dialect) stating what each query returns.
 
 Each constant is one self-contained statement over the landed tables,
 registered as views under their own names (``sheet_rows``,

@@ -1,4 +1,4 @@
-"""Compare a DataFrame with DuckDB's answer to a reference SQL statement."""
+"""Compare a DataFrame with DuckDB's answer to a SQL definitions statement."""
 
 from __future__ import annotations
 

@@ -1,11 +1,11 @@
-"""Every query with reference SQL returns exactly the rows DuckDB computes."""
+"""Every query with SQL definitions returns exactly the rows DuckDB computes."""
 
 import os
 
 import pytest
 
 from pricekpi.plans import queries
-from pricekpi.plans import reference_sql as ref
+from pricekpi.plans import sql_definitions as ref
 from tests.sqlcompare import assert_same_rows, duckdb_over
 
 ALL = sorted(name[: -len("_SQL")].lower() for name in dir(ref) if name.endswith("_SQL"))
@@ -37,14 +37,14 @@ def odd(data_root):
 
 
 @pytest.mark.parametrize("name", ALL)
-def test_matches_reference_sql(spark, small, name):
+def test_matches_sql_definitions(spark, small, name):
     path, con = small
     df = getattr(queries, name)(spark, path)
     assert_same_rows(df, con, getattr(ref, name.upper() + "_SQL"))
 
 
 @pytest.mark.parametrize("name", CORE)
-def test_matches_reference_sql_on_odd_rows(spark, odd, name):
+def test_matches_sql_definitions_on_odd_rows(spark, odd, name):
     path, con = odd
     df = getattr(queries, name)(spark, path)
     assert_same_rows(df, con, getattr(ref, name.upper() + "_SQL"))
