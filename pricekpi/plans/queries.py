@@ -21,42 +21,51 @@ from pricekpi.sources.tables import InputTables, table_path
 
 
 def sheet_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each workbook's header row and where its date and price columns sit."""
     return sheets.sheet_headers(InputTables(spark, tables_dir).sheet_rows())
 
 
 def sheet_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dated price rows of readable workbooks (repeated months kept)."""
     return sheets.sheet_clean(InputTables(spark, tables_dir).sheet_rows())
 
 
 def sheet_dropped_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data rows dropped because the date cell is not a month label."""
     sheet = InputTables(spark, tables_dir).sheet_rows()
     return sheets.sheet_dropped_rows(sheet, headers=sheets.sheet_headers(sheet))
 
 
 def sheet_bad_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows whose price text is not a number (they quarantine the workbook)."""
     sheet = InputTables(spark, tables_dir).sheet_rows()
     return sheets.sheet_bad_prices(sheet, headers=sheets.sheet_headers(sheet))
 
 
 def sheet_repeated_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months a workbook lists twice, e.g. late revisions at the bottom."""
     return sheets.sheet_repeated_months(sheet_clean(spark, tables_dir))
 
 
 def sheet_layout_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Workbooks grouped by exact header layout."""
     return sheets.sheet_layout_variants(sheet_headers(spark, tables_dir))
 
 
 def duplicate_workbook_content(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Workbooks carrying the same dated prices under different paths."""
     return sheets.duplicate_workbook_content(sheet_clean(spark, tables_dir))
 
 
 def workbook_catalog_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog series without a workbook; workbooks no series registers."""
     tables = InputTables(spark, tables_dir)
     paths = tables.sheet_rows().select("path", "commodity").distinct()
     return reports.workbook_catalog_mismatch(tables.series_catalog(), paths)
 
 
 def approx_workbooks_per_commodity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HyperLogLog estimate of workbooks per commodity folder."""
     return reports.approx_workbooks_per_commodity(InputTables(spark, tables_dir).sheet_rows())
 
 
@@ -64,26 +73,32 @@ def approx_workbooks_per_commodity(spark: SparkSession, tables_dir: str) -> Data
 
 
 def series_date_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last month per workbook and how complete it is."""
     return series.series_date_bounds(sheet_clean(spark, tables_dir))
 
 
 def series_month_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prices laid on a gap-free monthly calendar."""
     return series.series_month_calendar(sheet_clean(spark, tables_dir))
 
 
 def price_forward_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Carried-forward, rounded prices dated one month later."""
     return series.price_forward_fill(sheet_clean(spark, tables_dir))
 
 
 def price_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many months the carried price fills, and the longest stretch."""
     return series.price_gap_report(sheet_clean(spark, tables_dir))
 
 
 def nominal_monthly_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-on-month change before inflation adjustment."""
     return series.nominal_monthly_change(price_forward_fill(spark, tables_dir))
 
 
 def stale_series(spark: SparkSession, tables_dir: str, cutoff: str = "2026-06-01") -> DataFrame:
+    """Catalog series whose workbook stopped before a cutoff month."""
     tables = InputTables(spark, tables_dir)
     sheet = tables.sheet_rows()
     clean = sheets.sheet_clean(sheet)
@@ -96,47 +111,58 @@ def stale_series(spark: SparkSession, tables_dir: str, cutoff: str = "2026-06-01
 
 
 def index_response_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed fetch classified (ok, empty, bad body, HTTP or request error)."""
     return feeds.index_response_status(InputTables(spark, tables_dir).index_responses())
 
 
 def index_feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per monthly record of every usable fetch."""
     return feeds.index_feed_records(InputTables(spark, tables_dir).index_responses())
 
 
 def latest_index_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The records of each index's latest usable fetch."""
     return feeds.latest_index_feed(InputTables(spark, tables_dir).index_responses())
 
 
 def index_as_of(spark: SparkSession, tables_dir: str, as_of: str = "2026-07-01 00:00:00") -> DataFrame:
+    """The same as known at a given time, to reproduce an earlier refresh."""
     return feeds.latest_index_feed(InputTables(spark, tables_dir).index_responses(), as_of)
 
 
 def index_running_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running total of monthly rates per index."""
     feed = latest_index_feed(spark, tables_dir)
     return feeds.index_running_sum(feed).select("index_code", "position", "month", "rate", "running")
 
 
 def adjustment_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Anchor rate, latest rate and price factor per index."""
     return feeds.adjustment_factors(InputTables(spark, tables_dir).index_responses())
 
 
 def factor_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The factor each usable fetch would have given."""
     return feeds.factor_history(InputTables(spark, tables_dir).index_responses())
 
 
 def feed_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly values changed between consecutive usable fetches."""
     return feeds.feed_revisions(InputTables(spark, tables_dir).index_responses())
 
 
 def index_month_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months missing from, or repeated in, each index feed."""
     return feeds.index_month_gaps(latest_index_feed(spark, tables_dir))
 
 
 def index_repeated_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months missing from, or repeated in, each index feed."""
     return feeds.index_repeated_months(latest_index_feed(spark, tables_dir))
 
 
 def fetch_health_by_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetch counts, failures and freshness per index."""
     tables = InputTables(spark, tables_dir)
     return feeds.fetch_health_by_index(tables.index_sources(), tables.index_responses())
 
@@ -145,28 +171,34 @@ def fetch_health_by_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def history_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The published history with typed dates (fails naming a bad line)."""
     return history.history_load(InputTables(spark, tables_dir).kpi_history())
 
 
 def history_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per key (last line wins)."""
     return history.history_dedup(history_load(spark, tables_dir))
 
 
 def history_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys written more than once."""
     return history.history_duplicate_keys(history_load(spark, tables_dir))
 
 
 def history_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History rows of series no longer in the catalog."""
     tables = InputTables(spark, tables_dir)
     return history.history_orphans(tables.kpi_history(), tables.series_catalog())
 
 
 def history_label_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labels filled from catalog defaults."""
     tables = InputTables(spark, tables_dir)
     return history.history_label_fill(history.history_load(tables.kpi_history()), tables.series_catalog())
 
 
 def history_label_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labels disagreeing with them."""
     tables = InputTables(spark, tables_dir)
     return history.history_label_conflicts(history.history_load(tables.kpi_history()), tables.series_catalog())
 
@@ -175,24 +207,29 @@ def history_label_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _plan(spark: SparkSession, tables_dir: str, run_date: str | None = None):
+    """The lazy refresh plan for a tables folder (today's run date by default)."""
     return build_refresh(InputTables(spark, tables_dir), run_date or today(spark))
 
 
 def kpi_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Series the refresh leaves out, and why."""
     return _plan(spark, tables_dir).quarantine
 
 
 def inflation_adjust(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each series' index months with price, running rate and adjusted price."""
     return _plan(spark, tables_dir).adjusted.select(
         "series_id", "position", "row_no", "month", "price", "rate", "running", "adjusted"
     )
 
 
 def kpi_new_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Adjusted prices with their month-on-month change, fit to publish."""
     return _plan(spark, tables_dir).new_rows.select(*kpi.NEW_ROW_COLUMNS)
 
 
 def kpi_upsert_changes(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
+    """The merged table with the action (inserted, replaced, kept) per row."""
     return _plan(spark, tables_dir, run_date).changes
 
 
@@ -240,6 +277,7 @@ def kpi_refresh_rerun(
 
 
 def kpi_refresh_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backfill: every refresh the fetch dates allow, each merged into the last."""
     return build_replay(InputTables(spark, tables_dir))
 
 
@@ -259,45 +297,54 @@ def single_series_kpi(
 
 
 def commodity_monthly_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean change and rise/fall counts per commodity and month."""
     tables = InputTables(spark, tables_dir)
     return reports.commodity_monthly_change(refreshed_table(spark, tables_dir), tables.series_catalog())
 
 
 def top_monthly_movers(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Per month, the series with the largest absolute change."""
     return reports.top_monthly_movers(refreshed_table(spark, tables_dir), k)
 
 
 def series_latest_kpi(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest month, price and change per series."""
     return reports.series_latest_kpi(refreshed_table(spark, tables_dir))
 
 
 def infinite_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changes after a zero price."""
     tables = InputTables(spark, tables_dir)
     return reports.infinite_changes(refreshed_table(spark, tables_dir), tables.series_catalog())
 
 
 def large_moves(spark: SparkSession, tables_dir: str, threshold: float = 0.25) -> DataFrame:
+    """Changes beyond a threshold."""
     tables = InputTables(spark, tables_dir)
     return reports.large_moves(refreshed_table(spark, tables_dir), tables.series_catalog(), threshold)
 
 
 def market_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per commodity: series, markets, workbooks, quarantines, publishers."""
     plan = _plan(spark, tables_dir)
     catalog = InputTables(spark, tables_dir).series_catalog()
     return reports.market_coverage(catalog, plan.status, plan.new_rows)
 
 
 def refresh_impact_by_commodity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows inserted, replaced and kept per commodity."""
     tables = InputTables(spark, tables_dir)
     return reports.refresh_impact_by_commodity(_plan(spark, tables_dir).changes, tables.series_catalog())
 
 
 def kpi_result_checks(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
+    """Counts of publication-check violations."""
     run_date = run_date or today(spark)
     return reports.kpi_result_checks(refreshed_table(spark, tables_dir, run_date), run_date)
 
 
 def approx_change_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quartiles of changes per commodity."""
     tables = InputTables(spark, tables_dir)
     return reports.approx_change_quartiles(refreshed_table(spark, tables_dir), tables.series_catalog())
 
@@ -308,6 +355,7 @@ def kpi_series_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def catalog_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog rows failing index, workbook, label or path checks."""
     tables = InputTables(spark, tables_dir)
     responses = tables.index_responses()
     return reports.catalog_checks(
@@ -322,12 +370,14 @@ def catalog_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kpi_csv_export(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """The table as a history CSV."""
     output_path = output_path or fresh_folder(spark, "kpi_csv_export") + "/csv"
     table = refreshed_table(spark, tables_dir)
     return exports.export_history_csv(table, output_path, InputTables(spark, tables_dir).paths())
 
 
 def kpi_partitioned_export(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """As Parquet per commodity folder."""
     output_path = output_path or fresh_folder(spark, "kpi_partitioned_export") + "/kpi"
     tables = InputTables(spark, tables_dir)
     table = refreshed_table(spark, tables_dir)
@@ -362,6 +412,7 @@ def decode_workbooks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stream_root(spark: SparkSession, name: str, tables_dir: str, *extra: str) -> str:
+    """A stable state folder per job and input folder, so a rerun resumes."""
     import hashlib
 
     digest = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
