@@ -133,14 +133,18 @@ def parse_data_cells(joined: DataFrame) -> DataFrame:
     )
 
 
-def sheet_clean(sheet_rows: DataFrame, header_row: int = HEADER_ROW) -> DataFrame:
+def sheet_clean(
+    sheet_rows: DataFrame, header_row: int = HEADER_ROW, headers: DataFrame | None = None
+) -> DataFrame:
     """Dated price rows: one per data row whose date cell is a valid month.
 
     Repeated months all stay; a price that is not a number is NULL with
     ``ok`` false.  Columns: path, row_no, month, price_text, price, ok.
+    Passing ``headers`` lets the rows be parsed without a shuffle (see
+    :func:`sheet_data_rows`).
     """
     return (
-        sheet_data_rows(sheet_rows, header_row)
+        sheet_data_rows(sheet_rows, header_row, headers)
         .filter(F.col("month").isNotNull())
         .select("path", "row_no", "month", "price_text", "price", "ok")
     )

@@ -27,7 +27,8 @@ def sheet_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sheet_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dated price rows of readable workbooks (repeated months kept)."""
-    return sheets.sheet_clean(InputTables(spark, tables_dir).sheet_rows())
+    sheet = InputTables(spark, tables_dir).sheet_rows()
+    return sheets.sheet_clean(sheet, headers=sheets.sheet_headers(sheet))
 
 
 def sheet_dropped_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,10 +102,9 @@ def stale_series(spark: SparkSession, tables_dir: str, cutoff: str = "2026-06-01
     """Catalog series whose workbook stopped before a cutoff month."""
     tables = InputTables(spark, tables_dir)
     sheet = tables.sheet_rows()
-    clean = sheets.sheet_clean(sheet)
-    return series.stale_series(
-        tables.series_catalog(), sheets.sheet_headers(sheet), series.series_date_bounds(clean), cutoff
-    )
+    headers = sheets.sheet_headers(sheet)
+    clean = sheets.sheet_clean(sheet, headers=headers)
+    return series.stale_series(tables.series_catalog(), headers, series.series_date_bounds(clean), cutoff)
 
 
 # ---------------------------------------------------------------- feeds

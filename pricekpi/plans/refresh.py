@@ -85,7 +85,7 @@ def build_refresh(
     responses = tables.index_responses()
 
     headers = sheets.sheet_headers(sheet)
-    clean = sheets.sheet_clean(sheet)
+    clean = sheets.sheet_clean(sheet, headers=headers)
     bad = sheets.sheet_bad_prices(sheet, headers=headers)
     carried = series.price_forward_fill(clean)
 
@@ -191,7 +191,7 @@ def build_replay(tables: InputTables, anchor_month: str = ANCHOR_MONTH) -> DataF
     responses = tables.index_responses()
 
     headers = sheets.sheet_headers(sheet)
-    clean = sheets.sheet_clean(sheet)
+    clean = sheets.sheet_clean(sheet, headers=headers)
     bad = sheets.sheet_bad_prices(sheet, headers=headers)
     carried = series.price_forward_fill(clean)
 

@@ -69,7 +69,7 @@ def single_series_kpi(
     loaded = history.history_load(tables.kpi_history().filter(F.col("series_id") == F.lit(series_id)))
 
     headers = sheets.sheet_headers(sheet)
-    clean = sheets.sheet_clean(sheet)
+    clean = sheets.sheet_clean(sheet, headers=headers)
     carried = series.price_forward_fill(clean)
     feed = feeds.chosen_feed(responses, anchor_month)
     status = kpi.series_status(catalog, headers, sheets.sheet_bad_prices(sheet, headers=headers), feeds.factors_of(feed))
