@@ -78,19 +78,24 @@ def series_date_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.series_date_bounds(sheet_clean(spark, tables_dir))
 
 
+def _clean_for_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean rows for per-workbook windows: headers attached in the same shuffle."""
+    return sheets.sheet_clean(InputTables(spark, tables_dir).sheet_rows())
+
+
 def series_month_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prices laid on a gap-free monthly calendar."""
-    return series.series_month_calendar(sheet_clean(spark, tables_dir))
+    return series.series_month_calendar(_clean_for_windows(spark, tables_dir))
 
 
 def price_forward_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Carried-forward, rounded prices dated one month later."""
-    return series.price_forward_fill(sheet_clean(spark, tables_dir))
+    return series.price_forward_fill(_clean_for_windows(spark, tables_dir))
 
 
 def price_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many months the carried price fills, and the longest stretch."""
-    return series.price_gap_report(sheet_clean(spark, tables_dir))
+    return series.price_gap_report(_clean_for_windows(spark, tables_dir))
 
 
 def nominal_monthly_change(spark: SparkSession, tables_dir: str) -> DataFrame:
