@@ -32,16 +32,14 @@ def join_bounded(
 
     ``how`` is ``inner`` or ``left`` (``big`` preserved), the two joins in
     which the small side may be broadcast.  The row count is an action over
-    the small side only; callers pass sides derived from small inputs.  The
-    small side is persisted so the count and the broadcast share one
-    computation (lost blocks are recomputed from lineage).
+    the small side only; callers pass sides derived from small inputs, so
+    computing it once for the count and once for the broadcast is cheap, and
+    nothing stays cached in a long-running session.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"join_bounded supports inner and left joins, not {how!r}")
-    small = small.persist()
     if small.count() <= max_broadcast_rows:
         return big.join(F.broadcast(small), on, how)
-    small.unpersist()
     salt = "__salt"
     salted_big = big.withColumn(salt, (F.rand() * salt_buckets).cast("int"))
     salted_small = small.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
