@@ -70,6 +70,7 @@ def test_folder_of_workbooks_decodes_in_parallel(spark, scratch):
 
 
 def test_fetch_lands_every_outcome_without_failing(spark, scratch):
+    # Feed bodies, error pages and connection failures below are made up for the test.
     good = scratch / "good.json"
     good.write_text('[{"data": "01/12/2022", "valor": "0.5"}]')
     pages = {"file:good": (200, good.read_text(), None), "file:down": (503, "<html>down</html>", None)}
