@@ -25,6 +25,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricekpi.llm.blocks import text_blocks
+
 # The split rule of byte-level BPE vocabularies.
 PIECE = regex.compile(r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Pieces never cross from a word into the white space after it, so texts can be cut there first.
@@ -177,14 +179,6 @@ def _codec(tokenizer_json: str) -> PairIndexCodec:
     return PairIndexCodec(tokenizer_json)
 
 
-def _blocks(column: pa.Array, size: int) -> Iterator[tuple[int, int]]:
-    """Row ranges whose texts hold about `size` bytes or are a single text."""
-    lengths = np.asarray(pa.compute.binary_length(column).fill_null(0)).astype(np.int64)
-    block = np.cumsum(lengths) // size
-    cuts = np.flatnonzero(block[1:] != block[:-1]) + 1
-    yield from zip([0, *cuts.tolist()], [*cuts.tolist(), len(column)], strict=True)
-
-
 def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encodes every text: (id, n_tokens, ids), ids packed as little-endian unsigned 32-bit integers."""
     with open(tokenizer_path, encoding="utf-8") as file:
@@ -193,7 +187,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(spec.value)
         for batch in batches:
-            for start, end in _blocks(batch.column(1), BLOCK_CHARS):
+            for start, end in text_blocks(batch.column(1), BLOCK_CHARS):
                 part = batch.slice(start, end - start)
                 ids = codec.encode([t or "" for t in part.column(1).to_pylist()])
                 counts = pa.array([len(x) // 4 for x in ids], pa.int64())
@@ -212,7 +206,7 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str, id_col: str = "doc_id")
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(spec.value)
         for batch in batches:
-            for start, end in _blocks(batch.column(2), BLOCK_CHARS):
+            for start, end in text_blocks(batch.column(2), BLOCK_CHARS):
                 part = batch.slice(start, end - start)
                 texts = [codec.decode(x or b"") for x in part.column(2).to_pylist()]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names)
