@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricekpi.llm import bpe
+from pricekpi.llm import bpe, language
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -29,3 +29,16 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.encode("decoded_text", "UTF-8"), 256).alias("decoded_sha256"),
     )
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """Whether a document belongs to the quarter that no model may learn from."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2
+
+
+def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's main language, learned from the labelled documents that are not held out."""
+    docs = _table(spark, tables_dir, "documents")
+    model = language.MixtureModel(language.language_profiles(docs.where(~held_out())))
+    found = language.identify_languages(docs, model)
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "languages")
