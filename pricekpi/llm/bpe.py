@@ -165,6 +165,8 @@ class PairIndexCodec:
 
 
 def _pieces(chunk: str) -> list[str]:
+    if chunk.isascii() and (chunk.isalpha() or (chunk[0] == " " and chunk[1:].isalpha())):
+        return [chunk]
     if _BEYOND_LATIN.search(chunk) and any(unicodedata.category(c) == "Cn" for c in chunk):
         # Letters newer than the tokenizer's own tables: only its own splitter knows them as it does.
         from tokenizers.pre_tokenizers import ByteLevel

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricekpi.llm import bpe, language
+from pricekpi.llm import bpe, language, substring_dedup
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -42,3 +42,9 @@ def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language.MixtureModel(language.language_profiles(docs.where(~held_out())))
     found = language.identify_languages(docs, model)
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "languages")
+
+
+def words_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's words that no earlier document repeats in a long passage, as counts and a digest."""
+    left = substring_dedup.remove_repeats(_table(spark, tables_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.encode("kept_text", "UTF-8"), 256).alias("kept_sha256"))
