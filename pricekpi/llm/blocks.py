@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,3 +16,18 @@ def text_blocks(column: pa.Array, size: int) -> Iterator[tuple[int, int]]:
     cuts = (np.flatnonzero(block[1:] != block[:-1]) + 1).tolist()
     if len(column):
         yield from zip([0, *cuts], [*cuts, len(column)], strict=True)
+
+
+def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """The rows of each value of `key`, from batches that are sorted by it."""
+    rest = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        table = pa.concat_tables([rest, table]) if rest is not None else table
+        keys = table.column(key).to_numpy()
+        cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist()]
+        for start, end in zip(cuts, cuts[1:], strict=False):
+            yield table.slice(start, end - start)
+        rest = table.slice(cuts[-1]) if len(keys) else None
+    if rest is not None and len(rest):
+        yield rest

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricekpi.llm import bpe, language, substring_dedup
+from pricekpi.llm import bpe, language, near_duplicates, substring_dedup
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -48,3 +48,8 @@ def words_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's words that no earlier document repeats in a long passage, as counts and a digest."""
     left = substring_dedup.remove_repeats(_table(spark, tables_dir, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2(F.encode("kept_text", "UTF-8"), 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one that stays."""
+    return near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"))
