@@ -12,23 +12,20 @@ are read, so other columns cannot clash with the results.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricekpi.llm.blocks import text_blocks
-
 UNDETERMINED = "und"
 #: Bytes in an n-gram, and the number of buckets that n-grams are hashed to.
 ORDER, BUCKETS = 4, 1 << 16
 #: Added to every n-gram count, so that n-grams unseen in a language keep a small likelihood.
 SMOOTHING = 0.5
 MAX_STEPS, TOLERANCE = 40, 1e-3
-BLOCK_BYTES = 4_000_000
 
 _LETTER = regex.compile(r"\p{L}")
 # ASCII characters other than letters become spaces; bytes of longer characters stay.
@@ -113,33 +110,17 @@ def _mixture(p: np.ndarray) -> tuple[np.ndarray, float]:
     return theta, float(np.log(p @ theta).sum())
 
 
-def identify_languages(
-    docs: DataFrame, model: MixtureModel, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """Per row: id, lang_pred, score (the share of lang_pred) and all selected languages with their shares."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    kind = pa.list_(pa.struct([("lang", pa.string()), ("share", pa.float64())]))
+def language_of(model: MixtureModel) -> Callable[[Column], Column]:
+    """A function of a text column: struct of lang_pred, score (its share) and all selected languages."""
+    shared = SparkSession.active().sparkContext.broadcast(model)
+    mixture = pa.list_(pa.struct([("lang", pa.string()), ("share", pa.float64())]))
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start, end in text_blocks(batch.column(1), BLOCK_BYTES):
-                part = batch.slice(start, end - start)
-                found = [shared.value.shares(t or "") for t in part.column(1).to_pylist()]
-                top = [next(iter(x.items()), (UNDETERMINED, 0.0)) for x in found]
-                mixed = [[{"lang": lang, "share": share} for lang, share in x.items()] for x in found]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column(0),
-                        pa.array([t[0] for t in top], pa.string()),
-                        pa.array([t[1] for t in top], pa.float64()),
-                        pa.array(mixed, kind),
-                    ],
-                    [id_col, "lang_pred", "score", "languages"],
-                )
-
-    kept = docs.select(id_col, text_col)
-    return kept.mapInArrow(
-        run,
-        f"`{id_col}` {kept.schema[0].dataType.simpleString()}, lang_pred string, score double, "
-        "languages array<struct<lang:string,share:double>>",
-    )
+    @F.arrow_udf("lang_pred string, score double, languages array<struct<lang:string,share:double>>")
+    def identify(texts: pa.Array) -> pa.Array:
+        found = [shared.value.shares(t.as_py() or "") for t in texts]
+        top = [next(iter(x.items()), (UNDETERMINED, 0.0)) for x in found]
+        mixed = [[{"lang": lang, "share": share} for lang, share in x.items()] for x in found]
+        columns = [pa.array([t[0] for t in top], pa.string()), pa.array([t[1] for t in top], pa.float64())]
+        return pa.StructArray.from_arrays([*columns, pa.array(mixed, mixture)], ["lang_pred", "score", "languages"])
+
+    return identify

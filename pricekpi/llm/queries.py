@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricekpi.llm import bpe, language, near_duplicates, substring_dedup
+from pricekpi.llm import bpe, decontamination, language, near_duplicates, substring_dedup
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -40,16 +40,22 @@ def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's main language, learned from the labelled documents that are not held out."""
     docs = _table(spark, tables_dir, "documents")
     model = language.MixtureModel(language.language_profiles(docs.where(~held_out())))
-    found = language.identify_languages(docs, model)
-    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "languages")
+    found = docs.select("doc_id", language.language_of(model)("text").alias("found"))
+    return found.select("doc_id", held_out().alias("held_out"), "found.*")
 
 
 def words_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's words that no earlier document repeats in a long passage, as counts and a digest."""
     left = substring_dedup.remove_repeats(_table(spark, tables_dir, "documents"))
-    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.encode("kept_text", "UTF-8"), 256).alias("kept_sha256"))
+    digest = F.sha2(F.encode("left.kept_text", "UTF-8"), 256).alias("kept_sha256")
+    return left.select("row.doc_id", "left.n_words", "left.n_removed", digest)
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's group of near duplicates, and whether it is the one that stays."""
     return near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every benchmark item that a document holds, word for word or with other names, numbers and units."""
+    return decontamination.find_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))

@@ -12,7 +12,7 @@ document is known to be repeated, so that only one copy leaves the task, however
 occurs.
 
 Rows with a null id are left whole and remove nothing. Null and empty texts have no words. Rows with
-equal ids do not remove from one another. Only id and text are read.
+equal ids do not remove from one another. Other columns stay in the returned row, whatever their names.
 """
 
 from __future__ import annotations
@@ -221,26 +221,19 @@ def without_spans(text: str, spans: list[dict] | None, window: int = WINDOW) ->
 def remove_repeats(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW
 ) -> DataFrame:
-    """Per row: id, n_words, n_removed and kept_text (the words left, joined by single spaces)."""
-    found = counted_broadcast(stored(repeated_spans(docs, id_col, text_col, window), "repeated-spans"))
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), 1000):
-                part = batch.slice(start, 1000)
-                pairs = zip(part.column(1).to_pylist(), part.column(2).to_pylist(), strict=True)
-                left = [without_spans(text or "", spans, window) for text, spans in pairs]
-                n, removed, kept = (list(x) for x in zip(*left, strict=True))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(n, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept)],
-                    [id_col, "n_words", "n_removed", "kept_text"],
-                )
-
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    same = (F.col("id").cast("long") == F.col("doc")) & (F.crc32(F.encode("text", "UTF-8")) == F.col("crc"))
-    kind = rows.schema["id"].dataType.simpleString()
-    return (
-        rows.join(found, same, "left")
-        .select("id", "text", "spans")
-        .mapInArrow(run, f"`{id_col}` {kind}, n_words long, n_removed long, kept_text string")
-    )
+    """Per input row: the row itself as a struct, and `left` with n_words, n_removed and kept_text.
+
+    kept_text holds the words that are left, joined by single spaces.
+    """
+    spans = stored(repeated_spans(docs, id_col, text_col, window), "repeated-spans")
+
+    @F.arrow_udf("n_words long, n_removed long, kept_text string")
+    def strip(texts: pa.Array, found: pa.Array) -> pa.Array:
+        rows = [without_spans(t.as_py() or "", s.as_py(), window) for t, s in zip(texts, found, strict=True)]
+        columns = [pa.array([r[k] for r in rows], kind) for k, kind in enumerate((pa.int64(), pa.int64(), pa.string()))]
+        return pa.StructArray.from_arrays(columns, ["n_words", "n_removed", "kept_text"])
+
+    rows = docs.select(F.struct("*").alias("row"))
+    text = F.col("row")[text_col]
+    same = (F.col("row")[id_col].cast("long") == F.col("doc")) & (F.crc32(F.encode(text, "UTF-8")) == F.col("crc"))
+    return rows.join(counted_broadcast(spans), same, "left").select("row", strip(text, "spans").alias("left"))
