@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricekpi.llm import bpe, decontamination, language, near_duplicates, substring_dedup
+from pricekpi.llm import bpe, decontamination, language, near_duplicates, sharding, substring_dedup
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -59,3 +59,18 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every benchmark item that a document holds, word for word or with other names, numbers and units."""
     return decontamination.find_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Puts every document into one of 16 shards, and says where it would be with a 17th."""
+    text = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
+    tree = sharding.even_tree(16)
+    rows = _table(spark, tables_dir, "documents").select(
+        "doc_id",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("key").alias("law"),
+        sharding.shard_of(F.col("doc_id"), tree).alias("shard"),
+    )
+    grown = sharding.shard_of(F.col("doc_id"), [*tree, sharding.Shard("region2", "rack4", 16)])
+    return sharding.with_slots(rows, "doc_id").withColumn("grown_shard", grown)
