@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricekpi.llm import bpe, decontamination, language, near_duplicates, sharding, substring_dedup
+from pricekpi.llm import bpe, decontamination, language, licenses, near_duplicates, sharding, substring_dedup
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -74,3 +74,8 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     grown = sharding.shard_of(F.col("doc_id"), [*tree, sharding.Shard("region2", "rack4", 16)])
     return sharding.with_slots(rows, "doc_id").withColumn("grown_shard", grown)
+
+
+def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every licence that a document states."""
+    return licenses.find_licences(_table(spark, tables_dir, "documents"))
