@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricekpi.llm import bpe, decontamination, language, licenses, near_duplicates, sharding, substring_dedup
+from pricekpi.llm import bpe, decontamination, language, licenses, near_duplicates, quality, sharding, substring_dedup
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -79,3 +79,12 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every licence that a document states."""
     return licenses.find_licences(_table(spark, tables_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is good and toxic; good documents that are not toxic are kept.
+
+    A document's source is its host, and its language is the section of the site.
+    """
+    scored = quality.score_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+    return scored.withColumn("kept", (F.col("quality") >= 0.5) & (F.col("toxic") < 0.5))
