@@ -80,8 +80,8 @@ class PairIndexCodec:
         at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
         return np.where(self.pair_keys[at] == keys, self.pair_ranks[at], _NO_RANK)
 
-    def encode_pieces(self, pieces: list[bytes]) -> list[np.ndarray]:
-        """The token ids of each piece."""
+    def encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
+        """Each piece's token ids, packed."""
         if not pieces:
             return []
         ends = np.cumsum([len(p) for p in pieces])
@@ -92,6 +92,8 @@ class PairIndexCodec:
         after, before = np.arange(1, n + 3), np.arange(-1, n + 1)
         after[ends - 1] = n
         before[np.concatenate([[0], ends[:-1]])] = n
+        merged = np.zeros(n + 2, bool)
+        merged[n] = True
         places: dict[int, list[np.ndarray]] = {}
         active: list[int] = []
 
@@ -115,8 +117,10 @@ class PairIndexCodec:
         while active:
             rank = heapq.heappop(active)
             found = places.pop(rank)
-            at = np.unique(np.concatenate(found)) if len(found) > 1 else found[0]
+            at = np.concatenate(found) if len(found) > 1 else found[0]
             left, right = self.left[rank], self.right[rank]
+            if left == right:
+                at = np.sort(at)
             at = at[(ids[at] == left) & (ids[after[at]] == right)]
             if left == right and len(at) > 1:
                 # In a run such as "aaaa" only every other place can merge, from the left.
@@ -129,27 +133,31 @@ class PairIndexCodec:
             ids[at], ids[gone] = self.merged[rank], -1
             after[at] = after[gone]
             before[after[at]] = at
+            # The pairs that start at a merged place and those that end there are new.
+            merged[at] = True
             earlier = before[at]
-            enter(np.unique(np.concatenate([at, earlier[earlier < n]])))
+            enter(np.concatenate([at, earlier[~merged[earlier]]]))
+            merged[at] = False
         left_over = ids[:n] >= 0
-        counts = np.add.reduceat(left_over, ends - [len(p) for p in pieces])
-        return np.split(ids[:n][left_over], np.cumsum(counts)[:-1])
+        packed = ids[:n][left_over].astype("<u4").tobytes()
+        bounds = [0, *(4 * np.cumsum(left_over)[ends - 1]).tolist()]
+        return [packed[a:b] for a, b in zip(bounds, bounds[1:], strict=False)]
 
     def _learn(self, chunks: set[str]) -> None:
         """Encodes chunks that the cache lacks."""
         if len(self.cache) + len(chunks) > CACHED_CHUNKS:
             self.cache = {}
         by_chunk = {c: _pieces(c) for c in chunks if c not in self.cache}
-        distinct = list({p for pieces in by_chunk.values() for p in pieces})
-        encoded = self.encode_pieces([p.encode() for p in distinct])
-        packed = {p: ids.astype("<u4").tobytes() for p, ids in zip(distinct, encoded, strict=True)}
-        self.cache |= {c: b"".join([packed[p] for p in pieces]) for c, pieces in by_chunk.items()}
+        distinct = list(set().union(*by_chunk.values()))
+        packed = dict(zip(distinct, self.encode_pieces([p.encode() for p in distinct]), strict=True))
+        for chunk, pieces in by_chunk.items():
+            self.cache[chunk] = packed[chunk] if len(pieces) == 1 else b"".join([packed[p] for p in pieces])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's token ids as little-endian unsigned 32-bit integers."""
         cut = [self.special_cut.split(t) if self.special_cut else [t] for t in texts]
         chunks = [[CHUNK.findall(part) if k % 2 == 0 else part for k, part in enumerate(parts)] for parts in cut]
-        self._learn({c for parts in chunks for part in parts[::2] for c in part})
+        self._learn(set().union(*(part for parts in chunks for part in parts[::2])))
         special = {t: int(i).to_bytes(4, "little") for t, i in self.special.items()}
         known = self.cache.__getitem__
         return [
@@ -165,9 +173,10 @@ class PairIndexCodec:
 
 
 def _pieces(chunk: str) -> list[str]:
-    if chunk.isascii() and (chunk.isalpha() or (chunk[0] == " " and chunk[1:].isalpha())):
-        return [chunk]
-    if _BEYOND_LATIN.search(chunk) and any(unicodedata.category(c) == "Cn" for c in chunk):
+    if chunk.isascii() or not _BEYOND_LATIN.search(chunk):
+        if chunk.isalpha() or (chunk[0] == " " and chunk[1:].isalpha()):
+            return [chunk]
+    elif any(unicodedata.category(c) == "Cn" for c in chunk):
         # Letters newer than the tokenizer's own tables: only its own splitter knows them as it does.
         from tokenizers.pre_tokenizers import ByteLevel
 
