@@ -58,7 +58,7 @@ def link_replies(messages: DataFrame, id_col: str = "message_id", text_col: str
         .agg(F.min(text_col).alias(text_col))
         .select(
             "id",
-            F.trim(F.array_join(_own(lines), "\n")).alias("own_text"),
+            F.regexp_replace(F.array_join(_own(lines), "\n"), r"^\s+|\s+$", "").alias("own_text"),
             _key(_with_answered(lines)).alias("context_key"),
             _key(_own(lines)).alias("own_key"),
             _key(_with_answered(quoted)).alias("quotes_context"),
