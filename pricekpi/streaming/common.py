@@ -36,10 +36,14 @@ def snapshot_writer(root: str):
     return write
 
 
+def snapshot_names(spark: SparkSession, root: str) -> list[str]:
+    """Names of the complete snapshots under ``root``, the latest last."""
+    return sorted(n for n in FileSystem(spark, root).list_names(root) if n.startswith("batch="))
+
+
 def latest_snapshot(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """The most recent complete snapshot under ``root`` (empty when none)."""
-    fs = FileSystem(spark, root)
-    batches = sorted(n for n in fs.list_names(root) if n.startswith("batch="))
+    batches = snapshot_names(spark, root)
     if not batches:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{batches[-1]}")

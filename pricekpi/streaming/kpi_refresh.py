@@ -5,13 +5,18 @@ history are read as they stand.  Every micro-batch first lands its rows
 (written per batch id, so a replayed batch lands the same files again),
 then finds the series it affects: series whose workbook received rows, and
 every series of an index that received a fetch (a new usable fetch changes
-that index's factor, so all its prices change).  The published table is
-partitioned into ``buckets`` by a hash of ``series_id``; each affected
-bucket is recomputed with the batch refresh over everything landed so far
-and replaced with a dynamic partition overwrite.  Keys are therefore
-replaced, never appended twice, and once all input is consumed the table
-equals a full refresh of the same inputs.  The work per batch grows with
-the number of affected buckets, not with the whole table.
+that index's factor, so all its prices change).  Only these are recomputed,
+with the batch refresh over everything landed so far, and take the place of
+all their earlier rows in the next snapshot of the published table and of
+the quarantine list.  Keys are therefore replaced, never appended twice, and
+rows that a series no longer has are gone.  Once all input is consumed both
+tables equal those of a full refresh of the same inputs.
+
+What has landed and how far the streams were read stays from day to day.
+The first run of a new run date recomputes every series, which also takes in
+changes of the catalog and the history.  Snapshots are complete tables under
+names of their own; readers take the latest, and older ones can be removed
+once nobody reads them.
 """
 
 from __future__ import annotations
@@ -19,13 +24,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricekpi.plans.refresh import QUARANTINE_COLUMNS, build_refresh
+from pricekpi.plans.refresh import build_refresh, publish_parquet
 from pricekpi.plans.workspace import FileSystem
 from pricekpi.sources.tables import INDEX_RESPONSES, KPI_TABLE_COLUMNS, SHEET_ROWS, InputTables
-from pricekpi.streaming.common import read_stream, run_available
-
-DEFAULT_BUCKETS = 16
-
+from pricekpi.streaming.common import read_stream, run_available, snapshot_names
 
 class FrameTables:
     """Input tables given as DataFrames, with the accessors of InputTables."""
@@ -58,22 +60,16 @@ class FrameTables:
         return self._frames["kpi_history"]
 
 
-def bucket_of(series_id: F.Column, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(series_id), F.lit(buckets)).cast("int")
-
-
 class ContinuousRefresh:
     """State and folders of one continuously refreshed KPI table."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, root: str, run_date: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, tables_dir: str, root: str, run_date: str):
         self.spark = spark
         self.static = InputTables(spark, tables_dir)
-        self.tables_dir = tables_dir
         self.root = root.rstrip("/")
         self.run_date = run_date
-        self.buckets = buckets
-        self.published = f"{self.root}/kpi"
-        self.quarantine = f"{self.root}/quarantine"
+        self.published = f"{self.root}/kpi/run_date={run_date}"
+        self.quarantine = f"{self.root}/quarantine/run_date={run_date}"
         self.landed_sheets = f"{self.root}/landed/sheet_rows"
         self.landed_responses = f"{self.root}/landed/index_responses"
         self.fs = FileSystem(spark, self.root)
@@ -83,66 +79,46 @@ class ContinuousRefresh:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).option("basePath", folder).parquet(folder).select(*schema.fieldNames())
 
-    def _recompute(self, buckets: DataFrame | None) -> None:
-        """Rebuild the given buckets (all when None) from what has landed."""
-        bucket = bucket_of(F.col("series_id"), self.buckets)
-        catalog = self.static.series_catalog().withColumn("_bucket", bucket)
-        history = self.static.kpi_history().withColumn("_bucket", bucket)
-        if buckets is not None:
-            catalog = catalog.join(F.broadcast(buckets), "_bucket", "left_semi")
-            history = history.join(F.broadcast(buckets), "_bucket", "left_semi")
-        catalog, history = catalog.drop("_bucket"), history.drop("_bucket")
+    def _recompute(self, affected: DataFrame | None) -> None:
+        """Publish new snapshots in which the affected series (all when None) are computed anew."""
+        catalog, history = self.static.series_catalog(), self.static.kpi_history()
+        if affected is not None:
+            catalog = catalog.join(affected, "series_id", "left_semi")
+            history = history.join(affected, "series_id", "left_semi")
         sheets = self._landed(self.landed_sheets, SHEET_ROWS).join(
             catalog.select(F.col("workbook_path").alias("path")).distinct(), "path", "left_semi"
         )
-        responses = self._landed(self.landed_responses, INDEX_RESPONSES).join(
-            catalog.select("index_code").distinct(), "index_code", "left_semi"
-        )
+        responses = self._landed(self.landed_responses, INDEX_RESPONSES)
         tables = FrameTables(catalog, sheets, self.static.index_sources(), responses, history)
         plan = build_refresh(tables, self.run_date)
-        for df, target, cols in (
-            (plan.table, self.published, KPI_TABLE_COLUMNS),
-            (plan.quarantine, self.quarantine, QUARANTINE_COLUMNS),
-        ):
-            (
-                df.select(*cols)
-                .withColumn("bucket", bucket_of(F.col("series_id"), self.buckets))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("bucket")
-                .parquet(target)
-            )
+        # The KPI table comes last: where it has a snapshot, the quarantine list has one too.
+        for df, target in ((plan.quarantine, self.quarantine), (plan.table, self.published)):
+            names = snapshot_names(self.spark, target)
+            if affected is not None:
+                before = self.spark.read.schema(df.schema).parquet(f"{target}/{names[-1]}")
+                df = df.unionByName(before.join(affected, "series_id", "left_anti"))
+            publish_parquet(df, f"{target}/batch={len(names):012d}")
 
     def _affected_by_sheets(self, batch: DataFrame) -> DataFrame:
         paths = batch.select(F.col("path").alias("workbook_path")).distinct()
-        return (
-            self.static.series_catalog()
-            .join(paths, "workbook_path", "left_semi")
-            .select(bucket_of(F.col("series_id"), self.buckets).alias("_bucket"))
-            .distinct()
-        )
+        return self.static.series_catalog().join(paths, "workbook_path", "left_semi").select("series_id")
 
     def _affected_by_responses(self, batch: DataFrame) -> DataFrame:
         codes = batch.select("index_code").distinct()
-        return (
-            self.static.series_catalog()
-            .join(codes, "index_code", "left_semi")
-            .select(bucket_of(F.col("series_id"), self.buckets).alias("_bucket"))
-            .distinct()
-        )
+        return self.static.series_catalog().join(codes, "index_code", "left_semi").select("series_id")
 
     def _batch_function(self, landing: str, affected):
         def handle(batch: DataFrame, batch_id: int) -> None:
             batch.write.mode("overwrite").parquet(f"{landing}/batch={batch_id:012d}")
-            buckets = affected(self.spark.read.parquet(f"{landing}/batch={batch_id:012d}"))
-            if buckets.limit(1).count() > 0:
-                self._recompute(buckets)
+            series = affected(self.spark.read.parquet(f"{landing}/batch={batch_id:012d}"))
+            if not series.isEmpty():
+                self._recompute(series)
 
         return handle
 
     def initialize(self) -> None:
-        """Publish the history alone (every bucket) before anything lands."""
-        if not self.fs.exists(self.published):
+        """Publish the first snapshots of the run date from the history and what has landed so far."""
+        if not snapshot_names(self.spark, self.published):
             self._recompute(None)
 
     def consume(self, stream: DataFrame, landing: str, affected, checkpoint: str) -> None:
@@ -163,4 +139,8 @@ class ContinuousRefresh:
         self.consume(
             responses, self.landed_responses, self._affected_by_responses, f"{self.root}/_checkpoints/responses"
         )
-        return self.spark.read.parquet(self.published).select(*KPI_TABLE_COLUMNS)
+        return self.latest(self.published).select(*KPI_TABLE_COLUMNS)
+
+    def latest(self, target: str) -> DataFrame:
+        """The latest snapshot of the published table or the quarantine list."""
+        return self.spark.read.parquet(f"{target}/{snapshot_names(self.spark, target)[-1]}")

@@ -8,7 +8,7 @@ from pricekpi.operators import feeds, sheets
 from pricekpi.plans.refresh import build_refresh
 from pricekpi.sources.tables import InputTables
 from pricekpi.streaming.feed_monitor import follow_fetch_health, follow_latest_feeds
-from pricekpi.streaming.kpi_refresh import ContinuousRefresh
+from pricekpi.streaming.kpi_refresh import ContinuousRefresh, FrameTables
 from pricekpi.streaming.sheet_ingest import ingest_sheets
 from tests.fixtures import write_tables
 
@@ -68,7 +68,7 @@ def test_continuous_refresh_equals_full_refresh(spark, scratch):
     sheets_landing, responses_landing = str(scratch / "sheets"), str(scratch / "responses")
     land(sheet.filter("row_no >= 6"), sheets_landing, "part-1")
     land(responses, responses_landing, "part-1")
-    job = ContinuousRefresh(spark, root, str(scratch / "published"), "2024-11-06", buckets=4)
+    job = ContinuousRefresh(spark, root, str(scratch / "published"), "2024-11-06")
     job.run(sheets_landing, responses_landing)
     land(sheet.filter("row_no < 6"), sheets_landing, "part-2")
     got = job.run(sheets_landing, responses_landing)
@@ -76,3 +76,33 @@ def test_continuous_refresh_equals_full_refresh(spark, scratch):
     assert rows(got) == rows(expected)
     keys = [(r.series_id, r.dt_cmdty) for r in got.collect()]
     assert len(keys) == len(set(keys))
+
+
+def test_late_rows_fetches_and_a_new_day_leave_no_stale_rows(spark, scratch):
+    root = write_tables(spark, str(scratch / "in"), history=[])
+    sheet = spark.read.parquet(os.path.join(root, "sheet_rows.parquet"))
+    responses = spark.read.parquet(os.path.join(root, "index_responses.parquet"))
+    landed = {"sheet_rows": sheet.limit(0), "index_responses": responses.limit(0)}
+    # A bad price lands last: the series then has neither rows nor history.
+    bad = sheet.filter("row_no = 9").withColumn("cells", F.array(F.lit("02/2023"), F.lit("n/d"))).withColumn("row_no", F.lit(10))
+    steps = [
+        ("2024-11-06", "sheet_rows", sheet.filter("row_no <> 4")),
+        ("2024-11-06", "sheet_rows", sheet.filter("row_no = 4")),
+        ("2024-11-06", "index_responses", responses),
+        ("2024-11-07", "sheet_rows", sheet.limit(0)),
+        ("2024-11-07", "sheet_rows", bad),
+    ]
+    for name in landed:
+        land(landed[name], str(scratch / name), "part-0")
+    sizes = []
+    for k, (day, name, part) in enumerate(steps):
+        land(part, str(scratch / name), f"part-{k + 1}")
+        landed[name] = landed[name].unionByName(part)
+        job = ContinuousRefresh(spark, root, str(scratch / "state"), day)
+        got = job.run(str(scratch / "sheet_rows"), str(scratch / "index_responses"))
+        static = InputTables(spark, root)
+        plan = build_refresh(FrameTables(static.series_catalog(), landed["sheet_rows"], static.index_sources(), landed["index_responses"], static.kpi_history()), day)
+        assert rows(got) == rows(plan.table)
+        assert rows(job.latest(job.quarantine)) == rows(plan.quarantine)
+        sizes.append((got.count(), job.latest(job.quarantine).count()))
+    assert sizes == [(0, 1), (0, 1), (4, 0), (4, 0), (0, 1)]
