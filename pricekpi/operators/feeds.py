@@ -28,14 +28,15 @@ RECORD_SCHEMA = "array<struct<data:string,valor:string>>"
 
 
 def parsed_responses(responses: DataFrame) -> DataFrame:
-    """Responses with ``outcome``, ``records`` and the parsed array ``_items``."""
-    return _parsed(responses)
+    """Responses with ``outcome``, ``records`` and the parsed array ``_items``.
 
-
-def _parsed(responses: DataFrame) -> DataFrame:
-    """Responses with ``outcome``, ``records`` and the parsed array ``_items``."""
-    items = F.from_json(F.col("body"), RECORD_SCHEMA)
-    is_array = F.json_array_length(F.col("body")).isNotNull()
+    The parser stops after one JSON value and would accept anything behind it.
+    So the body is parsed as the only element of an enclosing array: text after
+    the records then shows as a parse error or as a further element.
+    """
+    enclosed = F.from_json(
+        F.concat(F.lit("["), F.col("body"), F.lit("]")), f"array<{RECORD_SCHEMA}>", {"allowSingleQuotes": "false"}
+    )
     objects_only = F.forall(F.col("_items"), lambda x: x.isNotNull())
     numeric_valor = F.forall(
         F.col("_items"),
@@ -43,7 +44,6 @@ def _parsed(responses: DataFrame) -> DataFrame:
     )
     usable = (
         F.col("_items").isNotNull()
-        & F.col("_is_array")
         & F.coalesce(objects_only, F.lit(False))
         & F.coalesce(numeric_valor, F.lit(False))
     )
@@ -52,9 +52,8 @@ def _parsed(responses: DataFrame) -> DataFrame:
         "index_code",
         "fetched_at",
         "status",
-        F.when(F.col("status") == 200, items).alias("_items"),
-        F.when(F.col("status") == 200, is_array).alias("_is_array"),
-    )
+        F.when(F.col("status") == 200, enclosed).alias("_enclosed"),
+    ).withColumn("_items", F.when(F.size("_enclosed") == 1, F.col("_enclosed")[0])).drop("_enclosed")
     outcome = (
         F.when(F.col("status").isNull(), "request_error")
         .when(F.col("status") != 200, "http_error")
@@ -70,7 +69,7 @@ def _parsed(responses: DataFrame) -> DataFrame:
 
 def index_response_status(responses: DataFrame) -> DataFrame:
     """Every landed fetch classified: ok, empty, bad_body, http_error, request_error."""
-    return _parsed(responses).select(
+    return parsed_responses(responses).select(
         "response_id", "index_code", "fetched_at", "status", "outcome", "records"
     )
 
@@ -78,7 +77,7 @@ def index_response_status(responses: DataFrame) -> DataFrame:
 def usable_responses(responses: DataFrame) -> DataFrame:
     """``(response_id, index_code, fetched_at)`` of fetches whose body is usable."""
     return (
-        _parsed(responses)
+        parsed_responses(responses)
         .filter(F.col("outcome").isin("ok", "empty"))
         .select("response_id", "index_code", "fetched_at")
     )
@@ -86,20 +85,7 @@ def usable_responses(responses: DataFrame) -> DataFrame:
 
 def index_feed_records(responses: DataFrame) -> DataFrame:
     """One row per monthly record of every usable fetch, repeats included."""
-    parsed = _parsed(responses).filter(F.col("outcome") == "ok")
-    return parsed.select(
-        "response_id",
-        "index_code",
-        "fetched_at",
-        F.posexplode("_items").alias("_pos", "_item"),
-    ).select(
-        "response_id",
-        "index_code",
-        "fetched_at",
-        (F.col("_pos") + 1).cast("int").alias("position"),
-        parse_day_month_year(F.col("_item.data")).alias("month"),
-        trim_spaces(F.col("_item.valor")).cast("double").alias("rate"),
-    )
+    return records_of(parsed_responses(responses).filter(F.col("outcome") == "ok"))
 
 
 def chosen_responses(responses: DataFrame, as_of=None) -> DataFrame:
@@ -157,14 +143,16 @@ def latest_usable_per_index(parsed: DataFrame) -> DataFrame:
 
 def ranked_usable(responses: DataFrame, partition: list, as_of=None) -> DataFrame:
     """Usable fetches with their parsed items, ranked latest first per partition."""
-    parsed = _parsed(responses).filter(F.col("outcome").isin("ok", "empty"))
+    parsed = parsed_responses(responses).filter(F.col("outcome").isin("ok", "empty"))
     if as_of is not None:
         parsed = parsed.filter(F.col("fetched_at") <= F.lit(as_of).cast("timestamp_ntz"))
     w = Window.partitionBy(*partition).orderBy(F.col("fetched_at").desc(), F.col("response_id").desc())
     return parsed.withColumn("_rank", F.row_number().over(w))
 
 
-def versioned_feed(selected: DataFrame, anchor_month: str = ANCHOR_MONTH) -> DataFrame:
+def versioned_feed(
+    selected: DataFrame, anchor_month: str = ANCHOR_MONTH, accumulated: bool = False, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Records of selected fetches with running sums and their fetch's factor.
 
     ``selected`` holds parsed usable fetches (``_items``).  Each fetch is a
@@ -172,19 +160,24 @@ def versioned_feed(selected: DataFrame, anchor_month: str = ANCHOR_MONTH) -> Dat
     a fetch with no records.  Per version: ``has_anchor``, ``anchor_rate``,
     ``latest_month``, ``latest_rate`` and ``factor`` (see
     :func:`adjustment_factors`); per record: ``running``.  All of it comes
-    from one parse and windows over the version, without joins.
+    from one parse and windows over the version, without joins.  With
+    ``accumulated`` the factor compares the running totals of the anchor and
+    latest records instead of their single rates.  ``carry`` names columns of
+    ``selected`` that every record keeps.
     """
     records = selected.select(
         F.col("response_id").alias("version"),
         "response_id",
         "index_code",
         "fetched_at",
+        *carry,
         F.posexplode_outer("_items").alias("_pos", "_item"),
     ).select(
         "version",
         "response_id",
         "index_code",
         "fetched_at",
+        *carry,
         (F.col("_pos") + 1).cast("int").alias("position"),
         parse_day_month_year(F.col("_item.data")).alias("month"),
         trim_spaces(F.col("_item.valor")).cast("double").alias("rate"),
@@ -207,14 +200,19 @@ def versioned_feed(selected: DataFrame, anchor_month: str = ANCHOR_MONTH) -> Dat
             F.col("rate").isNotNull(), round_half_even(F.sum("rate").over(ordered))
         ).alias("running"),
     )
-    factor = F.lit(1.0) + (F.col("anchor_rate") - F.col("latest_rate")) / F.lit(100.0)
-    return stats.withColumn("factor", factor)
+    at_anchor, at_latest = F.col("anchor_rate"), F.col("latest_rate")
+    if accumulated:
+        at_anchor = F.min_by(F.col("running"), F.when(anchor, F.col("position"))).over(whole)
+        at_latest = F.max_by(F.col("running"), latest_order).over(whole)
+    return stats.withColumn("factor", F.lit(1.0) + (at_anchor - at_latest) / F.lit(100.0))
 
 
-def chosen_feed(responses: DataFrame, anchor_month: str = ANCHOR_MONTH, as_of=None) -> DataFrame:
+def chosen_feed(
+    responses: DataFrame, anchor_month: str = ANCHOR_MONTH, as_of=None, accumulated: bool = False
+) -> DataFrame:
     """:func:`versioned_feed` of each index's chosen fetch (one version per index)."""
     chosen = ranked_usable(responses, ["index_code"], as_of).filter(F.col("_rank") == 1)
-    return versioned_feed(chosen, anchor_month)
+    return versioned_feed(chosen, anchor_month, accumulated)
 
 
 def index_running_sum(feed: DataFrame, by: tuple[str, ...] = ("index_code",)) -> DataFrame:
@@ -358,3 +356,66 @@ def with_listed_sources(counts: DataFrame, sources: DataFrame) -> DataFrame:
 def fetch_health_by_index(sources: DataFrame, responses: DataFrame) -> DataFrame:
     """Per index code: fetch counts, failures and the latest fetch times."""
     return with_listed_sources(fetch_counts(index_response_status(responses)), sources)
+
+
+def index_anchor_coverage(responses: DataFrame, anchor_month: str = ANCHOR_MONTH) -> DataFrame:
+    """Per index, which usable fetches carried the anchor month and when it stopped appearing.
+
+    ``stopped_at`` is the time of the first usable fetch after the last
+    carrying one; a gap between two carrying fetches is no stop.
+    """
+    months = F.transform("_items", lambda x: parse_day_month_year(x["data"]))
+    usable = F.col("outcome").isin("ok", "empty")
+    carries = usable & F.exists(months, lambda m: F.coalesce(m == F.lit(anchor_month).cast("date"), F.lit(False)))
+    fetches = parsed_responses(responses).select(
+        "index_code",
+        F.struct("fetched_at", "response_id").alias("fetch"),
+        usable.alias("usable"),
+        F.coalesce(carries, F.lit(False)).alias("carries"),
+    )
+    per_index = fetches.groupBy("index_code").agg(
+        F.count(F.when(F.col("usable"), True)).alias("usable"),
+        F.array_sort(F.collect_list(F.when(F.col("carries"), F.col("fetch")))).alias("_carrying"),
+        F.array_sort(F.collect_list(F.when(F.col("usable"), F.col("fetch")))).alias("_usable"),
+    )
+    last = F.try_element_at("_carrying", F.lit(-1))
+    later = F.filter("_usable", lambda f: f > last)
+    return per_index.select(
+        "index_code",
+        "usable",
+        F.transform("_carrying", lambda f: f["response_id"]).alias("carrying"),
+        F.try_element_at("_carrying", F.lit(1))["fetched_at"].alias("first_carried_at"),
+        last["fetched_at"].alias("last_carried_at"),
+        F.try_element_at(later, F.lit(1))["fetched_at"].alias("stopped_at"),
+    )
+
+
+def index_rate_history(responses: DataFrame, current: DataFrame) -> DataFrame:
+    """One row per index and month that any usable fetch held, with its last and first known rate.
+
+    ``current`` is :func:`latest_index_feed` output; ``served`` tells whether
+    it still has the month.  Within a fetch the first record of a month counts.
+    """
+    order = F.struct("fetched_at", "response_id")
+    spoken = (
+        index_feed_records(responses)
+        .filter(F.col("month").isNotNull())
+        .groupBy("index_code", "month", "response_id", "fetched_at")
+        .agg(F.min_by(F.struct("rate"), "position").alias("_said"))
+    )
+    merged = spoken.groupBy("index_code", "month").agg(
+        F.max_by(F.struct("_said.rate", "response_id", "fetched_at"), order).alias("_last"),
+        F.min_by(F.struct("_said.rate"), order).alias("_first"),
+        F.count(F.lit(1)).alias("fetches"),
+    )
+    served = current.filter(F.col("month").isNotNull()).select("index_code", "month", F.lit(True).alias("_served")).distinct()
+    return merged.join(served, ["index_code", "month"], "left").select(
+        "index_code",
+        "month",
+        "_last.rate",
+        "_last.response_id",
+        "_last.fetched_at",
+        F.col("_first.rate").alias("first_rate"),
+        "fetches",
+        F.coalesce("_served", F.lit(False)).alias("served"),
+    )

@@ -41,6 +41,7 @@ def join_bounded(
     if small.count() <= max_broadcast_rows:
         return big.join(F.broadcast(small), on, how)
     salt = "__salt"
-    salted_big = big.withColumn(salt, (F.rand() * salt_buckets).cast("int"))
+    # A hash of the row gives the same salt when a task runs again.
+    salted_big = big.withColumn(salt, F.pmod(F.xxhash64(*big.columns), F.lit(salt_buckets)).cast("int"))
     salted_small = small.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
     return salted_big.join(salted_small, [*on, salt], how).drop(salt)

@@ -4,15 +4,16 @@ Shuffle plan of a refresh, for N series over I indexes:
 
 * series status: one row per series, from the catalog, the workbook headers
   and the (tiny) per-index factors;
-* prices: one window over sheet rows partitioned by workbook path;
-* feed grid: each eligible series crossed with its index's records through a
-  broadcast of the records (row-checked, salted beyond the bound), so the
-  hot ``index_code`` key never shuffles;
-* price lookup: grid joined to prices on ``(path, month)``; the change
-  window is partitioned by ``(path, series_id, version)`` so it reuses the
-  join's partitioning on ``path`` instead of shuffling again;
+* prices: one window over sheet rows partitioned by workbook path, which the
+  join with the catalog and the change window reuse;
+* feed: priced months look up their index's record in a broadcast of the
+  records (row-checked, salted beyond the bound), so the hot ``index_code``
+  key never shuffles;
 * upsert: one aggregation on ``(series_id, dt_cmdty)``.
 
+Only :func:`inflation_adjust`, which also reports months without a price,
+pairs every series with every month of its index.
+
 ``version`` identifies which fetch of an index a row was computed from, so
 the same code computes one refresh (one fetch per index) or every replayed
 refresh at once (several fetches per index).
@@ -140,13 +141,30 @@ def inflation_adjust(series: DataFrame, feed: DataFrame, carried: DataFrame) ->
     )
 
 
-def kpi_new_rows(adjusted: DataFrame) -> DataFrame:
+def priced_months(series: DataFrame, feed: DataFrame, carried: DataFrame) -> DataFrame:
+    """The rows of :func:`inflation_adjust` that have a price, computed from the prices.
+
+    ``series`` may list series that do not refresh: workbooks that cannot be
+    read have no carried price, and an index without a record in ``feed``
+    matches nothing.
+    """
+    prices = carried.filter(F.col("price").isNotNull() & F.col("kpi_month").isNotNull()).select(
+        "path", F.col("kpi_month").alias("month"), "row_no", "price"
+    )
+    listed = prices.join(series.select("series_id", "path", "index_code"), "path")
+    return join_bounded(listed, feed, ["index_code", "month"]).withColumn(
+        "adjusted", round_half_even(F.col("price") * F.col("factor"))
+    )
+
+
+def kpi_new_rows(adjusted: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Month-on-month change of adjusted prices, keeping rows fit to publish.
 
     Within a series (and fetch version) rows run in ``(month, position,
     row_no)`` order; the change compares with the last non-NULL adjusted
     price on an earlier row.  Rows lacking a month, a price or a change are
-    dropped, so a series' first priced month is never published.
+    dropped, so a series' first priced month is never published.  ``carry``
+    names columns that the rows keep.
     """
     w = (
         Window.partitionBy("path", "series_id", "version")
@@ -159,6 +177,7 @@ def kpi_new_rows(adjusted: DataFrame) -> DataFrame:
         adjusted.select(
             "series_id",
             "version",
+            *carry,
             F.col("month").alias("dt_cmdty"),
             "position",
             "row_no",

@@ -252,3 +252,29 @@ def kpi_series_gaps(table: DataFrame) -> DataFrame:
         "series_id", F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 MONTH"))).alias("month")
     )
     return calendar.join(months, ["series_id", "month"], "left_anti")
+
+
+def kpi_value_drift(changes: DataFrame) -> DataFrame:
+    """Per series, the replaced price that changed most, ties going to the earliest month.
+
+    ``changes`` is :func:`pricekpi.operators.kpi.upsert_changes` output.
+    Rows whose old price is NULL or not finite are not compared.
+    """
+    finite = F.col("old_value").isNotNull() & ~F.isnan("old_value") & (F.abs("old_value") != float("inf"))
+    compared = changes.filter((F.col("action") == "replaced") & finite).select(
+        "series_id",
+        "dt_cmdty",
+        "old_value",
+        F.col("cmdty_vl_rs_um").alias("new_value"),
+        (F.col("cmdty_vl_rs_um") - F.col("old_value")).alias("change"),
+    )
+    largest = F.struct(F.abs("change"), -F.unix_date("dt_cmdty"))
+    return (
+        compared.groupBy("series_id")
+        .agg(
+            F.count(F.lit(1)).alias("compared"),
+            F.count(F.when(F.col("change") != 0, True)).alias("changed"),
+            F.max_by(F.struct("dt_cmdty", "old_value", "new_value", "change"), largest).alias("_most"),
+        )
+        .select("series_id", "compared", "changed", "_most.*")
+    )

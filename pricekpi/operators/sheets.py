@@ -93,7 +93,8 @@ def sheet_data_rows(
     )
     if headers is not None:
         readable = headers.filter("valid").select("path", (F.col("date_col") == 1).alias("date_first"))
-        if readable.count() <= DEFAULT_BROADCAST_ROWS:
+        # The header rows bound the readable workbooks and are cheap to count.
+        if sheet_rows.filter(F.col("row_no") == header_row).count() <= DEFAULT_BROADCAST_ROWS:
             data = narrow.filter(F.col("row_no") > header_row).drop("_hdr")
             return parse_data_cells(data.join(F.broadcast(readable), "path", "inner"))
     header = F.first("_hdr", ignorenulls=True).over(Window.partitionBy("path"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pricekpi.operators import feeds, history, kpi, reports, series, sheets
 from pricekpi.plans import exports
-from pricekpi.plans.refresh import build_refresh, build_replay, run_refresh, today
+from pricekpi.plans.refresh import build_refresh, build_replay, publish_parquet, run_refresh, today
 from pricekpi.plans.workspace import fresh_folder, job_folder
 from pricekpi.sources.tables import InputTables, table_path
 
@@ -166,6 +166,23 @@ def index_repeated_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.index_repeated_months(latest_index_feed(spark, tables_dir))
 
 
+def _all_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archived and current fetches together."""
+    tables = InputTables(spark, tables_dir)
+    return tables.index_archive().unionByName(tables.index_responses())
+
+
+def index_anchor_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per index, the fetches that carried the anchor month and when it stopped appearing."""
+    return feeds.index_anchor_coverage(_all_fetches(spark, tables_dir))
+
+
+def index_rate_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One rate per index and month over all fetches, also for months no longer served."""
+    current = feeds.latest_index_feed(InputTables(spark, tables_dir).index_responses())
+    return feeds.index_rate_history(_all_fetches(spark, tables_dir), current)
+
+
 def fetch_health_by_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fetch counts, failures and freshness per index."""
     tables = InputTables(spark, tables_dir)
@@ -286,6 +303,31 @@ def kpi_refresh_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_replay(InputTables(spark, tables_dir))
 
 
+def kpi_refresh_next_run(
+    spark: SparkSession, tables_dir: str, first_date: str = "2026-06-30", run_date: str = "2026-12-31"
+) -> DataFrame:
+    """Two scheduled runs: what the second changes in the table that the first published.
+
+    Each run knows the fetches up to the end of its day.
+    """
+    tables, folder = InputTables(spark, tables_dir), fresh_folder(spark, "kpi_refresh_next_run")
+    first = build_refresh(tables, first_date, as_of=f"{first_date} 23:59:59.999999").table
+    publish_parquet(first, f"{folder}/kpi")
+    exports.export_history_csv(spark.read.parquet(f"{folder}/kpi"), f"{folder}/csv", tables.paths())
+    published = exports.read_published(spark, f"{folder}/kpi")
+    return build_refresh(tables, run_date, as_of=f"{run_date} 23:59:59.999999", published=published).changes
+
+
+def kpi_refresh_accumulated(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
+    """The refresh with prices adjusted by inflation accumulated since the anchor month."""
+    return build_refresh(InputTables(spark, tables_dir), run_date or today(spark), accumulated=True).table
+
+
+def kpi_value_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per series, the largest revision of a price that was published before."""
+    return reports.kpi_value_drift(_plan(spark, tables_dir).changes)
+
+
 def single_series_kpi(
     spark: SparkSession,
     tables_dir: str,
@@ -377,7 +419,7 @@ def catalog_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def kpi_csv_export(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
     """The table as a history CSV."""
     output_path = output_path or fresh_folder(spark, "kpi_csv_export") + "/csv"
-    table = refreshed_table(spark, tables_dir)
+    table = price_kpi_refresh(spark, tables_dir)
     return exports.export_history_csv(table, output_path, InputTables(spark, tables_dir).paths())
 
 
@@ -416,12 +458,12 @@ def decode_workbooks(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- streaming
 
 
-def _stream_root(spark: SparkSession, name: str, tables_dir: str, *extra: str) -> str:
+def _stream_root(spark: SparkSession, name: str, tables_dir: str) -> str:
     """A stable state folder per job and input folder, so a rerun resumes."""
     import hashlib
 
     digest = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return job_folder(spark, name, digest, *extra)
+    return job_folder(spark, name, digest)
 
 
 def streaming_sheet_ingest(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -460,6 +502,6 @@ def streaming_kpi_refresh(
     from pricekpi.streaming.kpi_refresh import ContinuousRefresh
 
     run_date = run_date or today(spark)
-    root = root or _stream_root(spark, "streaming_kpi_refresh", tables_dir, run_date)
+    root = root or _stream_root(spark, "streaming_kpi_refresh", tables_dir)
     job = ContinuousRefresh(spark, tables_dir, root, run_date)
     return job.run(table_path(tables_dir, "sheet_rows"), table_path(tables_dir, "index_responses"))

@@ -68,15 +68,32 @@ def _adjusted_rows(status: DataFrame, feed: DataFrame, carried: DataFrame) -> Da
     return kpi.inflation_adjust(computable, records, carried)
 
 
+def _new_rows(catalog: DataFrame, feed: DataFrame, carried: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Rows to publish for every catalog series and every version of its index that has an anchor record."""
+    series_list = catalog.select("series_id", F.col("workbook_path").alias("path"), "index_code")
+    records = feed.filter(F.col("month").isNotNull() & F.col("has_anchor")).select(
+        "index_code", "version", "position", "month", "factor", *carry
+    )
+    return kpi.kpi_new_rows(kpi.priced_months(series_list, records, carried), carry)
+
+
 def build_refresh(
     tables: InputTables,
     run_date: str,
     anchor_month: str = ANCHOR_MONTH,
     as_of=None,
+    accumulated: bool = False,
+    published: DataFrame | None = None,
 ) -> RefreshPlan:
     """Wire the whole refresh for every catalog series into lazy DataFrames.
 
-    Nothing runs here except the row count that bounds the feed broadcast.
+    ``accumulated`` adjusts prices by running totals of the monthly rates
+    instead of single rates.  ``published`` replaces the landed history, for
+    a run on top of an earlier run's table
+    (:func:`pricekpi.plans.exports.read_published`).
+
+    Nothing runs here except the row counts that bound the broadcasts of the
+    workbook headers and the feed.
     Small per-index and per-workbook tables that several steps read appear
     more than once in the plan; Spark reuses their exchanges within a query.
     """
@@ -89,13 +106,13 @@ def build_refresh(
     bad = sheets.sheet_bad_prices(sheet, headers=headers)
     carried = series.price_forward_fill(clean)
 
-    feed = feeds.chosen_feed(responses, anchor_month, as_of)
+    feed = feeds.chosen_feed(responses, anchor_month, as_of, accumulated)
     factors = feeds.factors_of(feed)
     status = kpi.series_status(catalog, headers, bad, factors)
     adjusted = _adjusted_rows(status, feed, carried)
-    new_rows = kpi.kpi_new_rows(adjusted)
+    new_rows = _new_rows(catalog, feed, carried)
 
-    loaded = history.history_load(tables.kpi_history())
+    loaded = history.history_load(tables.kpi_history() if published is None else published)
     ordered = new_rows.select(
         "series_id",
         "dt_cmdty",
@@ -129,48 +146,8 @@ def replay_feed(responses: DataFrame, anchor_month: str = ANCHOR_MONTH) -> DataF
     fetch.  ``run_day`` orders the versions.
     """
     ranked = feeds.ranked_usable(responses, ["index_code", F.to_date("fetched_at")])
-    return feeds.versioned_feed(ranked.filter(F.col("_rank") == 1), anchor_month).withColumn(
-        "run_day", F.to_date("fetched_at")
-    )
-
-
-def superseded_versions(feed: DataFrame) -> DataFrame:
-    """Fetch versions whose rows a later run is certain to overwrite.
-
-    A version can only win a key that no later run produces.  If a later
-    version of the same index has a factor and carries every month this one
-    carries, it produces every key this one produces (prices do not depend
-    on the fetch, and each month's predecessor is there too), so this one
-    never wins and need not be computed.  A version listing a month twice is
-    kept: its second record can produce a key the covering version does not.
-    Versions without any dated record produce nothing and are dropped too.
-    """
-    dated = feed.filter(F.col("position").isNotNull() & F.col("month").isNotNull())
-    per_version = feed.groupBy("version").agg(
-        F.count_distinct(F.when(F.col("position").isNotNull(), F.col("month"))).alias("_months"),
-        F.count(F.when(F.col("position").isNotNull(), F.col("month"))).alias("_dated"),
-    )
-    months = dated.select("index_code", "version", "run_day", "month").distinct()
-    covering = (
-        feed.filter(F.col("has_anchor") & F.col("factor").isNotNull())
-        .select("version", "run_day")
-        .distinct()
-        .join(months.select("version", "index_code", "month"), "version")
-    )
-    later = months.alias("v").join(
-        covering.alias("w"),
-        (F.col("v.index_code") == F.col("w.index_code"))
-        & (F.col("v.month") == F.col("w.month"))
-        & (F.col("w.run_day") > F.col("v.run_day")),
-    )
-    shared = later.groupBy(F.col("v.version").alias("version"), F.col("w.version").alias("_by")).agg(
-        F.count(F.lit(1)).alias("_shared")
-    )
-    covered = shared.join(per_version, "version").filter(
-        (F.col("_shared") == F.col("_months")) & (F.col("_dated") == F.col("_months"))
-    )
-    empty = per_version.filter(F.col("_months") == 0)
-    return covered.select("version").union(empty.select("version")).distinct()
+    days = ranked.filter(F.col("_rank") == 1).withColumn("run_day", F.to_date("fetched_at"))
+    return feeds.versioned_feed(days, anchor_month, carry=("run_day",))
 
 
 def build_replay(tables: InputTables, anchor_month: str = ANCHOR_MONTH) -> DataFrame:
@@ -178,30 +155,18 @@ def build_replay(tables: InputTables, anchor_month: str = ANCHOR_MONTH) -> DataF
 
     Replaying run by run would rerun the whole job once per fetch day.
     Instead every fetch version an index ever used is computed side by side
-    (each series paired with each version of its index) and, per key, the
-    row of the latest run that produced it wins, which is what merging each
-    run into the previous run's output leaves.  Versions a later run is sure
-    to overwrite are dropped first (:func:`superseded_versions`), so the
-    work grows with the versions that can still win, not with every fetch.  An index without a usable
-    fetch yet, or whose fetch lacks the anchor month, contributes nothing to
-    that run.  ``dt_etl`` is the last run date.
+    (each price paired with its month in each version of its index) and, per
+    key, the row of the latest run that produced it wins, which is what
+    merging each run into the previous run's output leaves.  No version can
+    be left out: a later fetch may turn a month's change into NULL, and then
+    the earlier run's row stays.  An index without a usable fetch yet, or
+    whose fetch lacks the anchor month, contributes nothing to that run.
+    ``dt_etl`` is the last run date.
     """
-    sheet = tables.sheet_rows()
     catalog = tables.series_catalog()
-    responses = tables.index_responses()
-
-    headers = sheets.sheet_headers(sheet)
-    clean = sheets.sheet_clean(sheet)
-    bad = sheets.sheet_bad_prices(sheet, headers=headers)
-    carried = series.price_forward_fill(clean)
-
-    every = replay_feed(responses, anchor_month)
-    any_version = every.select("index_code", F.lit(True).alias("has_anchor")).dropDuplicates(["index_code"])
-    run_days = every.select("version", "run_day").dropDuplicates(["version"])
-    feed = every.join(superseded_versions(every), "version", "left_anti")
-    status = kpi.series_status(catalog, headers, bad, any_version)
-    new_rows = kpi.kpi_new_rows(_adjusted_rows(status, feed, carried)).join(run_days, "version")
-    ordered = new_rows.select(
+    carried = series.price_forward_fill(sheets.sheet_clean(tables.sheet_rows()))
+    feed = replay_feed(tables.index_responses(), anchor_month)
+    ordered = _new_rows(catalog, feed, carried, ("run_day",)).select(
         "series_id",
         "dt_cmdty",
         "cmdty_vl_rs_um",
@@ -210,7 +175,7 @@ def build_replay(tables: InputTables, anchor_month: str = ANCHOR_MONTH) -> DataF
         F.col("position").alias("_o1"),
         F.col("row_no").alias("_o2"),
     )
-    last_day = run_days.agg(F.max("run_day").alias("d")).first()["d"]
+    last_day = feed.agg(F.max("run_day").alias("d")).first()["d"]
     last_run = last_day.isoformat() if last_day is not None else None
     loaded = history.history_load(tables.kpi_history())
     changes = kpi.upsert_changes(loaded, ordered, history.catalog_labels(catalog), last_run)
@@ -262,11 +227,14 @@ def run_refresh(
     run_date: str | None = None,
     quarantine_path: str | None = None,
     anchor_month: str = ANCHOR_MONTH,
+    published: DataFrame | None = None,
 ) -> RefreshResult:
     """The scheduled refresh: compute, write side table and KPI table, report.
 
     ``output_path`` must not overlap any input table.  The quarantine side
     table goes to ``quarantine_path`` (default: ``<output_path>_quarantine``).
+    ``published`` is the table of the previous run if it is to be merged into
+    instead of the landed history (:func:`pricekpi.plans.exports.read_published`).
     """
     tables = InputTables(spark, tables_dir)
     quarantine_path = quarantine_path or output_path.rstrip("/") + "_quarantine"
@@ -274,7 +242,7 @@ def run_refresh(
     refuse_overlap(spark, quarantine_path, tables.paths())
     run_date = run_date or today(spark)
 
-    plan = build_refresh(tables, run_date, anchor_month)
+    plan = build_refresh(tables, run_date, anchor_month, published=published)
     publish_parquet(plan.quarantine, quarantine_path)
     shape = Observation("kpi_table_shape")
     publish_parquet(plan.table, output_path, shape)

@@ -103,9 +103,9 @@ class FileSystem:
             stream.close()
 
 
-def overlaps(fs: FileSystem, a: str, b: str) -> bool:
-    """True when one path equals or lies inside the other."""
-    qa, qb = fs.qualify(a).rstrip("/") + "/", fs.qualify(b).rstrip("/") + "/"
+def overlaps(spark: SparkSession, a: str, b: str) -> bool:
+    """True when one path equals or lies inside the other; each may be on a file system of its own."""
+    qa, qb = (FileSystem(spark, p).qualify(p).rstrip("/") + "/" for p in (a, b))
     return qa.startswith(qb) or qb.startswith(qa)
 
 
@@ -115,7 +115,6 @@ def refuse_overlap(spark: SparkSession, output: str, inputs: list[str]) -> None:
     Overwriting a Parquet folder that the same plan reads destroys the input
     before it is read, so such a request is refused outright.
     """
-    fs = FileSystem(spark, output)
     for path in inputs:
-        if overlaps(fs, output, path):
+        if overlaps(spark, output, path):
             raise ValueError(f"output path {output!r} overlaps input {path!r}; choose a new path")

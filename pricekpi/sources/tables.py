@@ -103,6 +103,7 @@ SCHEMAS = {
     "sheet_rows": SHEET_ROWS,
     "index_sources": INDEX_SOURCES,
     "index_responses": INDEX_RESPONSES,
+    "index_archive": INDEX_RESPONSES,
     "kpi_history": KPI_HISTORY,
 }
 
@@ -142,5 +143,8 @@ class InputTables:
     def index_responses(self) -> DataFrame:
         return read_table(self.spark, self.root, "index_responses")
 
+    def index_archive(self) -> DataFrame:
+        return read_table(self.spark, self.root, "index_archive")
+
     def kpi_history(self) -> DataFrame:
         return read_table(self.spark, self.root, "kpi_history")

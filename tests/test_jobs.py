@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricekpi.operators.history import history_load
-from pricekpi.plans import queries
-from pricekpi.plans.refresh import build_refresh, build_replay, replay_feed, run_refresh, superseded_versions
+from pricekpi.plans import exports, queries
+from pricekpi.plans.refresh import build_refresh, build_replay, run_refresh
 from pricekpi.plans.single import SeriesNotComputable
-from pricekpi.sources.tables import KPI_HISTORY, InputTables
+from pricekpi.sources.tables import KPI_TABLE_COLUMNS, InputTables
 from tests.fixtures import GOLDEN_FEED, GOLDEN_SHEET, feed_body, write_tables
 
 RUN_DATE = "2024-11-06"
@@ -81,33 +81,60 @@ def _replay_inputs(spark, root):
     )
 
 
+def _refreshes_in_turn(spark, root, days, folder):
+    """One refresh per day, each on top of the table that the one before published."""
+    published = None
+    for day in days:
+        plan = build_refresh(InputTables(spark, root), day, as_of=f"{day} 23:59:59.999999", published=published)
+        plan.table.write.parquet(f"{folder}/{day}")
+        published = exports.read_published(spark, f"{folder}/{day}")
+    return rows(plan.table)
+
+
 def test_replay_equals_running_every_refresh_in_turn(spark, scratch):
     root = _replay_inputs(spark, str(scratch / "in"))
     got = rows(build_replay(InputTables(spark, root)))
-
-    # Brute force: one full refresh per fetch day, each merged into the previous output.
     days = ["2024-01-10", "2024-01-15", "2024-01-20", "2024-02-01"]
-    current = root
-    table = None
-    for k, day in enumerate(days):
-        table = build_refresh(InputTables(spark, current), day, as_of=f"{day} 23:59:59.999999").table
-        nxt = str(scratch / f"run{k}")
-        history = table.select(
-            F.monotonically_increasing_id().alias("line_id"),
-            "series_id",
-            F.date_format("dt_cmdty", "yyyy-MM-dd").alias("dt_cmdty"),
-            *[c for c in KPI_HISTORY.fieldNames() if c not in ("line_id", "series_id", "dt_cmdty")],
-        )
-        history.write.parquet(os.path.join(nxt, "kpi_history.parquet"))
-        for name in ["series_catalog", "sheet_rows", "index_responses", "index_sources"]:
-            spark.read.parquet(os.path.join(root, f"{name}.parquet")).write.parquet(os.path.join(nxt, f"{name}.parquet"))
-        current = nxt
-    assert got == rows(table)
+    assert got == _refreshes_in_turn(spark, root, days, scratch)
     assert {r[7] for r in got} == {"2024-02-01"}
-    # Fetch 1 is covered by fetch 4 (same index, later day, with a factor);
-    # fetch 5 has no anchor month, so it covers nothing.
-    feed = replay_feed(InputTables(spark, root).index_responses())
-    assert {r.version for r in superseded_versions(feed).collect()} == {1}
+
+
+def test_replay_keeps_rows_that_a_later_fetch_no_longer_produces(spark, scratch):
+    # The early fetch lacks 2022-11. Once it appears, 2022-12 follows a zero price and has no change.
+    sheet = [(4, ["Data", "À vista R$"]), (5, ["09/2022", "5"]), (6, ["10/2022", "0"]), (7, ["11/2022", "0"]), (8, ["12/2022", "7"])]
+    late = [(f"01/{m}", "0.5") for m in ("10/2022", "11/2022", "12/2022", "01/2023")]
+    early = [late[0], *late[2:]]
+    responses = [
+        (1, "cpi", "u", dt.datetime(2024, 1, 10), 200, feed_body(early), None),
+        (2, "cpi", "u", dt.datetime(2024, 1, 11), 200, feed_body(late), None),
+    ]
+    root = write_tables(spark, str(scratch / "in"), sheets={"wb/cattle.xlsx": sheet}, responses=responses, history=[])
+    got = rows(build_replay(InputTables(spark, root)))
+    assert got == _refreshes_in_turn(spark, root, ["2024-01-10", "2024-01-11"], scratch)
+    assert (0.0, -1.0) in [r[5:7] for r in got if r[1] == dt.date(2022, 12, 1)]
+
+
+def test_next_run_reads_the_published_table_from_parquet_and_csv(spark, scratch):
+    root = write_tables(spark, str(scratch / "in"))
+    tables, out = InputTables(spark, root), str(scratch / "kpi")
+    run_refresh(spark, root, out, "2024-11-06")
+    exports.export_history_csv(spark.read.parquet(out), str(scratch / "csv files"), [])
+    again = []
+    for path, csv in ((out, False), (str(scratch / "csv files"), True)):
+        run_refresh(spark, root, f"{scratch}/next-{csv}", "2024-11-09", published=exports.read_published(spark, path, csv))
+        again.append(rows(spark.read.parquet(f"{scratch}/next-{csv}")))
+    assert again[0] == again[1] == rows(build_refresh(tables, "2024-11-09").table)
+
+
+def test_csv_lines_keep_their_order(spark, scratch):
+    # Two files, each with a repeated key; the last line of the last file counts.
+    header = ",".join(exports.CSV_COLUMNS)
+    os.makedirs(scratch / "csv")
+    for name, values in (("b.csv", (3, 4)), ("a.csv", (1, 2))):
+        lines = [f"2022-09-01,1,,,,{v},,,\"note\n{v}\"" for v in values]
+        (scratch / "csv" / name).write_text("\n".join([header, *lines]) + "\n", encoding="utf-8")
+    found = exports.read_published(spark, str(scratch / "csv"), csv=True).orderBy("line_id").collect()
+    assert [r.cmdty_vl_rs_um for r in found] == [1, 2, 3, 4] and found[0].dt_cmdty == "2022-09-01"
 
 
 def test_csv_export_reads_back_the_same_rows(spark, scratch):
@@ -119,15 +146,11 @@ def test_csv_export_reads_back_the_same_rows(spark, scratch):
     ]
     root = write_tables(spark, str(scratch / "in"), history=history)
     out = str(scratch / "csv")
-    got = queries.kpi_csv_export(spark, root, out)
-    expected = queries.refreshed_table(spark, root)
-
-    def norm(df):
-        return sorted(
-            (tuple(None if v == "" else v for v in r) for r in df.collect()), key=repr
-        )
-
-    assert norm(got) == norm(expected)
+    expected = rows(queries.refreshed_table(spark, root))
+    assert rows(queries.kpi_csv_export(spark, root, out)) == expected
+    # CSV does not tell empty text from NULL.
+    written = rows(exports.read_history_csv(spark, out).select(*KPI_TABLE_COLUMNS))
+    assert written == sorted((tuple(None if v == "" else v for v in r) for r in expected), key=repr)
     first_file = os.path.join(out, next(p for p in sorted(os.listdir(out)) if p.endswith(".csv")))
     with open(first_file, encoding="utf-8") as fh:
         header = fh.readline().strip()
