@@ -554,3 +554,63 @@ SELECT s.series_id, CAST(g.x AS DATE) AS month
 FROM spans s, generate_series(CAST(s.lo AS TIMESTAMP), CAST(s.hi AS TIMESTAMP), INTERVAL 1 MONTH) g(x)
 WHERE NOT EXISTS (SELECT 1 FROM m WHERE m.series_id = s.series_id AND m.month = CAST(g.x AS DATE))""",
 )
+
+_ALL_FETCHES_CTE = FEED_CTE.replace(
+    "FROM index_responses", "FROM (SELECT * FROM index_archive UNION ALL BY NAME SELECT * FROM index_responses)"
+)
+INDEX_ANCHOR_COVERAGE_SQL = _with(
+    _ALL_FETCHES_CTE,
+    f""", usable AS (
+  SELECT s.index_code, s.fetched_at, s.response_id,
+         EXISTS (SELECT 1 FROM records r WHERE r.response_id = s.response_id AND r.month = {ANCHOR}) AS carries
+  FROM status s WHERE outcome IN ('ok', 'empty')
+), ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY index_code ORDER BY fetched_at, response_id) AS k FROM usable
+), last_carrying AS (SELECT index_code, max(k) AS k FROM ordered WHERE carries GROUP BY index_code)
+SELECT c.index_code, count(o.k) AS usable,
+       coalesce(list(o.response_id ORDER BY o.k) FILTER (WHERE o.carries), []) AS carrying,
+       min(o.fetched_at) FILTER (WHERE o.carries) AS first_carried_at,
+       max(o.fetched_at) FILTER (WHERE o.carries) AS last_carried_at,
+       max(o.fetched_at) FILTER (WHERE o.k = l.k + 1) AS stopped_at
+FROM (SELECT DISTINCT index_code FROM status) c LEFT JOIN ordered o USING (index_code) LEFT JOIN last_carrying l USING (index_code)
+GROUP BY c.index_code""",
+)
+INDEX_RATE_HISTORY_SQL = _with(
+    _ALL_FETCHES_CTE,
+    """, spoken AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY response_id, month ORDER BY position) AS n FROM records WHERE month IS NOT NULL) WHERE n = 1
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY index_code, month ORDER BY fetched_at DESC, response_id DESC) AS newest,
+         row_number() OVER (PARTITION BY index_code, month ORDER BY fetched_at, response_id) AS oldest,
+         count(*) OVER (PARTITION BY index_code, month) AS fetches
+  FROM spoken
+), current_fetch AS (
+  SELECT index_code, first(response_id ORDER BY fetched_at DESC, response_id DESC) AS response_id
+  FROM status WHERE outcome IN ('ok', 'empty') AND response_id IN (SELECT response_id FROM index_responses) GROUP BY index_code
+)
+SELECT n.index_code, n.month, n.rate, n.response_id, n.fetched_at, o.rate AS first_rate, n.fetches,
+       EXISTS (SELECT 1 FROM records r JOIN current_fetch c USING (response_id) WHERE r.index_code = n.index_code AND r.month = n.month) AS served
+FROM ranked n JOIN ranked o ON o.index_code = n.index_code AND o.month = n.month AND o.oldest = 1 WHERE n.newest = 1""",
+)
+KPI_VALUE_DRIFT_SQL = _with(
+    KPI_CTE,
+    """, compared AS (
+  SELECT series_id, dt_cmdty, old_value, cmdty_vl_rs_um AS new_value, cmdty_vl_rs_um - old_value AS change
+  FROM changes WHERE action = 'replaced' AND old_value IS NOT NULL AND isfinite(old_value)
+)
+SELECT series_id, count(*) AS compared, count(*) FILTER (WHERE change <> 0) AS changed,
+       first(dt_cmdty ORDER BY abs(change) DESC, dt_cmdty) AS dt_cmdty, first(old_value ORDER BY abs(change) DESC, dt_cmdty) AS old_value,
+       first(new_value ORDER BY abs(change) DESC, dt_cmdty) AS new_value, first(change ORDER BY abs(change) DESC, dt_cmdty) AS change
+FROM compared GROUP BY series_id""",
+)
+KPI_REFRESH_ACCUMULATED_SQL = _with(
+    KPI_CTE.replace(
+        "factor AS (SELECT *, 1 + (anchor_rate - latest_rate) / 100 AS factor FROM factors)",
+        f"""factor AS (
+  SELECT f.*, 1 + ((SELECT first(running ORDER BY position) FROM running r WHERE r.index_code = f.index_code AND r.month = {ANCHOR})
+                 - (SELECT first(running ORDER BY position) FROM running r WHERE r.index_code = f.index_code AND r.month = f.latest_month)) / 100 AS factor
+  FROM factors f
+)""",
+    ),
+    "SELECT * FROM refreshed",
+)

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["series_catalog", "sheet_rows", "index_sources", "index_responses", "kpi_history"]
+TABLES = ["series_catalog", "sheet_rows", "index_sources", "index_responses", "index_archive", "kpi_history"]
 
 
 def duckdb_over(tables_dir: str):
