@@ -24,7 +24,7 @@ ColumnOrName = Column | str
 
 #: Levels of parsing, each with phrases two to four times as long as the last, and hashes kept.
 LEVELS, KEPT = 4, 64
-_BLOCK_BYTES = 1_000_000
+_BLOCK_BYTES = 300_000
 _ONE = np.uint64(1)
 
 
@@ -98,6 +98,11 @@ def _likeness(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array([likeness_of(x or b"", y or b"") for x, y in pairs], pa.float64())
 
 
+def _compared(texts: pa.Array, known: pa.Array) -> pa.Array:
+    found = _fingerprints(texts)
+    return pa.StructArray.from_arrays([found, _likeness(found, known)], ["fingerprint", "likeness"])
+
+
 def fingerprint(text: ColumnOrName) -> Column:
     """The fingerprint of a text column."""
     return F.arrow_udf(_fingerprints, "binary")(text)
@@ -106,3 +111,8 @@ def fingerprint(text: ColumnOrName) -> Column:
 def likeness(a: ColumnOrName, b: ColumnOrName) -> Column:
     """The likeness of two fingerprint columns, from 0 to 1; null counts as the fingerprint of an empty text."""
     return F.arrow_udf(_likeness, "double")(a, b)
+
+
+def compared(text: ColumnOrName, known: ColumnOrName) -> Column:
+    """A text's fingerprint and its likeness to a known fingerprint, as a struct."""
+    return F.arrow_udf(_compared, "fingerprint binary, likeness double")(text, known)
