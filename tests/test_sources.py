@@ -1,5 +1,6 @@
 """Workbook decoding and feed fetching, with inputs built by the tests."""
 
+import datetime as dt
 import io
 import os
 import zipfile
@@ -7,13 +8,19 @@ import zipfile
 import pytest
 
 from pricekpi.operators import feeds
+from pricekpi.operators.history import history_load
+from pricekpi.plans.exports import CSV_COLUMNS
+from pricekpi.plans.ingest import refresh_from_sources
+from pricekpi.plans.refresh import build_refresh
 from pricekpi.sources.fetch import fetch_feeds
+from pricekpi.sources.tables import InputTables
 from pricekpi.sources.workbooks import read_workbooks, xlsx_first_sheet_rows
+from tests.fixtures import GOLDEN_FEED, GOLDEN_SHEET, feed_body, write_tables
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 
 
-def xlsx_bytes(sheet_xml: str, shared=None, sheet_target="worksheets/sheet1.xml") -> bytes:
+def xlsx_bytes(sheet_xml: str, shared=None, sheet_target="worksheets/sheet1.xml", styles=None) -> bytes:
     """A minimal workbook; cell texts in the tests are made up."""
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as zf:
@@ -30,6 +37,8 @@ def xlsx_bytes(sheet_xml: str, shared=None, sheet_target="worksheets/sheet1.xml"
         )
         zf.writestr("xl/worksheets/other.xml", f'<worksheet xmlns="{MAIN}"><sheetData/></worksheet>')
         zf.writestr("xl/" + sheet_target, f'<worksheet xmlns="{MAIN}"><sheetData>{sheet_xml}</sheetData></worksheet>')
+        if styles is not None:
+            zf.writestr("xl/styles.xml", f'<styleSheet xmlns="{MAIN}">{styles}</styleSheet>')
         if shared is not None:
             items = "".join(f"<si><t>{s}</t></si>" for s in shared)
             zf.writestr("xl/sharedStrings.xml", f'<sst xmlns="{MAIN}">{items}</sst>')
@@ -98,3 +107,58 @@ def test_unknown_file_type_fails_clearly(spark, scratch):
     (scratch / "x" / "prices.xlsb").write_bytes(b"\x00\x01")
     with pytest.raises(Exception, match="not an .xlsx or .xls workbook"):
         read_workbooks(spark, str(scratch / "x"), pattern="*.xls*").collect()
+
+
+STYLES = (
+    '<numFmts><numFmt numFmtId="170" formatCode="mm/yyyy"/><numFmt numFmtId="171" formatCode="#,##0.00 &quot;day&quot;"/></numFmts>'
+    '<cellXfs><xf numFmtId="0"/><xf numFmtId="17"/><xf numFmtId="170"/><xf numFmtId="171"/></cellXfs>'
+)
+
+
+def test_date_cells_become_months():
+    cells = "".join(f'<c r="{c}1" s="{s}"><v>44805</v></c>' for c, s in zip("ABCD", range(4), strict=True))
+    data = xlsx_bytes(f'<row r="1">{cells}</row>', styles=STYLES)
+    assert xlsx_first_sheet_rows(data) == [(1, ["44805", "09/2022", "09/2022", "44805"])]
+
+
+def test_from_raw_sources_to_the_published_table(spark, scratch):
+    root = write_tables(spark, str(scratch / "in"))
+    tables = InputTables(spark, root)
+
+    def cell(column, row, value):
+        if row > 4 and column == "A" and value[0].isdigit():  # months as dates: days since the end of 1899
+            days = (dt.date(int(value[3:]), int(value[:2]), 1) - dt.date(1899, 12, 30)).days
+            return f'<c r="{column}{row}" s="1"><v>{days}</v></c>'
+        return f'<c r="{column}{row}" t="inlineStr"><is><t>{value}</t></is></c>'
+
+    sheet = "".join(
+        f'<row r="{n}">' + "".join(cell(c, n, v) for c, v in zip("ABC", cells) if v is not None) + "</row>" for n, cells in GOLDEN_SHEET
+    )
+    workbooks = spark.createDataFrame([("wb/cattle.xlsx", xlsx_bytes(sheet, styles=STYLES))], "path string, content binary")
+    requests = spark.createDataFrame([("cpi", "feed"), ("other", "down")], "index_code string, url string")
+    answers = {"feed": (200, feed_body(GOLDEN_FEED), None), "down": (503, "<html>down</html>", None)}
+    history = history_load(tables.kpi_history()).orderBy("line_id").coalesce(1)
+    history.select(*CSV_COLUMNS).write.option("header", "true").csv(str(scratch / "history"))
+
+    result = refresh_from_sources(
+        tables.series_catalog(), requests, workbooks, str(scratch / "history"), str(scratch / "landed"), str(scratch / "out"), "2024-11-06", answers.get
+    )
+    got = sorted(map(tuple, spark.read.parquet(result.table_path).collect()), key=repr)
+    assert got == sorted(map(tuple, build_refresh(tables, "2024-11-06").table.collect()), key=repr)
+    landed = spark.read.parquet(str(scratch / "landed" / "index_responses.parquet"))
+    assert {r.index_code: r.status for r in landed.collect()} == {"cpi": 200, "other": 503}
+
+
+def test_bodies_that_are_not_one_json_array_are_no_feeds(spark):
+    # Bodies made up for the test.
+    record = '{"data": "01/12/2022", "valor": "0.5"}'
+    usable = {f"[{record}]": "ok", f" [ {record} ]\n": "ok", "[]": "empty", '[{"data": null, "valor": 1.5}]': "ok"}
+    broken = [f"[{record}]</html>", f'[{record}]{{"x":1}}', "[] trailing", "[] []", "[],[]", f"[{record}", record, "", "null", "[1]"]
+    broken += [f"[{record}]".replace('"', "'"), '[{"data": "01/12/2022", "valor": "n/d"}]']
+    expected = usable | dict.fromkeys(broken, "bad_body")
+    responses = spark.createDataFrame(
+        [(k, "a", None, dt.datetime(2024, 1, 1), 200, body, None) for k, body in enumerate(expected)],
+        "response_id long, index_code string, url string, fetched_at timestamp_ntz, status int, body string, error string",
+    )
+    found = {r.response_id: r.outcome for r in feeds.index_response_status(responses).collect()}
+    assert [found[k] for k in range(len(expected))] == list(expected.values())
