@@ -39,7 +39,7 @@ def commodity_monthly_change(table: DataFrame, catalog: DataFrame) -> DataFrame:
         with_commodity(table.filter(F.col("dt_cmdty").isNotNull()), catalog, "inner")
         .groupBy("commodity", "dt_cmdty")
         .agg(
-            F.countDistinct("series_id").alias("series"),
+            F.count(F.lit(1)).alias("series"),  # a series has one row a month
             F.count(F.lit(1)).alias("rows"),
             (F.sum(cents) / F.count(cents) / F.lit(100.0)).alias("mean_change"),
             F.count(F.when(change > 0, True)).alias("rising"),
