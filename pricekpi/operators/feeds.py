@@ -408,7 +408,8 @@ def index_rate_history(responses: DataFrame, current: DataFrame) -> DataFrame:
         F.min_by(F.struct("_said.rate"), order).alias("_first"),
         F.count(F.lit(1)).alias("fetches"),
     )
-    served = current.filter(F.col("month").isNotNull()).select("index_code", "month", F.lit(True).alias("_served")).distinct()
+    months = current.filter(F.col("month").isNotNull()).select("index_code", "month").distinct()
+    served = months.withColumn("_served", F.lit(True))
     return merged.join(served, ["index_code", "month"], "left").select(
         "index_code",
         "month",

@@ -312,8 +312,8 @@ def kpi_refresh_next_run(
     """
     tables, folder = InputTables(spark, tables_dir), fresh_folder(spark, "kpi_refresh_next_run")
     first = build_refresh(tables, first_date, as_of=f"{first_date} 23:59:59.999999").table
-    publish_parquet(first, f"{folder}/kpi")
-    exports.export_history_csv(spark.read.parquet(f"{folder}/kpi"), f"{folder}/csv", tables.paths())
+    written = publish_parquet(first, f"{folder}/kpi")
+    exports.export_history_csv(spark.read.parquet(written), f"{folder}/csv", tables.paths())
     published = exports.read_published(spark, f"{folder}/kpi")
     return build_refresh(tables, run_date, as_of=f"{run_date} 23:59:59.999999", published=published).changes
 

@@ -3,8 +3,8 @@
 :func:`build_refresh` wires the operators into DataFrames without running
 anything.  :func:`run_refresh` is the scheduled job: it refuses an output
 that overlaps an input, writes the quarantine side table and the KPI table
-through a staging folder, publishes each with a rename once complete, and
-reports the written table's size.  :func:`replay_refresh` replays every
+as new versions that readers see once they are complete, and reports the
+written table's size.  :func:`replay_refresh` replays every
 refresh the fetch history allows, in one pass over the data.
 """
 
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+import uuid
 from dataclasses import dataclass
 from zoneinfo import ZoneInfo
 
@@ -192,32 +193,36 @@ class RefreshResult:
     columns: int
 
 
-def publish_parquet(df: DataFrame, target: str, observation: Observation | None = None) -> None:
-    """Write ``df`` as Parquet and make it visible under ``target`` only when complete.
+def publish_parquet(df: DataFrame, target: str, observation: Observation | None = None) -> str:
+    """Write ``df`` as a new version of the table at ``target`` and return the version's path.
 
-    The data goes to a unique staging folder beside ``target``; once the
-    write has committed, an existing ``target`` is moved aside to
-    ``_superseded`` (never deleted) and the staging folder is renamed to
-    ``target``.  Readers of ``target`` therefore see the old table or the new
-    one, never a partial one; staging folders of stopped attempts are never
-    read.  A ``target`` without a ``_SUCCESS`` marker is partial output of an
-    earlier writer and is moved aside the same way.
+    Every version has a folder of its own, which nothing is moved into or out
+    of.  Spark writes its ``_SUCCESS`` marker last, and
+    :func:`published_path` takes the latest version that has one.  Readers
+    therefore see the old table or the new one at any moment and on any kind
+    of store; what a stopped run has left is never read.
     """
-    import uuid
+    fs = FileSystem(df.sparkSession, target)
+    numbers = [int(name.split("=")[1].split("-")[0]) for name in _versions(fs, target)]
+    path = f"{target.rstrip('/')}/version={max(numbers, default=0) + 1:06d}-{uuid.uuid4().hex}"
+    writer_df = df.observe(observation, F.count(F.lit(1)).alias("rows")) if observation else df
+    writer_df.write.mode("errorifexists").parquet(path)
+    if not fs.exists(f"{path}/_SUCCESS"):
+        raise RuntimeError(f"{path} has no _SUCCESS marker; Spark must be set to write one")
+    return path
+
+
+def _versions(fs: FileSystem, target: str) -> list[str]:
+    return sorted(name for name in fs.list_names(target) if name.startswith("version="))
 
-    spark = df.sparkSession
+
+def published_path(spark: SparkSession, target: str) -> str | None:
+    """The latest complete version of the table at ``target``, or None if there is none."""
     fs = FileSystem(spark, target)
-    parent, name = target.rstrip("/").rsplit("/", 1)
-    token = uuid.uuid4().hex
-    staging = f"{parent}/_staging/{name}-{token}"
-    writer_df = df.observe(observation, F.count(F.lit(1)).alias("rows")) if observation else df
-    writer_df.write.mode("errorifexists").parquet(staging)
-    if fs.exists(target):
-        fs.mkdirs(f"{parent}/_superseded")
-        if not fs.rename(target, f"{parent}/_superseded/{name}-{token}"):
-            raise RuntimeError(f"could not move the previous table at {target} aside")
-    if not fs.rename(staging, target):
-        raise RuntimeError(f"could not publish {staging} as {target}")
+    for name in reversed(_versions(fs, target)):
+        if fs.exists(f"{target.rstrip('/')}/{name}/_SUCCESS"):
+            return f"{target.rstrip('/')}/{name}"
+    return None
 
 
 def run_refresh(
@@ -243,10 +248,10 @@ def run_refresh(
     run_date = run_date or today(spark)
 
     plan = build_refresh(tables, run_date, anchor_month, published=published)
-    publish_parquet(plan.quarantine, quarantine_path)
+    quarantined = publish_parquet(plan.quarantine, quarantine_path)
     shape = Observation("kpi_table_shape")
-    publish_parquet(plan.table, output_path, shape)
+    written = publish_parquet(plan.table, output_path, shape)
     rows = int(shape.get["rows"])
     columns = len(plan.table.columns)
-    log.info("refreshed KPI table at %s: %d rows, %d columns", output_path, rows, columns)
-    return RefreshResult(output_path, quarantine_path, rows, columns)
+    log.info("refreshed KPI table at %s: %d rows, %d columns", written, rows, columns)
+    return RefreshResult(written, quarantined, rows, columns)

@@ -69,12 +69,6 @@ class FileSystem:
     def is_dir(self, path: str) -> bool:
         return bool(self._fs.getFileStatus(self._p(path)).isDirectory())
 
-    def mkdirs(self, path: str) -> None:
-        self._fs.mkdirs(self._p(path))
-
-    def rename(self, src: str, dst: str) -> bool:
-        return bool(self._fs.rename(self._p(src), self._p(dst)))
-
     def list_names(self, path: str) -> list[str]:
         if not self.exists(path):
             return []

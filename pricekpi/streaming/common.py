@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from pricekpi.plans.refresh import publish_parquet
+from pricekpi.plans.refresh import publish_parquet, published_path
 from pricekpi.plans.workspace import FileSystem
 
 
@@ -23,30 +23,21 @@ def read_stream(
 
 
 def snapshot_writer(root: str):
-    """A ``foreachBatch`` function publishing each batch's full result.
+    """A ``foreachBatch`` function publishing each batch's full result as a new version under ``root``.
 
-    Batch ``n`` is published as ``<root>/batch=<n>`` through a staging folder
-    and a rename, so a batch replayed after a restart publishes the same
-    snapshot again, and a reader never sees a partial one.
+    A batch replayed after a restart publishes the same rows again.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        publish_parquet(batch, f"{root.rstrip('/')}/batch={batch_id:012d}")
+        publish_parquet(batch, root)
 
     return write
 
 
-def snapshot_names(spark: SparkSession, root: str) -> list[str]:
-    """Names of the complete snapshots under ``root``, the latest last."""
-    return sorted(n for n in FileSystem(spark, root).list_names(root) if n.startswith("batch="))
-
-
 def latest_snapshot(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """The most recent complete snapshot under ``root`` (empty when none)."""
-    batches = snapshot_names(spark, root)
-    if not batches:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{batches[-1]}")
+    path = published_path(spark, root)
+    return spark.read.schema(schema).parquet(path) if path else spark.createDataFrame([], schema)
 
 
 def run_available(query) -> None:

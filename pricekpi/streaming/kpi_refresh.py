@@ -24,10 +24,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricekpi.plans.refresh import build_refresh, publish_parquet
+from pricekpi.plans.refresh import build_refresh, publish_parquet, published_path
 from pricekpi.plans.workspace import FileSystem
 from pricekpi.sources.tables import INDEX_RESPONSES, KPI_TABLE_COLUMNS, SHEET_ROWS, InputTables
-from pricekpi.streaming.common import read_stream, run_available, snapshot_names
+from pricekpi.streaming.common import latest_snapshot, read_stream, run_available
 
 class FrameTables:
     """Input tables given as DataFrames, with the accessors of InputTables."""
@@ -93,11 +93,10 @@ class ContinuousRefresh:
         plan = build_refresh(tables, self.run_date)
         # The KPI table comes last: where it has a snapshot, the quarantine list has one too.
         for df, target in ((plan.quarantine, self.quarantine), (plan.table, self.published)):
-            names = snapshot_names(self.spark, target)
             if affected is not None:
-                before = self.spark.read.schema(df.schema).parquet(f"{target}/{names[-1]}")
+                before = latest_snapshot(self.spark, target, df.schema)
                 df = df.unionByName(before.join(affected, "series_id", "left_anti"))
-            publish_parquet(df, f"{target}/batch={len(names):012d}")
+            publish_parquet(df, target)
 
     def _affected_by_sheets(self, batch: DataFrame) -> DataFrame:
         paths = batch.select(F.col("path").alias("workbook_path")).distinct()
@@ -118,7 +117,7 @@ class ContinuousRefresh:
 
     def initialize(self) -> None:
         """Publish the first snapshots of the run date from the history and what has landed so far."""
-        if not snapshot_names(self.spark, self.published):
+        if not published_path(self.spark, self.published):
             self._recompute(None)
 
     def consume(self, stream: DataFrame, landing: str, affected, checkpoint: str) -> None:
@@ -143,4 +142,4 @@ class ContinuousRefresh:
 
     def latest(self, target: str) -> DataFrame:
         """The latest snapshot of the published table or the quarantine list."""
-        return self.spark.read.parquet(f"{target}/{snapshot_names(self.spark, target)[-1]}")
+        return self.spark.read.parquet(published_path(self.spark, target))

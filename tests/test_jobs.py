@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pricekpi.operators.history import history_load
 from pricekpi.plans import exports, queries
-from pricekpi.plans.refresh import build_refresh, build_replay, run_refresh
+from pricekpi.plans.refresh import build_refresh, build_replay, published_path, run_refresh
 from pricekpi.plans.single import SeriesNotComputable
 from pricekpi.sources.tables import KPI_TABLE_COLUMNS, InputTables
 from tests.fixtures import GOLDEN_FEED, GOLDEN_SHEET, feed_body, write_tables
@@ -33,28 +33,32 @@ def test_refresh_writes_table_side_table_and_shape(spark, scratch):
     out = str(scratch / "out" / "kpi")
     result = run_refresh(spark, root, out, RUN_DATE)
     expected = build_refresh(InputTables(spark, root), RUN_DATE).table
-    assert rows(spark.read.parquet(out)) == rows(expected)
+    assert rows(spark.read.parquet(result.table_path)) == rows(expected)
     assert (result.rows, result.columns) == (6, 9)
     assert spark.read.parquet(result.quarantine_path).count() == 0
 
 
-def test_rerun_replaces_partial_output_of_a_stopped_attempt(spark, scratch):
+def test_readers_see_one_complete_table_wherever_a_run_stops(spark, scratch):
     root = write_tables(spark, str(scratch / "in"))
     before = {n: rows(spark.read.parquet(os.path.join(root, f"{n}.parquet"))) for n in ["kpi_history", "sheet_rows"]}
     out_root = str(scratch / "published")
     target = os.path.join(out_root, f"run_date={RUN_DATE}", "kpi")
-    # A stopped attempt: a partial table under the published name (no _SUCCESS)
-    # and an abandoned staging folder.
-    spark.range(3).write.parquet(os.path.join(target))
-    os.remove(os.path.join(target, "_SUCCESS"))
-    spark.range(2).write.parquet(os.path.join(out_root, f"run_date={RUN_DATE}", "_staging", "kpi-stopped"))
-
+    assert published_path(spark, target) is None
     expected = rows(build_refresh(InputTables(spark, root), RUN_DATE).table)
-    first = rows(queries.kpi_refresh_rerun(spark, root, out_root, RUN_DATE))
-    assert first == expected
-    assert rows(spark.read.parquet(target)) == expected
-    again = rows(queries.kpi_refresh_rerun(spark, root, out_root, RUN_DATE))
-    assert again == expected
+    assert rows(queries.kpi_refresh_rerun(spark, root, out_root, RUN_DATE)) == expected
+    first = published_path(spark, target)
+
+    # A later run stops: before its first file, while it writes files, and before its last marker.
+    stopped = os.path.join(target, "version=000002-stopped")
+    os.makedirs(os.path.join(stopped, "_temporary"))
+    assert published_path(spark, target) == first
+    spark.range(3).write.mode("append").parquet(stopped)
+    os.remove(os.path.join(stopped, "_SUCCESS"))
+    assert published_path(spark, target) == first
+    assert rows(spark.read.parquet(first)) == expected
+
+    assert rows(queries.kpi_refresh_rerun(spark, root, out_root, RUN_DATE)) == expected
+    assert published_path(spark, target) > stopped and rows(spark.read.parquet(first)) == expected
     after = {n: rows(spark.read.parquet(os.path.join(root, f"{n}.parquet"))) for n in ["kpi_history", "sheet_rows"]}
     assert after == before
 
@@ -117,12 +121,13 @@ def test_replay_keeps_rows_that_a_later_fetch_no_longer_produces(spark, scratch)
 def test_next_run_reads_the_published_table_from_parquet_and_csv(spark, scratch):
     root = write_tables(spark, str(scratch / "in"))
     tables, out = InputTables(spark, root), str(scratch / "kpi")
-    run_refresh(spark, root, out, "2024-11-06")
-    exports.export_history_csv(spark.read.parquet(out), str(scratch / "csv files"), [])
+    first = run_refresh(spark, root, out, "2024-11-06")
+    exports.export_history_csv(spark.read.parquet(first.table_path), str(scratch / "csv files"), [])
     again = []
     for path, csv in ((out, False), (str(scratch / "csv files"), True)):
-        run_refresh(spark, root, f"{scratch}/next-{csv}", "2024-11-09", published=exports.read_published(spark, path, csv))
-        again.append(rows(spark.read.parquet(f"{scratch}/next-{csv}")))
+        published = exports.read_published(spark, path, csv)
+        result = run_refresh(spark, root, f"{scratch}/next", "2024-11-09", published=published)
+        again.append(rows(spark.read.parquet(result.table_path)))
     assert again[0] == again[1] == rows(build_refresh(tables, "2024-11-09").table)
 
 
