@@ -74,28 +74,6 @@ class FileSystem:
             return []
         return [str(s.getPath().getName()) for s in self._fs.listStatus(self._p(path))]
 
-    def write_text(self, path: str, text: str) -> None:
-        out = self._fs.create(self._p(path), True)
-        try:
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
-
-    def read_text(self, path: str) -> str | None:
-        if not self.exists(path):
-            return None
-        stream = self._fs.open(self._p(path))
-        try:
-            chunks = []
-            buf = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            line = buf.readLine()
-            while line is not None:
-                chunks.append(str(line))
-                line = buf.readLine()
-            return "\n".join(chunks)
-        finally:
-            stream.close()
-
 
 def overlaps(spark: SparkSession, a: str, b: str) -> bool:
     """True when one path equals or lies inside the other; each may be on a file system of its own."""
