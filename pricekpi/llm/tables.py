@@ -1,14 +1,26 @@
-"""Intermediate tables in the cluster's shared folder, and joins whose small side has been counted."""
+"""Intermediate tables in the cluster's shared folder, joins whose small side has been counted, batch sizes."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricekpi.plans.workspace import fresh_folder
 
 #: Rows of at most a few hundred bytes that are sent to every executor.
 BROADCAST_ROWS = 200_000
+#: Documents that Spark hands to Python at once.
+BATCH_ROWS = 1000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Lowers the session's Arrow batch size for rows with whole texts.
+
+    With Spark's own 10,000 rows, a batch of long texts takes a large part of a Python worker's memory.
+    """
+    if not 0 < int(spark.conf.get(_BATCH_SETTING)) <= BATCH_ROWS:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_ROWS))
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
