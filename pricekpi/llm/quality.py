@@ -24,12 +24,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricekpi.llm.tables import counted_broadcast, stored
+from pricekpi.llm.tables import counted_broadcast, small_batches, stored
 
 #: Deviations by which a feature's share must differ between classes, and documents that must have it.
 CLEAR, SEEN = 4.0, 5
-#: The regression weighs this many features, the clearest ones, and is fitted on this many labelled documents.
-FEATURES, FITTED_DOCS = 1000, 10_000
+#: The regression weighs this many features, the clearest ones, and is fitted on about this many labelled documents.
+FEATURES, FITTED_DOCS = 1000, 5000
 PENALTY, STEPS = 1e-4, 1000
 MOST_EVIDENCE = 12.0
 #: A word beginning counts if at least one in so many words has it.
@@ -68,7 +68,7 @@ class EvidenceModel:
     def __init__(self, names: list[str], has: np.ndarray, labels: np.ndarray):
         self.index = {name: k for k, name in enumerate(names)}
         self.weights = np.zeros((len(names) + 1, labels.shape[1]))
-        x = np.hstack([has, np.ones((len(has), 1))])
+        x = np.hstack([has, np.ones((len(has), 1), has.dtype)])
         for k, y in enumerate(labels.T):
             known = ~np.isnan(y)
             if len(set(y[known])) == 2:
@@ -82,9 +82,13 @@ class EvidenceModel:
 
 def _regression(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """Logistic regression by accelerated gradient descent; the last weight leaves out the class's own odds."""
-    rate = 4 / (np.linalg.norm(x, 2) ** 2 / len(x) + PENALTY)
-    penalty = np.append(np.full(x.shape[1] - 1, PENALTY), 0)
-    w = ahead = np.zeros(x.shape[1])
+    longest = np.ones(x.shape[1], x.dtype)
+    for _ in range(30):  # the largest singular value bounds the step
+        longest = (x @ (longest / np.linalg.norm(longest))) @ x
+    rate = float(3.5 / (np.linalg.norm(longest) / len(x) + PENALTY))
+    penalty = np.append(np.full(x.shape[1] - 1, PENALTY), 0).astype(x.dtype)
+    y = y.astype(x.dtype)
+    w = ahead = np.zeros(x.shape[1], x.dtype)
     for step in range(STEPS):
         error = 1 / (1 + np.exp(-(x @ ahead))) - y
         new = ahead - rate * (error @ x / len(x) + penalty * ahead)
@@ -101,10 +105,10 @@ def evidence_model(docs: DataFrame, labels: DataFrame, classes: Sequence[str]) -
             for start in range(0, len(batch), 200):
                 part = batch.slice(start, 200)
                 found = [sorted(features(t)) for t in part.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(found, pa.list_(pa.string())), *part.columns[2:]], ["doc", "features", *classes]
-                )
+                columns = [part.column(0), pa.array(found, pa.list_(pa.string())), *part.columns[2:]]
+                yield pa.RecordBatch.from_arrays(columns, ["doc", "features", *classes])
 
+    small_batches(docs.sparkSession)
     usable = [F.when(F.col(c).isin(0, 1), F.col(c)).cast("int") for c in classes]
     labels = labels.groupBy("doc").agg(*(F.max(u).alias(c) for u, c in zip(usable, classes, strict=True)))
     labelled = docs.where("text is not null").join(counted_broadcast(labels), "doc").select("doc", "text", *classes)
@@ -112,7 +116,7 @@ def evidence_model(docs: DataFrame, labels: DataFrame, classes: Sequence[str]) -
     found = stored(labelled.mapInArrow(run, f"doc long, features array<string>, {kinds}"), "labelled-features")
 
     sums = [F.count(c).alias(f"n_{c}") for c in classes] + [F.sum(c).alias(f"yes_{c}") for c in classes]
-    total = found.agg(*sums).first()
+    total = found.agg(F.count("*").alias("n"), *sums).first()
     both = [c for c in classes if 0 < (total[f"yes_{c}"] or 0) < total[f"n_{c}"]]
     if not both:
         return EvidenceModel([], np.empty((0, 0)), np.empty((0, len(classes))))
@@ -129,12 +133,14 @@ def evidence_model(docs: DataFrame, labels: DataFrame, classes: Sequence[str]) -
     names = [r[0] for r in chosen.orderBy(F.desc("clear"), "feature").limit(FEATURES).collect()]
 
     kept = F.array_intersect("features", F.array(*map(F.lit, names)).cast("array<string>")).alias("features")
-    sample = found.orderBy(F.xxhash64("doc")).limit(FITTED_DOCS).select(kept, *classes).collect()
+    drawn = F.pmod(F.xxhash64("doc"), F.lit(total["n"])) < FITTED_DOCS
+    sample = found.where(drawn).select(kept, *classes).collect()
     index = {name: k for k, name in enumerate(names)}
-    has = np.zeros((len(sample), len(names)))
+    has = np.zeros((len(sample), len(names)), np.float32)
     for k, row in enumerate(sample):
         has[k, [index[f] for f in row["features"]]] = 1
-    return EvidenceModel(names, has, np.array([[np.nan if r[c] is None else r[c] for c in classes] for r in sample], float))
+    known = [[np.nan if row[c] is None else row[c] for c in classes] for row in sample]
+    return EvidenceModel(names, has, np.array(known, float).reshape(len(sample), len(classes)))
 
 
 def _logit(p: Column) -> Column:
@@ -148,8 +154,9 @@ def _shrunk(rows: DataFrame, sites: list[str], value: str, above: str) -> DataFr
     """
     means = rows.groupBy(*sites).agg(F.count("*").alias("n"), F.avg(value).alias("mean"), F.avg(above).alias("above"))
     means = stored(means, "site-means")
-    apart = F.greatest((F.col("mean") - F.col("above")) ** 2 - F.col("above") * (1 - F.col("above")) / F.col("n"), F.lit(0.0))
-    spread = means.agg(F.sum(apart * F.col("n")) / F.sum("n"), F.avg(F.col("above") * (1 - F.col("above")))).first()
+    by_chance = F.col("above") * (1 - F.col("above"))
+    apart = F.greatest((F.col("mean") - F.col("above")) ** 2 - by_chance / F.col("n"), F.lit(0.0))
+    spread = means.agg(F.sum(apart * F.col("n")) / F.sum("n"), F.avg(by_chance)).first()
     # A site's own documents outweigh the level above once they are more than this many.
     weight = min(1e6, max(1.0, (spread[1] or 0.0) / spread[0])) if spread[0] else 1e6
     shrunk = (F.col("n") * F.col("mean") + weight * F.col("above")) / (F.col("n") + weight)
