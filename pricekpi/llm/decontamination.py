@@ -59,16 +59,19 @@ def find_leaks(
     docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW
 ) -> DataFrame:
     """(id, item_id, share of the item's windows, changed values) for every item that a document leaks."""
-    items = benchmark.select("item_id", template(F.col("text")).alias("item_words"), values(F.col("text")).alias("item_values"))
+    text = F.col("text")
+    items = benchmark.select("item_id", template(text).alias("item_words"), values(text).alias("item_values"))
     items = items.where("item_id is not null").dropDuplicates(["item_id"])
-    item_windows = items.select("item_id", "item_words", F.posexplode(_window_hashes("item_words", window)).alias("item_at", "hash"))
+    item_hashes = F.posexplode(_window_hashes("item_words", window)).alias("item_at", "hash")
+    item_windows = items.select("item_id", "item_words", item_hashes)
     literal = F.filter(F.slice("item_words", F.col("item_at") + 1, window), lambda w: ~w.isin(*_PLACEHOLDERS))
     item_windows = item_windows.where(F.size(literal) * 2 >= window).select("item_id", "item_at", "hash")
     searched = item_windows.groupBy("item_id").agg(F.count("*").alias("n_windows"))
 
     words = docs.select(F.col(id_col).alias("doc"), template(F.col(text_col)).alias("words")).where("doc is not null")
     windows = words.select("doc", F.posexplode(_window_hashes("words", window)).alias("at", "hash"))
-    found = stored(windows.join(counted_broadcast(item_windows), "hash").select("doc", "at", "item_id", "item_at"), "template-matches")
+    found = windows.join(counted_broadcast(item_windows), "hash").select("doc", "at", "item_id", "item_at")
+    found = stored(found, "template-matches")
 
     enough = (
         found.groupBy("doc", "item_id")

@@ -69,7 +69,8 @@ RULES = [
 
 def _sentences(text: Column) -> Column:
     """Sentences in order. A line break ends one unless the line goes on in the same case."""
-    joined = F.regexp_replace(text, r"(?<=[\p{Ll},])[ \t]*\r?\n[ \t]*(?=[\p{Ll}(\"])|(?<=[A-Z]{2}|[A-Z],)\r?\n(?=[A-Z]{2})", " ")
+    in_small, in_capitals = r"(?<=[\p{Ll},])[ \t]*\r?\n[ \t]*(?=[\p{Ll}(\"])", r"(?<=[A-Z]{2}|[A-Z],)\r?\n(?=[A-Z]{2})"
+    joined = F.regexp_replace(text, f"{in_small}|{in_capitals}", " ")
     return F.split(joined, r"(?<=[.;:!?])\s+|\s*\n\s*")
 
 
@@ -98,6 +99,7 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         .groupBy("doc")
         .agg(F.array_sort(F.collect_list(F.struct("at", "sentence_id"))).alias("hits"))
     )
-    sequence = F.concat(F.lit(" "), F.array_join(F.transform("hits", lambda h: h["sentence_id"].cast("string")), "  "), F.lit(" "))
-    matched = found.select("doc", sequence.alias("sequence")).join(F.broadcast(patterns), F.expr("sequence rlike pattern"))
+    ids = F.array_join(F.transform("hits", lambda h: h["sentence_id"].cast("string")), "  ")
+    sequences = found.select("doc", F.concat(F.lit(" "), ids, F.lit(" ")).alias("sequence"))
+    matched = sequences.join(F.broadcast(patterns), F.expr("sequence rlike pattern"))
     return matched.groupBy(F.col("doc").alias(id_col), "licence").agg(F.max("n_sentences").alias("n_sentences"))
