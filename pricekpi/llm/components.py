@@ -28,6 +28,7 @@ def components(links: DataFrame) -> DataFrame:
     The links after each step are a table in the shared folder. Steps end when nothing changes.
     """
     links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    links = stored(links, "links")  # the steps read them several times
     before = None
     while True:
         links = stored(_small_star(_large_star(links)), "links")
