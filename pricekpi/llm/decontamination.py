@@ -91,7 +91,7 @@ def find_leaks(
     pairs = (
         found.join(enough, ["doc", "item_id"])
         .join(texts, "doc")
-        .join(counted_broadcast(items), "item_id")
+        .join(counted_broadcast(items, array="item_words"), "item_id")
         .where(part("words", "at") == part("item_words", "item_at"))
         .select(
             "doc",

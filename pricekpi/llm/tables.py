@@ -31,6 +31,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def counted_broadcast(small: DataFrame, most_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """The table with a broadcast hint if it is small; else as it is, for a join by shuffle."""
-    return F.broadcast(small) if small.count() <= most_rows else small
+def counted_broadcast(small: DataFrame, most_rows: int = BROADCAST_ROWS, array: str | None = None) -> DataFrame:
+    """The table with a broadcast hint if it is small; else as it is, for a join by shuffle.
+
+    If rows hold an array of any length, name it: it may have ten elements a row on average at the limit.
+    """
+    elements = F.sum(F.size(array)) if array else F.lit(0)
+    rows, in_arrays = small.agg(F.count("*"), elements).first()
+    return F.broadcast(small) if rows <= most_rows and (in_arrays or 0) <= 10 * most_rows else small
