@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricekpi.llm.blocks import text_blocks
+from pricekpi.llm.tables import small_batches
 
 # The split rule of byte-level BPE vocabularies.
 PIECE = regex.compile(r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -36,7 +37,7 @@ _BEYOND_LATIN = re.compile("[\u0530-\U0010ffff]")
 
 #: Characters encoded together, and chunks remembered by a worker: these bound its memory.
 BLOCK_CHARS = 4_000_000
-CACHED_CHUNKS = 250_000
+CACHED_CHUNKS = 200_000
 
 _NO_RANK = np.iinfo(np.int64).max
 
@@ -192,6 +193,7 @@ def _codec(tokenizer_json: str) -> PairIndexCodec:
 
 def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encodes every text: (id, n_tokens, ids), ids packed as little-endian unsigned 32-bit integers."""
+    small_batches(docs.sparkSession)
     with open(tokenizer_path, encoding="utf-8") as file:
         spec = docs.sparkSession.sparkContext.broadcast(file.read())
 
@@ -203,6 +205,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
                 ids = codec.encode([t or "" for t in part.column(1).to_pylist()])
                 counts = pa.array([len(x) // 4 for x in ids], pa.int64())
                 yield pa.RecordBatch.from_arrays([part.column(0), counts, pa.array(ids, pa.binary())], names)
+        codec.cache = {}  # workers outlive their tasks, and later ones need the memory
 
     names = [id_col, "n_tokens", "ids"]
     kept = docs.select(F.col(id_col), F.col(text_col))

@@ -20,6 +20,8 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricekpi.llm.tables import small_batches
+
 UNDETERMINED = "und"
 #: Bytes in an n-gram, and the number of buckets that n-grams are hashed to.
 ORDER, BUCKETS = 4, 1 << 16
@@ -57,6 +59,7 @@ def language_profiles(labelled: DataFrame, text_col: str = "text", lang_col: str
                 ["lang", "bucket", "n"],
             )
 
+    small_batches(labelled.sparkSession)
     both = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(text_col, lang_col)
     parts = both.mapInArrow(run, "lang string, bucket long, n long")
     return parts.groupBy("lang", "bucket").agg(F.sum("n").alias("n"))

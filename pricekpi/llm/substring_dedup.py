@@ -24,14 +24,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricekpi.llm.tables import counted_broadcast, stored
+from pricekpi.llm.tables import counted_broadcast, small_batches, stored
 from pricekpi.llm.words import Words, mixed
 
 WINDOW = 13
 #: Bytes of text whose runs a task compares before sending them, and that it hashes at a time.
-GATHERED_BYTES, HASHED_BYTES = 16_000_000, 2_000_000
+GATHERED_BYTES, HASHED_BYTES = 4_000_000, 1_000_000
 #: Buckets for each shuffle partition: a bucket is held in memory whole.
-BUCKETS_PER_PARTITION = 8
+BUCKETS_PER_PARTITION = 16
 
 _PACKED = "bucket int, size long, words binary, heads binary, n_covered long, covered binary"
 _SPAN = np.dtype([("doc", "<i8"), ("crc", "<i8"), ("at", "<i4"), ("windows", "<i4")])
@@ -157,6 +157,7 @@ def _repeated_windows(runs: list[bytes], heads: np.ndarray, window: int) -> np.n
 
 def repeated_spans(docs: DataFrame, id_col: str, text_col: str, window: int = WINDOW) -> DataFrame:
     """Where documents repeat earlier ones: (doc, crc, spans), a span being a first word and its windows."""
+    small_batches(docs.sparkSession)
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = partitions * BUCKETS_PER_PARTITION
 
@@ -171,7 +172,8 @@ def repeated_spans(docs: DataFrame, id_col: str, text_col: str, window: int = WI
         )
         rows, size = [], 0
         for batch in batches:
-            for doc, text, crc in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for at in range(len(batch)):
+                doc, text, crc = (c[at].as_py() for c in batch.columns)
                 rows.append((doc, crc, b" ".join(text.split())))
                 size += len(text)
                 if size >= GATHERED_BYTES:
@@ -236,4 +238,4 @@ def remove_repeats(
     rows = docs.select(F.struct("*").alias("row"))
     text = F.col("row")[text_col]
     same = (F.col("row")[id_col].cast("long") == F.col("doc")) & (F.crc32(F.encode(text, "UTF-8")) == F.col("crc"))
-    return rows.join(counted_broadcast(spans), same, "left").select("row", strip(text, "spans").alias("left"))
+    return rows.join(counted_broadcast(spans, array="spans"), same, "left").select("row", strip(text, "spans").alias("left"))

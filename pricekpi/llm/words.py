@@ -10,7 +10,7 @@ import numpy as np
 _BASE = 0x9E3779B97F4A7C15 | 1
 _STEP = np.uint64(0xD1342543DE82EF95)
 #: Bytes hashed at a time, so that memory follows the words and not the bytes.
-_SEGMENT = 1 << 20
+_SEGMENT = 1 << 18
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -40,10 +40,9 @@ class Words:
     def __init__(self, texts: list[bytes]):
         self.buffer = b"\n".join(texts) + b"\n"
         b = np.frombuffer(self.buffer, np.uint8)
-        line = b == 10
-        stops = np.flatnonzero(line | (b == 32))
+        stops = np.flatnonzero((b == 10) | (b == 32))
         starts = np.concatenate([[0], stops[:-1] + 1]).astype(np.int64)
-        text = np.cumsum(line)[stops] - line[stops]
+        text = np.searchsorted(np.flatnonzero(b == 10), stops)
         full = stops > starts
         self.start, self.end, self.text = starts[full], stops[full], text[full]
         self.first = np.searchsorted(self.text, np.arange(len(texts) + 1))
