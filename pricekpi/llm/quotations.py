@@ -39,7 +39,8 @@ def _with_answered(lines: Column) -> Column:
 
 def _quoted(lines: Column) -> Column:
     """Quoted lines with one level taken off."""
-    return F.transform(F.filter(lines, lambda line: line.rlike(_QUOTED)), lambda line: F.regexp_replace(line, r"^\s*> ?", ""))
+    quoted = F.filter(lines, lambda line: line.rlike(_QUOTED))
+    return F.transform(quoted, lambda line: F.regexp_replace(line, r"^\s*> ?", ""))
 
 
 def _key(lines: Column) -> Column:
@@ -84,19 +85,21 @@ def link_replies(messages: DataFrame, id_col: str = "message_id", text_col: str
 def conversations(messages: DataFrame, id_col: str = "message_id", text_col: str = "text") -> DataFrame:
     """(conversation, depth, id, parent, text): sorting by the first three gives each conversation in reply order."""
     replies = stored(link_replies(messages, id_col, text_col), "replies")
-    # Each step doubles the distance that a message looks upwards.
-    paths = replies.select(F.col(id_col).alias("id"), F.coalesce("parent", id_col).alias("top"), F.when(F.col("parent").isNull(), 0).otherwise(1).alias("depth"))
-    before = None
+    starts = F.col("parent").isNull()
+    paths = replies.select(
+        F.col(id_col).alias("id"),
+        F.coalesce("parent", id_col).alias("top"),
+        F.when(starts, 0).otherwise(1).alias("depth"),
+        starts.alias("done"),
+    )
     while True:
         paths = stored(paths, "reply-paths")
-        now = paths.agg(F.sum("depth")).first()[0]
-        if now == before:
+        below = paths.where(~F.col("done"))
+        if below.isEmpty():
             break
-        before = now
-        # Only messages that are tops of others and have one themselves take part in the join.
-        above = paths.where("depth > 0").select(F.col("id").alias("top"), F.col("top").alias("higher"), F.col("depth").alias("more"))
-        paths = paths.join(above, "top", "left").select(
-            "id", F.coalesce("higher", "top").alias("top"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")
-        )
+        # Each step doubles the distance that a message looks upwards, until it sees the start.
+        above = paths.toDF("top", "higher", "more", "seen")
+        moved = below.join(above, "top").select("id", "higher", F.col("depth") + F.col("more"), "seen")
+        paths = paths.where("done").union(moved)
     found = replies.join(paths.withColumnRenamed("id", id_col), id_col)
     return found.select(F.col("top").alias("conversation"), "depth", id_col, "parent", F.col("own_text").alias("text"))
