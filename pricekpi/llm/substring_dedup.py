@@ -21,7 +21,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricekpi.llm.tables import counted_broadcast, small_batches, stored
@@ -155,6 +155,15 @@ def _repeated_windows(runs: list[bytes], heads: np.ndarray, window: int) -> np.n
     return _spans(head["doc"], head["crc"], head["at"] + offset, np.ones(len(hit), np.int32))
 
 
+def _joined(spans: Column, following: Column) -> Column:
+    """Adds a span to those before it; it extends the last one if it continues or overlaps that."""
+    last, stop = F.try_element_at(spans, F.lit(-1)), following["at"] + following["windows"]
+    end = last["at"] + last["windows"]
+    longer = F.struct(last["at"].alias("at"), (F.greatest(end, stop) - last["at"]).alias("windows"))
+    extended = F.concat(F.slice(spans, F.lit(1), F.size(spans) - 1), F.array(longer))
+    return F.when(end >= following["at"], extended).otherwise(F.concat(spans, F.array(following)))
+
+
 def repeated_spans(docs: DataFrame, id_col: str, text_col: str, window: int = WINDOW) -> DataFrame:
     """Where documents repeat earlier ones: (doc, crc, spans), a span being a first word and its windows."""
     small_batches(docs.sparkSession)
@@ -204,7 +213,9 @@ def repeated_spans(docs: DataFrame, id_col: str, text_col: str, window: int = WI
         .groupBy("bucket")
         .applyInArrow(meet, "doc long, crc long, at int, windows int")
     )
-    return spans.groupBy("doc", "crc").agg(F.collect_list(F.struct("at", "windows")).alias("spans"))
+    by_doc = spans.groupBy("doc", "crc").agg(F.array_sort(F.collect_list(F.struct("at", "windows"))).alias("spans"))
+    none = F.array().cast("array<struct<at:int,windows:int>>")
+    return by_doc.withColumn("spans", F.aggregate("spans", none, _joined))
 
 
 def without_spans(text: str, spans: list[dict] | None, window: int = WINDOW) -> tuple[int, int, str]:
