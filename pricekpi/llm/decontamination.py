@@ -4,9 +4,12 @@ Texts become templates: numbers, names (capitalised words inside a sentence) and
 placeholders, other words into lower case, and punctuation is dropped. Windows of `WINDOW` template
 words are hashed and joined with those of the benchmark. What stands in the placeholders is then
 compared: a re-parameterised question uses one new value wherever it had one value, and keeps
-different values apart. Matches whose values do not correspond that way are discarded.
+different values apart. A document may hold a question several times, or several questions of one
+template, so values are compared within each occurrence: matches on one alignment with the item, on
+alignments near one another (words were added or left out), and at last all of the document.
 
-A document leaks an item if at least `SHARE` of the item's windows match. Windows with more
+A document leaks an item if at least `SHARE` of the item's windows match in an occurrence whose values
+correspond; the one with the largest share is reported. Windows with more
 placeholders than words are not searched, and items of fewer than `WINDOW` words have no windows and
 match nothing; nor do null and empty texts. Rows with equal ids are treated as one document. Only ids
 and texts are read.
@@ -78,7 +81,7 @@ def find_leaks(
         .agg(F.count_distinct("item_at").alias("matched"))
         .join(counted_broadcast(searched), "item_id")
         .where(F.col("matched") >= SHARE * F.col("n_windows"))
-        .select("doc", "item_id", (F.col("matched") / F.col("n_windows")).alias("share"))
+        .select("doc", "item_id", "n_windows")
     )
     enough = stored(enough, "template-leaks")
     suspects = counted_broadcast(enough.select("doc").distinct())
@@ -88,7 +91,13 @@ def find_leaks(
     def part(column: str, start: str) -> Column:
         return F.slice(column, F.col(start) + 1, window)
 
-    pairs = (
+    words_of_both = F.arrays_zip(
+        part("item_words", "item_at").alias("kind"),
+        part("item_values", "item_at").alias("old"),
+        part("values", "at").alias("new"),
+    )
+    slots = F.filter(words_of_both, lambda w: w["kind"].isin(*_PLACEHOLDERS))
+    aligned = (
         found.join(enough, ["doc", "item_id"])
         .join(texts, "doc")
         .join(counted_broadcast(items, array="item_words"), "item_id")
@@ -96,28 +105,51 @@ def find_leaks(
         .select(
             "doc",
             "item_id",
-            "share",
-            F.explode(
-                F.arrays_zip(
-                    part("item_words", "item_at").alias("kind"),
-                    part("item_values", "item_at").alias("old"),
-                    part("values", "at").alias("new"),
-                )
-            ).alias("slot"),
+            "n_windows",
+            "item_at",
+            (F.col("at") - F.col("item_at")).alias("shift"),
+            (F.size("item_words") / 2).alias("near"),
+            # Values hold no spaces.
+            F.transform(slots, lambda w: F.concat(w["kind"], F.lower(w["old"]), F.lit(" "), F.lower(w["new"]))).alias("pairs"),
         )
+        .groupBy("doc", "item_id", "n_windows", "near", "shift")
+        .agg(F.collect_set("item_at").alias("places"), _union(F.collect_set("pairs")).alias("pairs"))
     )
-    slot = F.col("slot.kind").isin(*_PLACEHOLDERS)
-    old, new = (F.when(slot, F.struct("slot.kind", F.lower(f"slot.{c}"))) for c in ("old", "new"))
-    both = F.when(slot, F.struct("slot.kind", F.lower("slot.old"), F.lower("slot.new")))
-    return (
-        pairs.groupBy("doc", "item_id")
+    return _leaking(aligned).select(F.col("doc").alias(id_col), "item_id", "share", "n_changed")
+
+
+def _union(arrays: Column) -> Column:
+    return F.array_distinct(F.flatten(arrays))
+
+
+def _leaking(aligned: DataFrame) -> DataFrame:
+    """(doc, item_id, share, n_changed) of the best occurrence, from the matches of each alignment."""
+    # Ranges of alignments overlap by half, so those within a quarter of the item's length share one.
+    shift, step = F.col("shift"), F.col("shift") / F.col("near")
+    ranges = [shift.cast("long"), F.floor(step), F.floor(step + 0.5), F.lit(0).cast("long")]
+    occurrence = F.explode(F.array(*(F.struct(F.lit(k).alias("kind"), r.alias("at")) for k, r in enumerate(ranges))))
+    occurrences = (
+        aligned.withColumn("occurrence", occurrence)
+        .groupBy("doc", "item_id", "n_windows", "occurrence")
         .agg(
-            F.max("share").alias("share"),
-            F.count_distinct(old).alias("n_old"),
-            F.count_distinct(new).alias("n_new"),
-            F.count_distinct(both).alias("n_pairs"),
-            F.count_distinct(F.when(F.lower("slot.old") != F.lower("slot.new"), both)).alias("n_changed"),
+            F.size(_union(F.collect_list("places"))).alias("matched"),
+            _union(F.collect_list("pairs")).alias("pairs"),
         )
-        .where("n_pairs = n_old and n_pairs = n_new")
-        .select(F.col("doc").alias(id_col), "item_id", "share", "n_changed")
+        .where(F.col("matched") >= SHARE * F.col("n_windows"))
+    )
+
+    def old(pair: Column) -> Column:
+        return F.substring_index(pair, " ", 1)
+
+    def new(pair: Column) -> Column:
+        return F.concat(F.substring(pair, 1, 1), F.substring_index(pair, " ", -1))
+
+    n_old, n_new = (F.size(F.array_distinct(F.transform("pairs", side))) for side in (old, new))
+    n_changed = F.size(F.filter("pairs", lambda p: old(p) != new(p))).cast("long")
+    best = F.min(F.struct((-F.col("matched") / F.col("n_windows")).alias("missing"), n_changed.alias("n_changed")))
+    return (
+        occurrences.where((F.size("pairs") == n_old) & (F.size("pairs") == n_new))
+        .groupBy("doc", "item_id")
+        .agg(best.alias("best"))
+        .select("doc", "item_id", (-F.col("best.missing")).alias("share"), "best.n_changed")
     )

@@ -24,6 +24,15 @@ def test_values_that_do_not_correspond_are_no_copy(spark):
     assert leaks(spark, [one_value_became_two, two_values_became_one]) == set()
 
 
+def test_each_occurrence_counts_for_itself(spark):
+    changed = QUESTION.replace("Anna", "Boris").replace("3", "7").replace("4", "5")
+    inconsistent = QUESTION.replace("buys 3", "buys 7").replace("gives 3", "gives 8")
+    texts = [f"{QUESTION} {changed}", f"{inconsistent} {'word ' * 500} {QUESTION}", f"{inconsistent} {inconsistent}"]
+    assert leaks(spark, texts) == {(0, 1, False), (1, 1, False)}
+    sheet = [(1, QUESTION), (2, changed)]
+    assert {(d, i) for d, i, _ in leaks(spark, [f"{QUESTION}\n{changed}"], sheet)} == {(0, 1), (0, 2)}
+
+
 def test_clean_and_odd_texts(spark):
     texts = [None, "", "the long river turns", "12 13 14 15 16 17 18 19 20", "Anna Boris Clara " * 20, "word " * 50_000]
     assert leaks(spark, texts) == set()
