@@ -9,10 +9,13 @@ template, so values are compared within each occurrence: matches on one alignmen
 alignments near one another (words were added or left out), and at last all of the document.
 
 A document leaks an item if at least `SHARE` of the item's windows match in an occurrence whose values
-correspond; the one with the largest share is reported. Windows with more
-placeholders than words are not searched, and items of fewer than `WINDOW` words have no windows and
-match nothing; nor do null and empty texts. Rows with equal ids are treated as one document. Only ids
-and texts are read.
+correspond; the one with the largest share is reported. Windows with more placeholders than words are
+not searched. Items without other windows, such as short questions and sums, are found where a text has
+all their words and numbers in order, whatever the case and punctuation; an item of one common word is
+thus found in many texts. In scripts without spaces each character counts as a word.
+
+Null and empty texts match nothing. Rows with equal ids are treated as one document. Only ids and texts
+are read.
 """
 
 from __future__ import annotations
@@ -33,6 +36,9 @@ _UNITS = "kg|g|mg|t|km|m|cm|mm|mi|ft|l|ml|h|min|s|kmh|mph|hours?|minutes?|second
 _UNITS += "miles?|feet|inches|meters?|metres?|kilometers?|kilometres?|grams?|kilograms?|pounds?|liters?|litres?|"
 _UNITS += "dollars?|euros?|cents?|percent"
 _SIGNS = "%$€£°"
+# Thai, Lao, Burmese, Khmer, kana and Chinese characters: scripts written without spaces between words.
+_UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\x{20000}-\x{3ffff}"
+_WORD = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]+|[\p{{L}}\p{{M}}]"
 
 
 def _plain(text: Column) -> Column:
@@ -41,7 +47,7 @@ def _plain(text: Column) -> Column:
 
 def values(text: Column) -> Column:
     """The text's words, numbers and unit signs, in order."""
-    return F.regexp_extract_all(_plain(text), F.lit(rf"[\p{{L}}\p{{M}}]+|[0-9]+(?:[.,][0-9]+)*|[{_SIGNS}]"), F.lit(0))
+    return F.regexp_extract_all(_plain(text), F.lit(rf"{_WORD}|[0-9]+(?:[.,][0-9]+)*|[{_SIGNS}]"), F.lit(0))
 
 
 def template(text: Column) -> Column:
@@ -49,7 +55,7 @@ def template(text: Column) -> Column:
     named = F.regexp_replace(_plain(text), r"(?<=[\p{L}\p{N},;][ ])\p{Lu}[\p{Ll}\p{M}]+(?!\p{L})", _NAME)
     units = F.regexp_replace(named, rf"(?<=[0-9])([ ]?)(?:{_UNITS})(?![\p{{L}}\p{{M}}])|[{_SIGNS}]", f"$1{_UNIT}")
     numbers = F.regexp_replace(units, r"[0-9]+(?:[.,][0-9]+)*", _NUMBER)
-    return F.regexp_extract_all(F.lower(numbers), F.lit(rf"[\p{{L}}\p{{M}}]+|[{_PLACEHOLDERS}]"), F.lit(0))
+    return F.regexp_extract_all(F.lower(numbers), F.lit(rf"{_WORD}|[{_PLACEHOLDERS}]"), F.lit(0))
 
 
 def _window_hashes(words: str, window: int) -> Column:
@@ -115,7 +121,35 @@ def find_leaks(
         .groupBy("doc", "item_id", "n_windows", "near", "shift")
         .agg(F.collect_set("item_at").alias("places"), _union(F.collect_set("pairs")).alias("pairs"))
     )
-    return _leaking(aligned).select(F.col("doc").alias(id_col), "item_id", "share", "n_changed")
+    leaks = _leaking(aligned)
+    others = benchmark.select("item_id", values(F.lower("text")).alias("sequence")).dropDuplicates(["item_id"])
+    others = others.where("item_id is not null and size(sequence) > 0").join(searched, "item_id", "left_anti")
+    lengths = [n for (n,) in others.select(F.least(F.size("sequence"), F.lit(window))).distinct().collect()]
+    if lengths:
+        leaks = leaks.union(_exact_copies(docs.select(F.col(id_col).alias("doc"), text_col), text_col, others, lengths))
+    return leaks.select(F.col("doc").alias(id_col), "item_id", "share", "n_changed")
+
+
+def _exact_copies(docs: DataFrame, text_col: str, items: DataFrame, lengths: list[int]) -> DataFrame:
+    """(doc, item_id, share, n_changed) where a document has an item's whole sequence of words.
+
+    `lengths` are those of the items' beginnings, which are looked up before whole sequences are compared.
+    """
+    sequences = docs.where("doc is not null").select("doc", values(F.lower(text_col)).alias("sequence"))
+    none = F.array().cast("array<bigint>")
+    starts = F.flatten(F.array(*(F.coalesce(_window_hashes("sequence", n), none) for n in sorted(lengths))))
+    beginning = F.slice("sequence", 1, max(lengths))
+    keys = items.select("item_id", F.xxhash64(beginning).alias("hash"))
+    found = sequences.select("doc", F.explode(F.array_distinct(starts)).alias("hash"))
+    found = stored(found.join(counted_broadcast(keys), "hash").select("doc", "item_id").distinct(), "exact-matches")
+
+    def spaced(name: str) -> Column:
+        return F.concat(F.lit(" "), F.array_join("sequence", " "), F.lit(" ")).alias(name)
+
+    whole = items.select("item_id", spaced("item"))
+    both = sequences.select("doc", spaced("text")).join(counted_broadcast(found), "doc").join(whole, "item_id")
+    copies = both.where(F.contains("text", "item")).select("doc", "item_id").distinct()
+    return copies.select("doc", "item_id", F.lit(1.0).alias("share"), F.lit(0).cast("long").alias("n_changed"))
 
 
 def _union(arrays: Column) -> Column:

@@ -33,6 +33,14 @@ def test_each_occurrence_counts_for_itself(spark):
     assert {(d, i) for d, i, _ in leaks(spark, [f"{QUESTION}\n{changed}"], sheet)} == {(0, 1), (0, 2)}
 
 
+def test_items_without_windows_are_found_as_exact_copies(spark):
+    # Made-up items: a short question, a sum, and Chinese ones with and without enough characters for windows.
+    items = [(1, "What is the capital of France?"), (2, "12 + 30 + 4 + 5 + 61 + 7 + 8 + 9 + 10 ="), (3, "河水有多深？"), (4, "小明每天早上在市场买苹果和梨，然后回家")]
+    texts = ["Tell me: what is the capital of France? Paris.", "12 + 30 + 4 + 5 + 61 + 7 + 8 + 9 + 10 = 146", "请问河水有多深？很深", "我知道小明每天早上在市场买苹果和梨，然后回家。"]
+    clean = ["What is the capital of Francesca?", "12 + 30 + 4 + 5 + 61 + 7 + 8 + 9 + 11", "河水深", "What is the capital of Spain?"]
+    assert leaks(spark, texts + clean, items) == {(i, i + 1, False) for i in range(4)}
+
+
 def test_clean_and_odd_texts(spark):
     texts = [None, "", "the long river turns", "12 13 14 15 16 17 18 19 20", "Anna Boris Clara " * 20, "word " * 50_000]
     assert leaks(spark, texts) == set()
