@@ -18,8 +18,10 @@ from pricekpi.llm.tables import counted_broadcast, stored
 
 
 def identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without text in any language."""
+    """Drops documents without text in any language; without labels to learn from, those without letters."""
     model = language.MixtureModel(language.language_profiles(docs))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(language.language_of(model)("text").getField("lang_pred") != language.UNDETERMINED)
 
 

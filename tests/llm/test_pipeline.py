@@ -35,3 +35,8 @@ def test_each_stage_takes_effect(spark, tmp_path):
 
     result = {r.doc_id: r for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert set(result) == {1, 4, 5} and all(len(np.frombuffer(r.ids, "<u4")) == r.n_tokens for r in result.values())
+
+
+def test_documents_stay_when_no_language_is_labelled(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 34 ...", None), (3, None, None), (4, "слова", None)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.identified_languages(spark, docs, "").collect()} == {1, 4}
