@@ -33,6 +33,40 @@ def test_notices_and_full_texts(spark):
     assert found(spark, texts) == expected
 
 
+def test_common_notices(spark):
+    notices = {
+        "This project is licensed under the MIT License - see the LICENSE file for details.": "MIT",
+        "// SPDX-License-Identifier: GPL-2.0-only": "GPL-2.0",
+        "Released under the GNU Lesser General Public License v2.1 or later.": "LGPL-2.1-or-later",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+        "Distributed under the terms of the Mozilla Public License 2.0": "MPL-2.0",
+        "License: ISC": "ISC",
+        "The data are available under CC0 1.0.": "CC0-1.0",
+        "Licensed under the GNU AGPLv3": "AGPL-3.0",
+    }
+    assert found(spark, list(notices)) == {(i, name, 1) for i, name in enumerate(notices.values())}
+    assert found(spark, ["This is not licensed under the MIT License.", "He came under the MIT bridge."]) == set()
+
+
+def test_headers_in_comments(spark):
+    apache = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."""
+    gpl = """This program is free software; you can redistribute it and/or modify it under the terms of the GNU
+General Public License as published by the Free Software Foundation; either version 2 of the
+License, or (at your option) any later version."""
+    marked = [mark + text.replace("\n", f"\n{mark}") for text in (apache, gpl) for mark in ("# ", " * ", "// ")]
+    expected = {(i, "Apache-2.0", 3) for i in range(3)} | {(i, "GPL-2.0-or-later", 1) for i in range(3, 6)}
+    assert found(spark, marked) == expected
+
+
 def test_rules_need_all_sentences_in_order(spark):
     bsd = [SENTENCES[i] for i in (16, 17, 18, 19)]
     texts = ["\n".join(bsd), "\n\n".join([*bsd[:2], "Between them.", bsd[2]]), "\n".join(bsd[::-1]), bsd[0]]
