@@ -17,6 +17,19 @@ from pricekpi.llm.queries import byte_bpe_path
 from pricekpi.llm.tables import counted_broadcast, stored
 
 
+_KEY = "row_key"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Adds a key of its own to each row, in the order of ids: the id, or a number if ids repeat or are missing."""
+    ids = docs.groupBy("doc_id").agg(F.count("*").alias("n"))
+    if ids.where("doc_id is null or n > 1").isEmpty():
+        return docs.withColumn(_KEY, F.col("doc_id"))
+    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"), F.xxhash64(*docs.columns))
+    # Stored, as the numbers depend on how rows are dealt to tasks.
+    return stored(ordered.withColumn(_KEY, F.monotonically_increasing_id()), "numbered-documents")
+
+
 def identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without text in any language; without labels to learn from, those without letters."""
     model = language.MixtureModel(language.language_profiles(docs))
@@ -27,13 +40,14 @@ def identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near duplicates."""
-    dropped = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(counted_broadcast(stored(dropped, "near-duplicates")), "doc_id", "left_anti").select(*docs.columns)
+    keyed = _keyed(docs)
+    dropped = near_duplicates.near_duplicates(keyed, _KEY).where("not kept").select(_KEY)
+    return keyed.join(counted_broadcast(stored(dropped, "near-duplicates")), _KEY, "left_anti").select(*docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Takes out long passages of earlier documents; documents of which nothing is left go."""
-    left = substring_dedup.remove_repeats(docs).where("left.n_removed < left.n_words or left.n_removed = 0")
+    left = substring_dedup.remove_repeats(_keyed(docs), _KEY).where("left.n_removed < left.n_words or left.n_removed = 0")
     text = F.when(F.col("left.n_removed") > 0, F.col("left.kept_text")).otherwise(F.col("row.text"))
     changed = {"text": text, "n_chars": F.length(text).cast("long")}
     return left.select(*(changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
@@ -42,8 +56,9 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold questions of the benchmark."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    leaks = decontamination.find_leaks(docs, benchmark).select("doc_id").distinct()
-    return docs.join(counted_broadcast(stored(leaks, "leaks")), "doc_id", "left_anti").select(*docs.columns)
+    keyed = _keyed(docs)
+    leaks = decontamination.find_leaks(keyed, benchmark, _KEY).select(_KEY).distinct()
+    return keyed.join(counted_broadcast(stored(leaks, "leaks")), _KEY, "left_anti").select(*docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

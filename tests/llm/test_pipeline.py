@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -40,3 +41,24 @@ def test_each_stage_takes_effect(spark, tmp_path):
 def test_documents_stay_when_no_language_is_labelled(spark):
     docs = spark.createDataFrame([(1, "some words", None), (2, "12 34 ...", None), (3, None, None), (4, "слова", None)], "doc_id long, text string, lang string")
     assert {r.doc_id for r in corpus_pipeline.identified_languages(spark, docs, "").collect()} == {1, 4}
+
+
+def test_rows_with_repeated_and_missing_ids_are_judged_one_by_one(spark, tmp_path):
+    question, passage = words(1, 30), words(2, 60)
+    rows = [
+        (1, words(10, 50)),
+        (1, words(10, 50)),  # loaded twice
+        (2, words(11, 50) + " " + passage),
+        (2, words(10, 50) + " end"),  # another text under the same id, nearly the same as 1
+        (None, words(11, 50) + " " + passage),  # a copy without an id
+        (None, words(12, 50)),
+        (None, words(13, 80) + " " + question),
+        (3, words(14, 50) + " " + passage),
+        (3, words(15, 80) + " " + words(3, 30)),
+    ]
+    spark.createDataFrame([(1, question), (2, words(3, 30))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_chars", F.length("text").cast("long"))
+    for stage in (corpus_pipeline.one_of_near_duplicates, corpus_pipeline.without_repeated_passages, corpus_pipeline.without_benchmark_leaks):
+        docs = stage(spark, docs, str(tmp_path))
+    expected = [(1, words(10, 50)), rows[2], (None, words(12, 50)), (3, words(14, 50))]
+    assert sorted(((r.doc_id, r.text) for r in docs.collect()), key=str) == sorted(expected, key=str)
