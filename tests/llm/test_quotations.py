@@ -20,6 +20,24 @@ def test_replies_in_order_without_quotes(spark):
     assert found[2].text == "Nine is too early." and found[3].text == "Ten, then?"
 
 
+def parents(spark, texts: list) -> list:
+    mail = spark.createDataFrame(list(enumerate(texts)), "message_id long, text string").repartition(3)
+    found = {r.message_id: r.parent for r in conversations(mail).collect()}
+    return [found[i] for i in range(len(texts))]
+
+
+def test_quoted_parts(spark):
+    # Mail invented for the test.
+    letter = "Hello all,\n\nthe boat leaves at six.\nBring a coat.\n\nWho cooks?"
+    texts = [letter, "Hello all,\n\nno news.", "> the boat leaves at six.\nToo early.\n> Who cooks?\nI do.", "> Hello all,\n> Who cooks?\nNot me.", "Fine.\n> I do."]
+    assert parents(spark, texts) == [None, None, 0, 0, 2]
+
+
+def test_equal_openers_keep_their_own_replies(spark):
+    # Mail invented for the test.
+    assert parents(spark, ["Hello", "One.\n> Hello", "Hello", "Two.\n> Hello", "Hello", "Three.\n> Hello"]) == [None, 0, None, 2, None, 4]
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "a"), (2, "", "b"), (3, "> ", "c"), (None, "x", "d"), (4, "hello", "e"), (4, "hello", "f"), (5, "hi\n> hello", "g"), (6, "hi\n> hello", "h"), (0, "hi\n> hello", "i")]
     mail = spark.createDataFrame(rows, "message_id long, text string, parent string")
