@@ -2,12 +2,26 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricekpi.llm import bpe, decontamination, language, licenses, near_duplicates, quality, sharding, substring_dedup
+from pricekpi.llm import (
+    bpe,
+    decontamination,
+    fill_in_middle,
+    language,
+    licenses,
+    near_duplicates,
+    quality,
+    sharding,
+    substring_dedup,
+    vector_codes,
+    vector_search,
+)
+from pricekpi.llm.tables import counted_broadcast
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -88,3 +102,46 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     scored = quality.score_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
     return scored.withColumn("kept", (F.col("quality") >= 0.5) & (F.col("toxic") < 0.5))
+
+
+def _scaled_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embeddings with whole, finite vectors, each component as the integer below 256 times its value."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    return _table(spark, tables_dir, "embeddings").where(finite).select("vec_id", "label", scaled.alias("vector"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five vectors with the highest inner product for every fiftieth vector."""
+    vectors = _scaled_embeddings(spark, tables_dir)
+    best = vector_search.top_k(vectors, vectors.where(F.col("vec_id") % 50 == 0), 5, "vec_id", "vector")
+    return best.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vector's code of 16 codebook entries, its error, and the error of all vectors with its label."""
+    codes, book = vector_codes.compressed(_scaled_embeddings(spark, tables_dir), "vec_id", "vector", ("label",))
+    digest = hashlib.sha256(",".join(map(str, book.ravel().tolist())).encode()).hexdigest()
+    errors = codes.groupBy(F.col("row.label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return codes.join(counted_broadcast(errors), F.col("row.label").eqNullSafe(F.col("of_label"))).select(
+        F.col("id").alias("vec_id"),
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(digest).alias("codebooks_sha256"),
+    )
+
+
+def texts_with_middle_last(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document rearranged for learning to fill in its middle, as counts and digests of the new and restored text."""
+    found = fill_in_middle.fill_in_middle(_table(spark, tables_dir, "documents"))
+    text = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return found.select(
+        "row.doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2(F.encode("output", "UTF-8"), 256).alias("output_sha256"),
+        F.sha2(F.encode(text, "UTF-8"), 256).alias("restored_sha256"),
+    )
