@@ -208,6 +208,24 @@ def sheet_layout_variants(headers: DataFrame) -> DataFrame:
     )
 
 
+def latest_archived(archive: DataFrame) -> DataFrame:
+    """The sheet rows of each archived workbook's latest landing."""
+    latest = archive.groupBy("path").agg(F.max("landed_at").alias("landed_at"))
+    return archive.join(latest, ["path", "landed_at"], "left_semi").drop("landed_at")
+
+
+def workbook_digests(sheet_rows: DataFrame) -> DataFrame:
+    """``(path, digest)``: equal digests mean that no row of a workbook has changed.
+
+    Sums of row hashes combine map-side, so no workbook's rows are gathered.
+    """
+    row = F.xxhash64("row_no", F.size("cells"), F.to_json("cells"))
+    sums = sheet_rows.groupBy("path").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(row.cast("decimal(38,0)")).alias("_sum")
+    )
+    return sums.select("path", F.xxhash64("_n", "_sum").alias("digest"))
+
+
 def duplicate_workbook_content(clean: DataFrame) -> DataFrame:
     """Workbooks whose dated price rows are the same multiset as another's.
 

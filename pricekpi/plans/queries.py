@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from pricekpi.operators import feeds, history, kpi, reports, series, sheets
 from pricekpi.plans import exports
-from pricekpi.plans.refresh import build_refresh, build_replay, publish_parquet, run_refresh, today
+from pricekpi.plans.incremental import refresh_changed, with_changes
+from pricekpi.plans.publishing import publish_parquet
+from pricekpi.plans.refresh import build_refresh, build_replay, run_refresh, today
 from pricekpi.plans.workspace import fresh_folder, job_folder
-from pricekpi.sources.tables import InputTables, table_path
+from pricekpi.sources.tables import FrameTables, InputTables, table_path
 
 # ---------------------------------------------------------------- sheets
 
@@ -289,13 +291,14 @@ def kpi_refresh_rerun(
     """The refresh written to a fixed place per run date, safe to restart.
 
     A rerun after a stop, or after success, publishes a complete table under
-    the same name; partial output of a stopped attempt is never published.
+    the same catalog name, ``kpi_of_<date>``; partial output of a stopped
+    attempt is never published.
     """
     run_date = run_date or today(spark)
     output_root = output_root or job_folder(spark, "kpi_refresh_rerun")
-    target = f"{output_root.rstrip('/')}/run_date={run_date}/kpi"
-    result = run_refresh(spark, tables_dir, target, run_date)
-    return spark.read.parquet(result.table_path)
+    target, name = f"{output_root.rstrip('/')}/run_date={run_date}/kpi", f"kpi_of_{run_date.replace('-', '_')}"
+    run_refresh(spark, tables_dir, target, run_date, name=name)
+    return spark.table(name)
 
 
 def kpi_refresh_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -318,6 +321,23 @@ def kpi_refresh_next_run(
     return build_refresh(tables, run_date, as_of=f"{run_date} 23:59:59.999999", published=published).changes
 
 
+def kpi_refresh_new_landings(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
+    """The published table after new versions of some workbooks have landed, and which rows that changed.
+
+    Before, each archived workbook stands as in its latest archived landing.
+    The second run refreshes only the series whose workbook differs.
+    """
+    run_date, tables = run_date or today(spark), InputTables(spark, tables_dir)
+    archive, sheet = tables.sheet_archive(), tables.sheet_rows()
+    others = sheet.join(archive.select("path").distinct(), "path", "left_anti")
+    earlier = sheets.latest_archived(archive).unionByName(others)
+    inputs = [tables.index_sources(), tables.index_responses(), tables.kpi_history()]
+    folder = fresh_folder(spark, "kpi_refresh_new_landings")
+    first = refresh_changed(spark, FrameTables(tables.series_catalog(), earlier, *inputs), folder, run_date)
+    before = first.table.read()
+    return with_changes(refresh_changed(spark, tables, folder, run_date).table.read(), before)
+
+
 def kpi_refresh_accumulated(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
     """The refresh with prices adjusted by inflation accumulated since the anchor month."""
     return build_refresh(InputTables(spark, tables_dir), run_date or today(spark), accumulated=True).table

@@ -12,21 +12,30 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
-import uuid
 from dataclasses import dataclass
+from functools import cached_property
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from pricekpi import ANCHOR_MONTH
 from pricekpi.operators import feeds, history, kpi, series, sheets
-from pricekpi.plans.workspace import FileSystem, refuse_overlap
+from pricekpi.plans.publishing import publish_parquet
+from pricekpi.plans.workspace import refuse_overlap
 from pricekpi.sources.tables import KPI_TABLE_COLUMNS, InputTables
 
 log = logging.getLogger(__name__)
 
-QUARANTINE_COLUMNS = ["series_id", "path", "reason", "bad_rows"]
+QUARANTINE = StructType(
+    [
+        StructField("series_id", LongType()),
+        StructField("path", StringType()),
+        StructField("reason", StringType()),
+        StructField("bad_rows", LongType()),
+    ]
+)
 
 
 def today(spark: SparkSession) -> str:
@@ -35,20 +44,70 @@ def today(spark: SparkSession) -> str:
     return _dt.datetime.now(ZoneInfo(zone)).date().isoformat()
 
 
-@dataclass
 class RefreshPlan:
-    """Lazy DataFrames of one refresh; nothing has run yet."""
+    """The steps of one refresh as lazy DataFrames; see :func:`build_refresh`.
+
+    A step is planned when it is first asked for, with the steps that it needs.
+    Planning runs nothing except the row counts that bound the broadcasts of
+    the workbook headers and the feed.  Small per-index and per-workbook
+    tables that several steps read appear more than once in a plan; Spark
+    reuses their exchanges within a query.
+    """
 
-    headers: DataFrame
-    clean: DataFrame
-    carried: DataFrame
-    factors: DataFrame
-    status: DataFrame
-    quarantine: DataFrame
-    adjusted: DataFrame
-    new_rows: DataFrame
-    changes: DataFrame
-    table: DataFrame
+    def __init__(self, tables: InputTables, run_date: str, feed: DataFrame, published: DataFrame | None):
+        self.tables, self.run_date, self.feed, self.published = tables, run_date, feed, published
+
+    @cached_property
+    def headers(self) -> DataFrame:
+        return sheets.sheet_headers(self.tables.sheet_rows())
+
+    @cached_property
+    def clean(self) -> DataFrame:
+        return sheets.sheet_clean(self.tables.sheet_rows())
+
+    @cached_property
+    def carried(self) -> DataFrame:
+        return series.price_forward_fill(self.clean)
+
+    @cached_property
+    def factors(self) -> DataFrame:
+        return feeds.factors_of(self.feed)
+
+    @cached_property
+    def status(self) -> DataFrame:
+        bad = sheets.sheet_bad_prices(self.tables.sheet_rows(), headers=self.headers)
+        return kpi.series_status(self.tables.series_catalog(), self.headers, bad, self.factors)
+
+    @cached_property
+    def quarantine(self) -> DataFrame:
+        return kpi.kpi_quarantine(self.status)
+
+    @cached_property
+    def adjusted(self) -> DataFrame:
+        return _adjusted_rows(self.status, self.feed, self.carried).drop("path", "version")
+
+    @cached_property
+    def new_rows(self) -> DataFrame:
+        return _new_rows(self.tables.series_catalog(), self.feed, self.carried).drop("version")
+
+    @cached_property
+    def changes(self) -> DataFrame:
+        loaded = history.history_load(self.tables.kpi_history() if self.published is None else self.published)
+        ordered = self.new_rows.select(
+            "series_id",
+            "dt_cmdty",
+            "cmdty_vl_rs_um",
+            "cmdty_var_mes_perc",
+            F.lit(0).alias("_o0"),
+            F.col("position").alias("_o1"),
+            F.col("row_no").alias("_o2"),
+        )
+        labels = history.catalog_labels(self.tables.series_catalog())
+        return kpi.upsert_changes(loaded, ordered, labels, self.run_date)
+
+    @cached_property
+    def table(self) -> DataFrame:
+        return self.changes.select(*KPI_TABLE_COLUMNS)
 
 
 def _adjusted_rows(status: DataFrame, feed: DataFrame, carried: DataFrame) -> DataFrame:
@@ -86,56 +145,15 @@ def build_refresh(
     accumulated: bool = False,
     published: DataFrame | None = None,
 ) -> RefreshPlan:
-    """Wire the whole refresh for every catalog series into lazy DataFrames.
+    """The whole refresh for every catalog series.
 
     ``accumulated`` adjusts prices by running totals of the monthly rates
     instead of single rates.  ``published`` replaces the landed history, for
     a run on top of an earlier run's table
     (:func:`pricekpi.plans.exports.read_published`).
-
-    Nothing runs here except the row counts that bound the broadcasts of the
-    workbook headers and the feed.
-    Small per-index and per-workbook tables that several steps read appear
-    more than once in the plan; Spark reuses their exchanges within a query.
     """
-    sheet = tables.sheet_rows()
-    catalog = tables.series_catalog()
-    responses = tables.index_responses()
-
-    headers = sheets.sheet_headers(sheet)
-    clean = sheets.sheet_clean(sheet)
-    bad = sheets.sheet_bad_prices(sheet, headers=headers)
-    carried = series.price_forward_fill(clean)
-
-    feed = feeds.chosen_feed(responses, anchor_month, as_of, accumulated)
-    factors = feeds.factors_of(feed)
-    status = kpi.series_status(catalog, headers, bad, factors)
-    adjusted = _adjusted_rows(status, feed, carried)
-    new_rows = _new_rows(catalog, feed, carried)
-
-    loaded = history.history_load(tables.kpi_history() if published is None else published)
-    ordered = new_rows.select(
-        "series_id",
-        "dt_cmdty",
-        "cmdty_vl_rs_um",
-        "cmdty_var_mes_perc",
-        F.lit(0).alias("_o0"),
-        F.col("position").alias("_o1"),
-        F.col("row_no").alias("_o2"),
-    )
-    changes = kpi.upsert_changes(loaded, ordered, history.catalog_labels(catalog), run_date)
-    return RefreshPlan(
-        headers=headers,
-        clean=clean,
-        carried=carried,
-        factors=factors,
-        status=status,
-        quarantine=kpi.kpi_quarantine(status),
-        adjusted=adjusted.drop("path", "version"),
-        new_rows=new_rows.drop("version"),
-        changes=changes,
-        table=changes.select(*KPI_TABLE_COLUMNS),
-    )
+    feed = feeds.chosen_feed(tables.index_responses(), anchor_month, as_of, accumulated)
+    return RefreshPlan(tables, run_date, feed, published)
 
 
 def replay_feed(responses: DataFrame, anchor_month: str = ANCHOR_MONTH) -> DataFrame:
@@ -193,38 +211,6 @@ class RefreshResult:
     columns: int
 
 
-def publish_parquet(df: DataFrame, target: str, observation: Observation | None = None) -> str:
-    """Write ``df`` as a new version of the table at ``target`` and return the version's path.
-
-    Every version has a folder of its own, which nothing is moved into or out
-    of.  Spark writes its ``_SUCCESS`` marker last, and
-    :func:`published_path` takes the latest version that has one.  Readers
-    therefore see the old table or the new one at any moment and on any kind
-    of store; what a stopped run has left is never read.
-    """
-    fs = FileSystem(df.sparkSession, target)
-    numbers = [int(name.split("=")[1].split("-")[0]) for name in _versions(fs, target)]
-    path = f"{target.rstrip('/')}/version={max(numbers, default=0) + 1:06d}-{uuid.uuid4().hex}"
-    writer_df = df.observe(observation, F.count(F.lit(1)).alias("rows")) if observation else df
-    writer_df.write.mode("errorifexists").parquet(path)
-    if not fs.exists(f"{path}/_SUCCESS"):
-        raise RuntimeError(f"{path} has no _SUCCESS marker; Spark must be set to write one")
-    return path
-
-
-def _versions(fs: FileSystem, target: str) -> list[str]:
-    return sorted(name for name in fs.list_names(target) if name.startswith("version="))
-
-
-def published_path(spark: SparkSession, target: str) -> str | None:
-    """The latest complete version of the table at ``target``, or None if there is none."""
-    fs = FileSystem(spark, target)
-    for name in reversed(_versions(fs, target)):
-        if fs.exists(f"{target.rstrip('/')}/{name}/_SUCCESS"):
-            return f"{target.rstrip('/')}/{name}"
-    return None
-
-
 def run_refresh(
     spark: SparkSession,
     tables_dir: str,
@@ -233,6 +219,7 @@ def run_refresh(
     quarantine_path: str | None = None,
     anchor_month: str = ANCHOR_MONTH,
     published: DataFrame | None = None,
+    name: str | None = None,
 ) -> RefreshResult:
     """The scheduled refresh: compute, write side table and KPI table, report.
 
@@ -240,6 +227,7 @@ def run_refresh(
     table goes to ``quarantine_path`` (default: ``<output_path>_quarantine``).
     ``published`` is the table of the previous run if it is to be merged into
     instead of the landed history (:func:`pricekpi.plans.exports.read_published`).
+    ``name`` is a catalog name that shows the new table once it is complete.
     """
     tables = InputTables(spark, tables_dir)
     quarantine_path = quarantine_path or output_path.rstrip("/") + "_quarantine"
@@ -250,7 +238,7 @@ def run_refresh(
     plan = build_refresh(tables, run_date, anchor_month, published=published)
     quarantined = publish_parquet(plan.quarantine, quarantine_path)
     shape = Observation("kpi_table_shape")
-    written = publish_parquet(plan.table, output_path, shape)
+    written = publish_parquet(plan.table, output_path, shape, name)
     rows = int(shape.get["rows"])
     columns = len(plan.table.columns)
     log.info("refreshed KPI table at %s: %d rows, %d columns", written, rows, columns)

@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     ArrayType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -46,6 +47,9 @@ SHEET_ROWS = _schema(
     ("cells", ArrayType(StringType(), True)),
 )
 
+# Earlier landings of workbooks, each with the time when it landed.
+SHEET_ARCHIVE = _schema(*[(f.name, f.dataType) for f in SHEET_ROWS], ("landed_at", TimestampNTZType()))
+
 INDEX_SOURCES = _schema(
     ("index_code", StringType()),
     ("url", StringType()),
@@ -76,18 +80,20 @@ KPI_HISTORY = _schema(
     ("obs", StringType()),
 )
 
+KPI_TABLE = _schema(
+    ("series_id", LongType()),
+    ("dt_cmdty", DateType()),
+    ("nome_cmdty", StringType()),
+    ("tipo_cmdty", StringType()),
+    ("cmdty_um", StringType()),
+    ("cmdty_vl_rs_um", DoubleType()),
+    ("cmdty_var_mes_perc", DoubleType()),
+    ("dt_etl", StringType()),
+    ("obs", StringType()),
+)
+
 # Shape of the published KPI table (and of the history it is merged into).
-KPI_TABLE_COLUMNS = [
-    "series_id",
-    "dt_cmdty",
-    "nome_cmdty",
-    "tipo_cmdty",
-    "cmdty_um",
-    "cmdty_vl_rs_um",
-    "cmdty_var_mes_perc",
-    "dt_etl",
-    "obs",
-]
+KPI_TABLE_COLUMNS = KPI_TABLE.names
 
 FETCH_RESULT = _schema(
     ("index_code", StringType()),
@@ -101,6 +107,7 @@ FETCH_RESULT = _schema(
 SCHEMAS = {
     "series_catalog": SERIES_CATALOG,
     "sheet_rows": SHEET_ROWS,
+    "sheet_archive": SHEET_ARCHIVE,
     "index_sources": INDEX_SOURCES,
     "index_responses": INDEX_RESPONSES,
     "index_archive": INDEX_RESPONSES,
@@ -137,6 +144,9 @@ class InputTables:
     def sheet_rows(self) -> DataFrame:
         return read_table(self.spark, self.root, "sheet_rows")
 
+    def sheet_archive(self) -> DataFrame:
+        return read_table(self.spark, self.root, "sheet_archive")
+
     def index_sources(self) -> DataFrame:
         return read_table(self.spark, self.root, "index_sources")
 
@@ -148,3 +158,34 @@ class InputTables:
 
     def kpi_history(self) -> DataFrame:
         return read_table(self.spark, self.root, "kpi_history")
+
+
+class FrameTables:
+    """Input tables given as DataFrames, with the accessors of InputTables."""
+
+    def __init__(self, catalog, sheet_rows, index_sources, index_responses, kpi_history):
+        self._frames = {
+            "series_catalog": catalog,
+            "sheet_rows": sheet_rows,
+            "index_sources": index_sources,
+            "index_responses": index_responses,
+            "kpi_history": kpi_history,
+        }
+
+    def paths(self) -> list[str]:
+        return []
+
+    def series_catalog(self) -> DataFrame:
+        return self._frames["series_catalog"]
+
+    def sheet_rows(self) -> DataFrame:
+        return self._frames["sheet_rows"]
+
+    def index_sources(self) -> DataFrame:
+        return self._frames["index_sources"]
+
+    def index_responses(self) -> DataFrame:
+        return self._frames["index_responses"]
+
+    def kpi_history(self) -> DataFrame:
+        return self._frames["kpi_history"]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from pricekpi.plans.refresh import publish_parquet, published_path
+from pricekpi.plans.publishing import publish_parquet, published_path
 from pricekpi.plans.workspace import FileSystem
 
 

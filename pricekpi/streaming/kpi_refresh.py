@@ -7,16 +7,15 @@ then finds the series it affects: series whose workbook received rows, and
 every series of an index that received a fetch (a new usable fetch changes
 that index's factor, so all its prices change).  Only these are recomputed,
 with the batch refresh over everything landed so far, and take the place of
-all their earlier rows in the next snapshot of the published table and of
-the quarantine list.  Keys are therefore replaced, never appended twice, and
+all their earlier rows in the published table and in the quarantine list;
+buckets without such a series are not written again.  Keys are therefore replaced, never appended twice, and
 rows that a series no longer has are gone.  Once all input is consumed both
 tables equal those of a full refresh of the same inputs.
 
 What has landed and how far the streams were read stays from day to day.
 The first run of a new run date recomputes every series, which also takes in
-changes of the catalog and the history.  Snapshots are complete tables under
-names of their own; readers take the latest, and older ones can be removed
-once nobody reads them.
+changes of the catalog and the history.  Readers see one complete version at
+any moment (:mod:`pricekpi.plans.publishing`).
 """
 
 from __future__ import annotations
@@ -24,40 +23,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricekpi.plans.refresh import build_refresh, publish_parquet, published_path
+from pricekpi.plans.incremental import replace_series
+from pricekpi.plans.publishing import BucketedTable
+from pricekpi.plans.refresh import QUARANTINE, build_refresh
 from pricekpi.plans.workspace import FileSystem
-from pricekpi.sources.tables import INDEX_RESPONSES, KPI_TABLE_COLUMNS, SHEET_ROWS, InputTables
-from pricekpi.streaming.common import latest_snapshot, read_stream, run_available
-
-class FrameTables:
-    """Input tables given as DataFrames, with the accessors of InputTables."""
-
-    def __init__(self, catalog, sheet_rows, index_sources, index_responses, kpi_history):
-        self._frames = {
-            "series_catalog": catalog,
-            "sheet_rows": sheet_rows,
-            "index_sources": index_sources,
-            "index_responses": index_responses,
-            "kpi_history": kpi_history,
-        }
-
-    def paths(self) -> list[str]:
-        return []
-
-    def series_catalog(self) -> DataFrame:
-        return self._frames["series_catalog"]
-
-    def sheet_rows(self) -> DataFrame:
-        return self._frames["sheet_rows"]
-
-    def index_sources(self) -> DataFrame:
-        return self._frames["index_sources"]
-
-    def index_responses(self) -> DataFrame:
-        return self._frames["index_responses"]
-
-    def kpi_history(self) -> DataFrame:
-        return self._frames["kpi_history"]
+from pricekpi.sources.tables import INDEX_RESPONSES, KPI_TABLE, SHEET_ROWS, FrameTables, InputTables
+from pricekpi.streaming.common import read_stream, run_available
 
 
 class ContinuousRefresh:
@@ -68,8 +39,8 @@ class ContinuousRefresh:
         self.static = InputTables(spark, tables_dir)
         self.root = root.rstrip("/")
         self.run_date = run_date
-        self.published = f"{self.root}/kpi/run_date={run_date}"
-        self.quarantine = f"{self.root}/quarantine/run_date={run_date}"
+        self.published = BucketedTable(spark, f"{self.root}/kpi/run_date={run_date}", KPI_TABLE)
+        self.quarantine = BucketedTable(spark, f"{self.root}/quarantine/run_date={run_date}", QUARANTINE)
         self.landed_sheets = f"{self.root}/landed/sheet_rows"
         self.landed_responses = f"{self.root}/landed/index_responses"
         self.fs = FileSystem(spark, self.root)
@@ -80,7 +51,7 @@ class ContinuousRefresh:
         return self.spark.read.schema(schema).option("basePath", folder).parquet(folder).select(*schema.fieldNames())
 
     def _recompute(self, affected: DataFrame | None) -> None:
-        """Publish new snapshots in which the affected series (all when None) are computed anew."""
+        """Publish new versions in which the affected series (all when None) are computed anew."""
         catalog, history = self.static.series_catalog(), self.static.kpi_history()
         if affected is not None:
             catalog = catalog.join(affected, "series_id", "left_semi")
@@ -91,12 +62,9 @@ class ContinuousRefresh:
         responses = self._landed(self.landed_responses, INDEX_RESPONSES)
         tables = FrameTables(catalog, sheets, self.static.index_sources(), responses, history)
         plan = build_refresh(tables, self.run_date)
-        # The KPI table comes last: where it has a snapshot, the quarantine list has one too.
-        for df, target in ((plan.quarantine, self.quarantine), (plan.table, self.published)):
-            if affected is not None:
-                before = latest_snapshot(self.spark, target, df.schema)
-                df = df.unionByName(before.join(affected, "series_id", "left_anti"))
-            publish_parquet(df, target)
+        # The KPI table comes last: where it has a version, the quarantine list has one too.
+        replace_series(self.quarantine, plan.quarantine, affected)
+        replace_series(self.published, plan.table, affected)
 
     def _affected_by_sheets(self, batch: DataFrame) -> DataFrame:
         paths = batch.select(F.col("path").alias("workbook_path")).distinct()
@@ -116,8 +84,8 @@ class ContinuousRefresh:
         return handle
 
     def initialize(self) -> None:
-        """Publish the first snapshots of the run date from the history and what has landed so far."""
-        if not published_path(self.spark, self.published):
+        """Publish the first versions of the run date from the history and what has landed so far."""
+        if not self.published.exists():
             self._recompute(None)
 
     def consume(self, stream: DataFrame, landing: str, affected, checkpoint: str) -> None:
@@ -138,8 +106,4 @@ class ContinuousRefresh:
         self.consume(
             responses, self.landed_responses, self._affected_by_responses, f"{self.root}/_checkpoints/responses"
         )
-        return self.latest(self.published).select(*KPI_TABLE_COLUMNS)
-
-    def latest(self, target: str) -> DataFrame:
-        """The latest snapshot of the published table or the quarantine list."""
-        return self.spark.read.parquet(published_path(self.spark, target))
+        return self.published.read()

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from pricekpi.operators.history import history_load
 from pricekpi.plans import exports, queries
-from pricekpi.plans.refresh import build_refresh, build_replay, published_path, run_refresh
+from pricekpi.plans.publishing import published_path
+from pricekpi.plans.refresh import build_refresh, build_replay, run_refresh
 from pricekpi.plans.single import SeriesNotComputable
 from pricekpi.sources.tables import KPI_TABLE_COLUMNS, InputTables
 from tests.fixtures import GOLDEN_FEED, GOLDEN_SHEET, feed_body, write_tables
@@ -49,7 +50,7 @@ def test_readers_see_one_complete_table_wherever_a_run_stops(spark, scratch):
     first = published_path(spark, target)
 
     # A later run stops: before its first file, while it writes files, and before its last marker.
-    stopped = os.path.join(target, "version=000002-stopped")
+    stopped = os.path.join(target, "_versions", "000002-stopped")
     os.makedirs(os.path.join(stopped, "_temporary"))
     assert published_path(spark, target) == first
     spark.range(3).write.mode("append").parquet(stopped)

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 
 from pricekpi.operators import feeds, sheets
 from pricekpi.plans.refresh import build_refresh
-from pricekpi.sources.tables import InputTables
+from pricekpi.sources.tables import FrameTables, InputTables
 from pricekpi.streaming.feed_monitor import follow_fetch_health, follow_latest_feeds
-from pricekpi.streaming.kpi_refresh import ContinuousRefresh, FrameTables
+from pricekpi.streaming.kpi_refresh import ContinuousRefresh
 from pricekpi.streaming.sheet_ingest import ingest_sheets
 from tests.fixtures import write_tables
 
@@ -103,6 +103,6 @@ def test_late_rows_fetches_and_a_new_day_leave_no_stale_rows(spark, scratch):
         static = InputTables(spark, root)
         plan = build_refresh(FrameTables(static.series_catalog(), landed["sheet_rows"], static.index_sources(), landed["index_responses"], static.kpi_history()), day)
         assert rows(got) == rows(plan.table)
-        assert rows(job.latest(job.quarantine)) == rows(plan.quarantine)
-        sizes.append((got.count(), job.latest(job.quarantine).count()))
+        assert rows(job.quarantine.read()) == rows(plan.quarantine)
+        sizes.append((got.count(), job.quarantine.read().count()))
     assert sizes == [(0, 1), (0, 1), (4, 0), (4, 0), (0, 1)]
