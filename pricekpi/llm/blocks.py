@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import ctypes
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -31,3 +33,14 @@ def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Ta
         rest = table.slice(cuts[-1]) if len(keys) else None
     if rest is not None and len(rest):
         yield rest
+
+
+def release_memory() -> None:
+    """Gives freed memory back to the system.
+
+    Spark keeps Python workers for later tasks. What they have freed but still hold would add to the
+    memory of every stage after them.
+    """
+    pa.default_memory_pool().release_unused()
+    with contextlib.suppress(AttributeError, OSError):  # the C library may not have this function
+        ctypes.CDLL(None).malloc_trim(0)

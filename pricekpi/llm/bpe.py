@@ -25,7 +25,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricekpi.llm.blocks import text_blocks
+from pricekpi.llm.blocks import release_memory, text_blocks
 from pricekpi.llm.tables import small_batches
 
 # The split rule of byte-level BPE vocabularies.
@@ -206,6 +206,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
                 counts = pa.array([len(x) // 4 for x in ids], pa.int64())
                 yield pa.RecordBatch.from_arrays([part.column(0), counts, pa.array(ids, pa.binary())], names)
         codec.cache = {}  # workers outlive their tasks, and later ones need the memory
+        release_memory()
 
     names = [id_col, "n_tokens", "ids"]
     kept = docs.select(F.col(id_col), F.col(text_col))

@@ -38,7 +38,8 @@ _UNITS += "dollars?|euros?|cents?|percent"
 _SIGNS = "%$€£°"
 # Thai, Lao, Burmese, Khmer, kana and Chinese characters: scripts written without spaces between words.
 _UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\x{20000}-\x{3ffff}"
-_WORD = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]+|[\p{{L}}\p{{M}}]"
+# Plain words come first: they are most of a text, and their pattern is the quickest.
+_WORD = rf"[A-Za-z]++(?![\p{{L}}\p{{M}}])|[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]+|[\p{{L}}\p{{M}}]"
 
 
 def _plain(text: Column) -> Column:

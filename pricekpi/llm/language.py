@@ -20,6 +20,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricekpi.llm.blocks import release_memory
 from pricekpi.llm.tables import small_batches
 
 UNDETERMINED = "und"
@@ -28,18 +29,32 @@ ORDER, BUCKETS = 4, 1 << 16
 #: Added to every n-gram count, so that n-grams unseen in a language keep a small likelihood.
 SMOOTHING = 0.5
 MAX_STEPS, TOLERANCE = 40, 1e-3
+#: Bytes of a text whose n-grams are counted at a time.
+_PART = 1 << 18
 
 _LETTER = regex.compile(r"\p{L}")
 # ASCII characters other than letters become spaces; bytes of longer characters stay.
 _LETTERS_ONLY = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
 
-def ngram_buckets(text: str) -> np.ndarray:
-    """The bucket of each n-gram of the lower-cased text, in order; words are set off by one space."""
-    letters = b" " + b" ".join(text.lower().encode(errors="replace").translate(_LETTERS_ONLY).split()) + b"   "
-    b = np.frombuffer(letters, np.uint8).astype(np.uint32)
-    grams = b[:-3] | b[1:-2] << np.uint32(8) | b[2:-1] << np.uint32(16) | b[3:] << np.uint32(24)
-    return (grams * np.uint32(2654435761)) >> np.uint32(16)
+def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of the n-grams of the lower-cased text, and how many it has of each.
+
+    Words are set off by one space. Memory beyond the text's own follows the buckets, not the text.
+    """
+    spaced = b" " + text.lower().encode(errors="replace").translate(_LETTERS_ONLY) + b" "
+    letters = np.frombuffer(spaced, np.uint8)
+    letters = letters[np.append(True, (letters[1:] != 32) | (letters[:-1] != 32))].tobytes() + b"  "
+    total = np.zeros(BUCKETS, np.int64) if len(letters) > _PART else None
+    for start in range(0, len(letters) - 3, _PART):
+        b = np.frombuffer(letters[start : start + _PART + 3], np.uint8).astype(np.uint32)
+        grams = b[:-3] | b[1:-2] << np.uint32(8) | b[2:-1] << np.uint32(16) | b[3:] << np.uint32(24)
+        buckets = (grams * np.uint32(2654435761)) >> np.uint32(16)
+        if total is None:
+            return np.unique(buckets, return_counts=True)
+        total += np.bincount(buckets, minlength=BUCKETS)
+    seen = np.flatnonzero(total)
+    return seen, total[seen]
 
 
 def language_profiles(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -51,13 +66,15 @@ def language_profiles(labelled: DataFrame, text_col: str = "text", lang_col: str
             for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 if lang not in counts:
                     counts[lang] = np.zeros(BUCKETS, np.int64)
-                counts[lang] += np.bincount(ngram_buckets(text), minlength=BUCKETS)
+                buckets, n = ngram_counts(text)
+                counts[lang][buckets] += n
         for lang, n in counts.items():
             seen = np.flatnonzero(n)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([lang] * len(seen), pa.string()), pa.array(seen, pa.int64()), pa.array(n[seen])],
                 ["lang", "bucket", "n"],
             )
+        release_memory()
 
     small_batches(labelled.sparkSession)
     both = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(text_col, lang_col)
@@ -80,37 +97,38 @@ class MixtureModel:
         """The selected languages with their shares of the text, the largest first; empty if undetermined."""
         if not self.languages or not _LETTER.search(text):
             return {}
-        p = self.likelihood[ngram_buckets(text)]
+        buckets, n = ngram_counts(text)
+        p = self.likelihood[buckets]
         # Neighbouring n-grams overlap, so they count as a fraction of that many observations.
-        weight, penalty = 1 / ORDER, 0.5 * math.log(max(2, len(p) / ORDER)) + 1
-        single = np.log(p).sum(axis=0) * weight
+        weight, penalty = 1 / ORDER, 0.5 * math.log(max(2, n.sum() / ORDER)) + 1
+        single = n @ np.log(p) * weight
         best = int(np.argmax(single))
         chosen, value, share = [best], single[best], np.array([1.0])
         if len(self.languages) > 1:
-            theta, fit = _mixture(p)
+            theta, fit = _mixture(p, n)
             order = np.argsort(-theta, kind="stable")
             for k in range(2, len(self.languages) + 1):
                 # No set does better than all languages together, so larger sets are tried only while they can win.
                 if fit * weight - penalty * (k - 1) <= value:
                     break
                 some = order[:k]
-                theta_k, fit_k = _mixture(p[:, some])
+                theta_k, fit_k = _mixture(p[:, some], n)
                 if fit_k * weight - penalty * (k - 1) > value:
                     chosen, value, share = some.tolist(), fit_k * weight - penalty * (k - 1), theta_k
         ranked = sorted(zip(chosen, share.tolist(), strict=True), key=lambda x: (-x[1], x[0]))
         return {self.languages[i]: min(1.0, s) for i, s in ranked}
 
 
-def _mixture(p: np.ndarray) -> tuple[np.ndarray, float]:
-    """Shares that maximise the likelihood of the rows of `p`, and the log-likelihood."""
+def _mixture(p: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, float]:
+    """Shares that maximise the likelihood of the rows of `p`, each seen `n` times, and the log-likelihood."""
     theta = np.full(p.shape[1], 1 / p.shape[1])
     for _ in range(MAX_STEPS):
-        new = theta * ((1 / (p @ theta)) @ p) / len(p)
+        new = theta * ((n / (p @ theta)) @ p) / n.sum()
         moved = np.abs(new - theta).max()
         theta = new
         if moved < TOLERANCE:
             break
-    return theta, float(np.log(p @ theta).sum())
+    return theta, float(n @ np.log(p @ theta))
 
 
 def language_of(model: MixtureModel) -> Callable[[Column], Column]:
@@ -124,6 +142,7 @@ def language_of(model: MixtureModel) -> Callable[[Column], Column]:
         top = [next(iter(x.items()), (UNDETERMINED, 0.0)) for x in found]
         mixed = [[{"lang": lang, "share": share} for lang, share in x.items()] for x in found]
         columns = [pa.array([t[0] for t in top], pa.string()), pa.array([t[1] for t in top], pa.float64())]
+        release_memory()
         return pa.StructArray.from_arrays([*columns, pa.array(mixed, mixture)], ["lang_pred", "score", "languages"])
 
     return identify

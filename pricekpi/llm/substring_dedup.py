@@ -17,6 +17,7 @@ equal ids do not remove from one another. Other columns stay in the returned row
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -24,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricekpi.llm.blocks import release_memory
 from pricekpi.llm.tables import counted_broadcast, small_batches, stored
 from pricekpi.llm.words import Words, mixed
 
@@ -190,6 +192,8 @@ def repeated_spans(docs: DataFrame, id_col: str, text_col: str, window: int = WI
                     rows, size = [], 0
         if rows:
             yield from flush()
+        rows = []
+        release_memory()
 
     def meet(table: pa.Table) -> pa.Table:
         runs, heads, covered = [], [], []
@@ -201,6 +205,8 @@ def repeated_spans(docs: DataFrame, id_col: str, text_col: str, window: int = WI
         if runs:
             covered.append(_repeated_windows(runs, np.concatenate(heads), window))
         found = _touching(np.concatenate(covered))
+        runs, heads, covered = [], [], []
+        release_memory()
         return pa.table({c: found[c] for c in _SPAN.names})
 
     given = docs.where(F.col(id_col).isNotNull() & (F.length(text_col) > 0)).select(
@@ -218,32 +224,54 @@ def repeated_spans(docs: DataFrame, id_col: str, text_col: str, window: int = WI
     return by_doc.withColumn("spans", F.aggregate("spans", none, _joined))
 
 
-def without_spans(text: str, spans: list[dict] | None, window: int = WINDOW) -> tuple[int, int, str]:
-    """Number of words, number removed, and the words left, joined by single spaces."""
+def without_spans(text: str, spans: list[dict] | None, window: int = WINDOW, layout: bool = False) -> tuple[int, int, str]:
+    """Number of words, number removed, and the words left, joined by single spaces or with their own white space."""
     words = text.encode().split()
     if not spans:
-        return len(words), 0, b" ".join(words).decode()
+        return len(words), 0, text if layout else b" ".join(words).decode()
     change = np.zeros(len(words) + 1, np.int64)
     for s in spans:
         change[s["at"]] += 1
         change[s["at"] + s["windows"] + window - 1] -= 1
-    kept = [w for w, c in zip(words, np.cumsum(change)[:-1].tolist(), strict=True) if not c]
+    gone = np.cumsum(change)[:-1] > 0
+    if layout:
+        return len(words), int(gone.sum()), _cut_out(text.encode(), gone)
+    kept = [w for w, g in zip(words, gone.tolist(), strict=True) if not g]
     return len(words), len(words) - len(kept), b" ".join(kept).decode()
 
 
+def _cut_out(text: bytes, gone: np.ndarray) -> str:
+    """The text without some of its words. White space stays as it is, but where words are gone only the
+    side with more line breaks is left of it, or the text's own beginning or end."""
+    at = np.array([m.span() for m in re.finditer(rb"[^\x20\x09-\x0d]+", text)], np.int64).reshape(-1, 2)
+    edge = np.diff(gone, prepend=False, append=False)
+    first, after = np.flatnonzero(edge)[::2], np.flatnonzero(edge)[1::2]
+    out, done = [], 0
+    for a, b in zip(first.tolist(), after.tolist(), strict=True):
+        before = text[at[a - 1, 1] if a else 0 : at[a, 0]]
+        behind = text[at[b - 1, 1] : at[b, 0] if b < len(at) else len(text)]
+        at_end = b == len(at)
+        gap = behind if at_end else before if a == 0 else max(before, behind, key=lambda s: s.count(b"\n"))
+        out += [text[done : at[a, 0] - len(before)], gap]
+        done = at[b - 1, 1] + len(behind)
+    return b"".join([*out, text[done:]]).decode()
+
+
 def remove_repeats(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW, layout: bool = False
 ) -> DataFrame:
     """Per input row: the row itself as a struct, and `left` with n_words, n_removed and kept_text.
 
-    kept_text holds the words that are left, joined by single spaces.
+    kept_text holds the words that are left, joined by single spaces. With `layout` it is the text itself
+    without the words removed: line breaks and indentation of all that is left stay.
     """
     spans = stored(repeated_spans(docs, id_col, text_col, window), "repeated-spans")
 
     @F.arrow_udf("n_words long, n_removed long, kept_text string")
     def strip(texts: pa.Array, found: pa.Array) -> pa.Array:
-        rows = [without_spans(t.as_py() or "", s.as_py(), window) for t, s in zip(texts, found, strict=True)]
+        rows = [without_spans(t.as_py() or "", s.as_py(), window, layout) for t, s in zip(texts, found, strict=True)]
         columns = [pa.array([r[k] for r in rows], kind) for k, kind in enumerate((pa.int64(), pa.int64(), pa.string()))]
+        release_memory()
         return pa.StructArray.from_arrays(columns, ["n_words", "n_removed", "kept_text"])
 
     rows = docs.select(F.struct("*").alias("row"))

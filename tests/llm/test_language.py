@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 from pricekpi.llm.language import MixtureModel, language_of, language_profiles
 
@@ -36,3 +37,19 @@ def test_undetermined_texts(spark):
 def test_no_labelled_texts(spark):
     none = MixtureModel(language_profiles(spark.createDataFrame([], "text string, lang string")))
     assert none.shares("some text") == {}
+
+
+def test_long_texts_need_little_more_memory_than_short_ones(spark):
+    known = model(spark)
+    passage = prose("aa", 3000, 5) + " " + prose("bb", 3000, 6) + " "
+
+    def measured(text: str) -> tuple[dict, int]:
+        tracemalloc.start()
+        shares = known.shares(text)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return shares, peak
+
+    (short, few), (long, many) = measured(passage * 10), measured(passage * 300)
+    assert many - few < 6 * 300 * len(passage)
+    assert short.keys() == long.keys() and all(abs(short[x] - long[x]) < 0.01 for x in short)

@@ -58,7 +58,10 @@ def test_rows_with_repeated_and_missing_ids_are_judged_one_by_one(spark, tmp_pat
     ]
     spark.createDataFrame([(1, question), (2, words(3, 30))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_chars", F.length("text").cast("long"))
+    docs = docs.withColumn("row_key", F.concat(F.lit("k"), F.length("text")))
     for stage in (corpus_pipeline.one_of_near_duplicates, corpus_pipeline.without_repeated_passages, corpus_pipeline.without_benchmark_leaks):
         docs = stage(spark, docs, str(tmp_path))
     expected = [(1, words(10, 50)), rows[2], (None, words(12, 50)), (3, words(14, 50))]
-    assert sorted(((r.doc_id, r.text) for r in docs.collect()), key=str) == sorted(expected, key=str)
+    found = docs.collect()
+    assert sorted(((r.doc_id, r.text) for r in found), key=str) == sorted(expected, key=str)
+    assert all(r.row_key[0] == "k" for r in found)

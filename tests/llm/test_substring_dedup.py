@@ -35,6 +35,15 @@ def test_against_comparing_all_windows(spark):
     assert sum(r[1][1] for r in result) > 100
 
 
+def test_layout_outside_removed_passages_stays(spark):
+    passage = " ".join(map(str, range(30)))
+    text = f"# Heading\n\n  indented é line\n\n{passage}\n\tnext\tline\n" + passage.replace(" ", "\n") + "\n\nend \n"
+    docs = spark.createDataFrame([(1, passage), (2, text), (3, " kept \n as it is ")], "doc_id long, text string")
+    left = {r.row.doc_id: r.left for r in remove_repeats(docs, layout=True).collect()}
+    assert left[2].kept_text == "# Heading\n\n  indented é line\n\n\tnext\tline\n\nend \n".replace("\n\n\tnext", "\n\nnext")
+    assert (left[2].n_removed, left[1].kept_text, left[3].kept_text) == (60, passage, " kept \n as it is ")
+
+
 def test_null_and_repeated_ids_and_clashing_columns(spark):
     text = " ".join(map(str, range(20)))
     rows = [(None, text, "a"), (5, text, "b"), (5, text, "c"), (5, text + " more", "d"), (7, text, "e")]
