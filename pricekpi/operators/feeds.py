@@ -207,6 +207,22 @@ def versioned_feed(
     return stats.withColumn("factor", F.lit(1.0) + (at_anchor - at_latest) / F.lit(100.0))
 
 
+def with_month_lists(feed: DataFrame) -> DataFrame:
+    """The feed with ``month_list``, equal for versions that publish the same keys.
+
+    Which months of a series get a change depends on the months that a fetch
+    lists and on which adjusted prices are zero.  Prices have two decimals, so
+    a factor above one half never rounds one to zero: versions of an index with
+    the same months in the same order then differ in values only.
+    """
+    listed = feed.groupBy("version").agg(
+        F.array_sort(F.collect_list(F.struct("position", "month"))).alias("_months"), F.first("factor").alias("_factor")
+    )
+    own = F.when(F.col("_factor") <= 0.51, F.col("version"))
+    lists = listed.select("version", F.xxhash64("_months", own, F.col("_factor").isNull()).alias("month_list"))
+    return feed.join(lists, "version")
+
+
 def chosen_feed(
     responses: DataFrame, anchor_month: str = ANCHOR_MONTH, as_of=None, accumulated: bool = False
 ) -> DataFrame:

@@ -148,8 +148,9 @@ def priced_months(series: DataFrame, feed: DataFrame, carried: DataFrame) -> Dat
     read have no carried price, and an index without a record in ``feed``
     matches nothing.
     """
+    source = [c for c in ("source_row_no",) if c in carried.columns]
     prices = carried.filter(F.col("price").isNotNull() & F.col("kpi_month").isNotNull()).select(
-        "path", F.col("kpi_month").alias("month"), "row_no", "price"
+        "path", F.col("kpi_month").alias("month"), "row_no", "price", *source
     )
     listed = prices.join(series.select("series_id", "path", "index_code"), "path")
     return join_bounded(listed, feed, ["index_code", "month"]).withColumn(

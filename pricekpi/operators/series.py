@@ -90,35 +90,32 @@ def series_month_calendar(clean: DataFrame) -> DataFrame:
     return _calendar_rows(clean).select("path", "month", "row_no", "price")
 
 
-def price_forward_fill(clean: DataFrame, shift_months: int = 1) -> DataFrame:
+def carried_prices(clean: DataFrame, shift_months: int = 1) -> DataFrame:
     """Gap-free, carried-forward, rounded monthly prices, dated one month later.
 
     Only workbooks without an unreadable price take part.  The carried price
     is the last non-NULL price at or before the row, without limit; months
     before the first price stay NULL.  ``kpi_month`` is the month the price
-    is published under (``month`` plus ``shift_months``).
+    is published under (``month`` plus ``shift_months``), ``own_price`` the
+    row's own price and ``source_row_no`` the sheet row that the carried
+    price was read from.
     """
     cal = _calendar_rows(clean).filter(F.col("has_bad") == 0)
+    priced_row = F.when(F.col("price").isNotNull(), F.col("row_no"))
     return cal.select(
         "path",
         "month",
         "row_no",
         next_month("month", shift_months).alias("kpi_month"),
+        F.col("price").alias("own_price"),
+        F.last(priced_row, ignorenulls=True).over(_running()).alias("source_row_no"),
         round_half_even(F.last("price", ignorenulls=True).over(_running())).alias("price"),
     )
 
 
-def carried_with_sheet_price(clean: DataFrame, shift_months: int = 1) -> DataFrame:
-    """Forward-fill rows that also keep the sheet's own price (``own_price``)."""
-    cal = _calendar_rows(clean).filter(F.col("has_bad") == 0)
-    return cal.select(
-        "path",
-        "month",
-        "row_no",
-        next_month("month", shift_months).alias("kpi_month"),
-        F.col("price").alias("own_price"),
-        round_half_even(F.last("price", ignorenulls=True).over(_running())).alias("price"),
-    )
+def price_forward_fill(clean: DataFrame, shift_months: int = 1) -> DataFrame:
+    """:func:`carried_prices` without the rows' own prices and sources."""
+    return carried_prices(clean, shift_months).drop("own_price", "source_row_no")
 
 
 def price_gap_report(clean: DataFrame) -> DataFrame:
@@ -128,7 +125,7 @@ def price_gap_report(clean: DataFrame) -> DataFrame:
     rows before the first priced one are ``leading``; after it they are
     ``filled``, grouped into maximal ``runs`` of consecutive filled rows.
     """
-    rows = carried_with_sheet_price(clean)
+    rows = carried_prices(clean)
     priced = F.col("own_price").isNotNull()
     with_runs = rows.select(
         "path",

@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricekpi.operators import feeds, history, kpi, reports, series, sheets
+from pricekpi.operators import feeds, history, kpi, reports, revisions, series, sheets
 from pricekpi.plans import exports
 from pricekpi.plans.incremental import refresh_changed, with_changes
-from pricekpi.plans.publishing import publish_parquet
-from pricekpi.plans.refresh import build_refresh, build_replay, run_refresh, today
+from pricekpi.plans.publishing import AppendedTable, publish_parquet
+from pricekpi.plans.refresh import build_refresh, run_refresh, today
+from pricekpi.plans.replay import RUN_LOG, build_replay, log_runs, value_lineage
 from pricekpi.plans.workspace import fresh_folder, job_folder
 from pricekpi.sources.tables import FrameTables, InputTables, table_path
 
@@ -50,6 +51,12 @@ def sheet_repeated_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sheets.sheet_repeated_months(sheet_clean(spark, tables_dir))
 
 
+def workbook_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months that changed between one landing of a workbook and the next."""
+    tables = InputTables(spark, tables_dir)
+    return revisions.workbook_revisions(tables.sheet_archive(), tables.sheet_rows())
+
+
 def sheet_layout_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Workbooks grouped by exact header layout."""
     return sheets.sheet_layout_variants(sheet_headers(spark, tables_dir))
@@ -306,6 +313,23 @@ def kpi_refresh_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_replay(InputTables(spark, tables_dir))
 
 
+def kpi_run_log(spark: SparkSession, tables_dir: str, log_path: str | None = None) -> DataFrame:
+    """Per run and series: workbook and fetch used, and the rows inserted, replaced and kept.
+
+    Runs that the log at ``log_path`` does not have yet are appended to it.
+    """
+    log = AppendedTable(spark, log_path or fresh_folder(spark, "kpi_run_log"), RUN_LOG)
+    log_runs(InputTables(spark, tables_dir), log)
+    return log.read()
+
+
+def kpi_value_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The run, fetch and sheet row, or the history line, that every published value came from."""
+    return value_lineage(InputTables(spark, tables_dir)).select(
+        "series_id", "dt_cmdty", "cmdty_vl_rs_um", "run_date", "response_id", "factor", "path", "source_row_no", "price", "line_id"
+    )
+
+
 def kpi_refresh_next_run(
     spark: SparkSession, tables_dir: str, first_date: str = "2026-06-30", run_date: str = "2026-12-31"
 ) -> DataFrame:

@@ -4,8 +4,7 @@
 anything.  :func:`run_refresh` is the scheduled job: it refuses an output
 that overlaps an input, writes the quarantine side table and the KPI table
 as new versions that readers see once they are complete, and reports the
-written table's size.  :func:`replay_refresh` replays every
-refresh the fetch history allows, in one pass over the data.
+written table's size.
 """
 
 from __future__ import annotations
@@ -88,7 +87,7 @@ class RefreshPlan:
 
     @cached_property
     def new_rows(self) -> DataFrame:
-        return _new_rows(self.tables.series_catalog(), self.feed, self.carried).drop("version")
+        return published_rows(self.tables.series_catalog(), self.feed, self.carried).drop("version")
 
     @cached_property
     def changes(self) -> DataFrame:
@@ -128,11 +127,14 @@ def _adjusted_rows(status: DataFrame, feed: DataFrame, carried: DataFrame) -> Da
     return kpi.inflation_adjust(computable, records, carried)
 
 
-def _new_rows(catalog: DataFrame, feed: DataFrame, carried: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Rows to publish for every catalog series and every version of its index that has an anchor record."""
+def published_rows(catalog: DataFrame, feed: DataFrame, carried: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Rows to publish for every catalog series and every version of its index that has an anchor record.
+
+    ``carry`` names columns of ``feed`` or ``carried`` that the rows keep.
+    """
     series_list = catalog.select("series_id", F.col("workbook_path").alias("path"), "index_code")
     records = feed.filter(F.col("month").isNotNull() & F.col("has_anchor")).select(
-        "index_code", "version", "position", "month", "factor", *carry
+        "index_code", "version", "position", "month", "factor", *[c for c in carry if c in feed.columns and c != "factor"]
     )
     return kpi.kpi_new_rows(kpi.priced_months(series_list, records, carried), carry)
 
@@ -156,51 +158,6 @@ def build_refresh(
     return RefreshPlan(tables, run_date, feed, published)
 
 
-def replay_feed(responses: DataFrame, anchor_month: str = ANCHOR_MONTH) -> DataFrame:
-    """Every fetch version a day-by-day replay uses, as a versioned feed.
-
-    Run dates are the calendar dates of usable fetches.  On a run date an
-    index uses its latest usable fetch up to the end of that day, so the
-    fetches ever used are, per index and fetch day, the day's last usable
-    fetch.  ``run_day`` orders the versions.
-    """
-    ranked = feeds.ranked_usable(responses, ["index_code", F.to_date("fetched_at")])
-    days = ranked.filter(F.col("_rank") == 1).withColumn("run_day", F.to_date("fetched_at"))
-    return feeds.versioned_feed(days, anchor_month, carry=("run_day",))
-
-
-def build_replay(tables: InputTables, anchor_month: str = ANCHOR_MONTH) -> DataFrame:
-    """The KPI table after replaying every refresh the fetch dates allow.
-
-    Replaying run by run would rerun the whole job once per fetch day.
-    Instead every fetch version an index ever used is computed side by side
-    (each price paired with its month in each version of its index) and, per
-    key, the row of the latest run that produced it wins, which is what
-    merging each run into the previous run's output leaves.  No version can
-    be left out: a later fetch may turn a month's change into NULL, and then
-    the earlier run's row stays.  An index without a usable fetch yet, or
-    whose fetch lacks the anchor month, contributes nothing to that run.
-    ``dt_etl`` is the last run date.
-    """
-    catalog = tables.series_catalog()
-    carried = series.price_forward_fill(sheets.sheet_clean(tables.sheet_rows()))
-    feed = replay_feed(tables.index_responses(), anchor_month)
-    ordered = _new_rows(catalog, feed, carried, ("run_day",)).select(
-        "series_id",
-        "dt_cmdty",
-        "cmdty_vl_rs_um",
-        "cmdty_var_mes_perc",
-        F.datediff("run_day", F.lit("1970-01-01").cast("date")).alias("_o0"),
-        F.col("position").alias("_o1"),
-        F.col("row_no").alias("_o2"),
-    )
-    last_day = feed.agg(F.max("run_day").alias("d")).first()["d"]
-    last_run = last_day.isoformat() if last_day is not None else None
-    loaded = history.history_load(tables.kpi_history())
-    changes = kpi.upsert_changes(loaded, ordered, history.catalog_labels(catalog), last_run)
-    return changes.select(*KPI_TABLE_COLUMNS)
-
-
 @dataclass
 class RefreshResult:
     """Where a refresh wrote its tables, and the size of the KPI table."""

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pricekpi.operators.history import history_load
 from pricekpi.plans import exports, queries
 from pricekpi.plans.publishing import published_path
-from pricekpi.plans.refresh import build_refresh, build_replay, run_refresh
+from pricekpi.plans.refresh import build_refresh, run_refresh
+from pricekpi.plans.replay import build_replay
 from pricekpi.plans.single import SeriesNotComputable
 from pricekpi.sources.tables import KPI_TABLE_COLUMNS, InputTables
 from tests.fixtures import GOLDEN_FEED, GOLDEN_SHEET, feed_body, write_tables
