@@ -16,6 +16,7 @@ from pricekpi.plans import exports
 from pricekpi.plans.incremental import refresh_changed, with_changes
 from pricekpi.plans.publishing import AppendedTable, publish_parquet
 from pricekpi.plans.refresh import build_refresh, run_refresh, today
+from pricekpi.plans.repairs import build_repaired
 from pricekpi.plans.replay import RUN_LOG, build_replay, log_runs, value_lineage
 from pricekpi.plans.workspace import fresh_folder, job_folder
 from pricekpi.sources.tables import FrameTables, InputTables, table_path
@@ -362,6 +363,21 @@ def kpi_refresh_new_landings(spark: SparkSession, tables_dir: str, run_date: str
     return with_changes(refresh_changed(spark, tables, folder, run_date).table.read(), before)
 
 
+def kpi_refresh_repaired(
+    spark: SparkSession, tables_dir: str, output_path: str | None = None, run_date: str | None = None
+) -> DataFrame:
+    """The refresh with quarantined series repaired where possible.
+
+    Writes the table, each repair with its old and new value (``<output_path>_repairs``)
+    and the series that stay quarantined (``<output_path>_quarantine``).
+    """
+    output_path = output_path or fresh_folder(spark, "kpi_refresh_repaired") + "/kpi"
+    result = build_repaired(InputTables(spark, tables_dir), run_date or today(spark))
+    publish_parquet(result.repairs, f"{output_path}_repairs")
+    publish_parquet(result.quarantine, f"{output_path}_quarantine")
+    return spark.read.parquet(publish_parquet(result.table, output_path))
+
+
 def kpi_refresh_accumulated(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
     """The refresh with prices adjusted by inflation accumulated since the anchor month."""
     return build_refresh(InputTables(spark, tables_dir), run_date or today(spark), accumulated=True).table
@@ -488,7 +504,7 @@ def fetch_index_feeds(spark: SparkSession, tables_dir: str, fetch=None) -> DataF
     from pricekpi.sources.fetch import fetch_feeds
 
     landed = fresh_folder(spark, "fetch_index_feeds") + "/responses"
-    fetch_feeds(InputTables(spark, tables_dir).index_sources(), fetch).write.parquet(landed)
+    fetch_feeds(InputTables(spark, tables_dir).index_sources(), fetch).drop("attempts").write.parquet(landed)
     return spark.read.parquet(landed)
 
 

@@ -6,12 +6,14 @@ import os
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricekpi.operators import feeds
 from pricekpi.operators.history import history_load
 from pricekpi.plans.exports import CSV_COLUMNS
 from pricekpi.plans.ingest import refresh_from_sources
 from pricekpi.plans.refresh import build_refresh
+from pricekpi.plans.feed_store import FeedStore
 from pricekpi.sources.fetch import fetch_feeds
 from pricekpi.sources.tables import InputTables
 from pricekpi.sources.workbooks import read_workbooks, xlsx_first_sheet_rows
@@ -162,3 +164,17 @@ def test_bodies_that_are_not_one_json_array_are_no_feeds(spark):
     )
     found = {r.response_id: r.outcome for r in feeds.index_response_status(responses).collect()}
     assert [found[k] for k in range(len(expected))] == list(expected.values())
+
+
+def test_feed_store_keeps_each_changed_answer_once(spark, scratch):
+    # Answers made up for the test: what each address gives on the first and on the second day.
+    answers = [{"u/a": (200, "[1]", None), "u/b": (503, "busy", None)}, {"u/a": (200, "[1]", None), "u/b": (200, "[2]", None)}]
+    sources = spark.createDataFrame([("a", "u/a"), ("b", "u/b")], "index_code string, url string")
+    found = []
+    for day in answers:
+        store = FeedStore(spark, str(scratch / "store"))
+        store.record(fetch_feeds(sources, day.get, tasks=2, retries=2).withColumn("again", F.lit(False)))
+        found.append(sorted((r.url, r.attempts, r.outcome, r.stored_id is None) for r in store.fetches().collect()))
+    first = [("u/a", 1, "stored", False), ("u/b", 3, "failed", True)]
+    assert found == [first, sorted([*first, ("u/a", 1, "unchanged", False), ("u/b", 1, "stored", False)])]
+    assert sorted(r.body for r in store.bodies().collect()) == ["[1]", "[2]"]
