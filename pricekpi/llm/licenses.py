@@ -175,7 +175,29 @@ def _normalised(sentence: Column) -> Column:
     """Lower-case letters and digits only, words separated by one space; notices in one wording."""
     plain = F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
     named = F.regexp_replace(F.regexp_replace(plain, _UNDER, "under "), r"(?: licen[sc]e)?(?: see .*)?$", "")
-    return F.when(plain.rlike(_UNDER), named).otherwise(plain)
+    # "The code is MIT licensed"; the owner's name, which may also have cut the sentence in two ("Example Inc.").
+    said = F.regexp_replace(plain, r"^(?:\S+ ){1,8}?(?:is|are) (.+) licensed$", "under $1")
+    unnamed = F.regexp_replace(plain, r"^neither the names? of .* nor (?=the names? of )", "nor ")
+    return (
+        F.when(plain.rlike(_UNDER), named)
+        .when(plain.endswith(" licensed"), said)
+        .when(plain.startswith("neither "), unnamed)
+        .otherwise(plain)
+    )
+
+
+def _alternatives(sentence: Column) -> Column:
+    """A notice of several licences as one notice for each; other sentences as they are."""
+    names = F.split(F.substring(sentence, len("under ") + 1, 10**6), r" (?:or|and) (?!later\b|any later\b|at your option\b)")
+    each = F.transform(names, lambda n: F.concat(F.lit("under "), F.regexp_replace(n, r"^the | licen[sc]e$", "")))
+    return F.when(sentence.startswith("under "), F.array_union(F.array(sentence), each)).otherwise(F.array(sentence))
+
+
+def _rule_pattern(ids: list[int]) -> str:
+    """Matches the ids in order, unless the sentence that makes them another licence follows."""
+    more = {other[len(ids)] for _, other in RULES if len(other) > len(ids) and other[: len(ids)] == ids}
+    unless = "".join(f"(?!(?: (?!{ids[0]} )[0-9]+ )* {i} )" for i in more)
+    return " " + " (.* )?".join(f"{i} " for i in ids) + unless
 
 
 def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -193,7 +215,7 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     hits = (
         cuts.select("doc", "cut", F.posexplode("sentences").alias("at", "raw"))
         .where(F.length("raw") >= shortest)
-        .select("doc", "cut", "at", _normalised(F.col("raw")).alias("sentence"))
+        .select("doc", "cut", "at", F.explode(_alternatives(_normalised(F.col("raw")))).alias("sentence"))
         .join(F.broadcast(known), "sentence")
         .groupBy("doc", "cut")
         .agg(
@@ -208,7 +230,7 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     def licence(name: Column, n: int) -> Column:
         return F.struct(name.alias("licence"), F.lit(n).alias("n_sentences"))
 
-    rules = [(name, len(ids), " " + " (.* )?".join(f"{i} " for i in ids)) for name, ids in RULES]
+    rules = [(name, len(ids), _rule_pattern(ids)) for name, ids in RULES]
     by_rule = F.array(*(F.when(F.col("sequence").rlike(pattern), licence(F.lit(name), n)) for name, n, pattern in rules))
     matched = F.concat(F.transform("named", lambda name: licence(name, 1)), F.array_compact(by_rule))
     found = sequences.select("doc", F.explode(matched).alias("found"))

@@ -86,14 +86,14 @@ def link_replies(messages: DataFrame, id_col: str = "message_id", text_col: str
         messages.where(F.col(id_col).isNotNull())
         .groupBy(F.col(id_col).alias("id"))
         .agg(F.min(text_col).alias(text_col))
+        .orderBy("id")  # before texts are parsed: sorting reads what it sorts twice
         .select(
             "id",
+            F.spark_partition_id().alias("range"),
             F.regexp_replace(F.array_join(_own(lines), "\n"), r"^\s+|\s+$", "").alias("own_text"),
             _keys(lines).alias("has"),
             _keys(_quoted(lines)).alias("quotes"),
         )
-        .orderBy("id")
-        .withColumn("range", F.spark_partition_id())
     )
     parsed = stored(parsed, "parsed-messages")
     candidates = (

@@ -70,7 +70,23 @@ License, or (at your option) any later version."""
 def test_rules_need_all_sentences_in_order(spark):
     bsd = [SENTENCES[i] for i in (16, 17, 18, 19)]
     texts = ["\n".join(bsd), "\n\n".join([*bsd[:2], "Between them.", bsd[2]]), "\n".join(bsd[::-1]), bsd[0]]
-    assert found(spark, texts) == {(0, "BSD-2-Clause", 3), (0, "BSD-3-Clause", 4), (1, "BSD-2-Clause", 3)}
+    texts += [texts[0].replace("the copyright holder", owner) for owner in ("Example Inc.", "the University of Somewhere")]
+    texts.append(texts[0] + "\n\n" + "\n".join(bsd[:3]))  # one text of each
+    expected = {(i, "BSD-3-Clause", 4) for i in (0, 4, 5, 6)} | {(i, "BSD-2-Clause", 3) for i in (1, 6)}
+    assert found(spark, texts) == expected
+
+
+def test_notices_of_several_licences(spark):
+    both = {"MIT", "Apache-2.0"}
+    texts = {
+        "# SPDX-License-Identifier: MIT OR Apache-2.0": both,
+        "This crate is dual-licensed under MIT or Apache-2.0.": both,
+        "Licensed under the MIT License and the Apache License, Version 2.0.": both,
+        "The code is MIT licensed.": {"MIT"},
+        "Licensed under GPL-2.0 or later.": {"GPL-2.0-or-later"},
+        "He is fully licensed.": set(),
+    }
+    assert found(spark, list(texts)) == {(i, name, 1) for i, names in enumerate(texts.values()) for name in names}
 
 
 def test_odd_rows(spark):
