@@ -93,7 +93,13 @@ def find_leaks(
     enough = stored(enough, "template-leaks")
     suspects = counted_broadcast(enough.select("doc").distinct())
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).join(suspects, "doc")
-    texts = texts.select("doc", template(F.col("text")).alias("words"), values(F.col("text")).alias("values"))
+    # Never null: Spark would look for nulls first, and so parse all texts before it joins the few suspects.
+    none = F.array().cast("array<string>")
+    texts = texts.select(
+        "doc",
+        F.coalesce(template(F.col("text")), none).alias("words"),
+        F.coalesce(values(F.col("text")), none).alias("values"),
+    )
 
     def part(column: str, start: str) -> Column:
         return F.slice(column, F.col(start) + 1, window)
