@@ -7,7 +7,8 @@ on what is left of it.
 Windows are not sent around one by one. Each window has a minimiser, the smallest hash among its
 word pairs, and neighbouring windows mostly share it. Such a run of windows (a super-k-mer) travels
 as one packed string to the bucket of its minimiser, where equal windows meet and sorting finds the
-smallest id of each. A task first compares the runs of its own documents: an equal run in a later
+smallest id of each. Where a minimiser is so common that its bucket would stand out, a second one, of longer
+phrases, parts its windows. A task first compares the runs of its own documents: an equal run in a later
 document is known to be repeated, so that only one copy leaves the task, however often a passage
 occurs.
 
@@ -34,8 +35,14 @@ WINDOW = 13
 GATHERED_BYTES, HASHED_BYTES = 4_000_000, 1_000_000
 #: Buckets for each shuffle partition: a bucket is held in memory whole.
 BUCKETS_PER_PARTITION = 16
+#: A minimiser is common if its windows would fill so many average buckets; it is looked for in so many documents
+#: for each shuffle partition.
+COMMON, SAMPLED_PER_PARTITION = 4, 20
+#: Words of the phrases that part the windows of a common minimiser.
+PHRASE = 6
 
 _PACKED = "bucket int, size long, words binary, heads binary, n_covered long, covered binary"
+_SENT = ["size", "words", "heads", "n_covered", "covered"]
 _SPAN = np.dtype([("doc", "<i8"), ("crc", "<i8"), ("at", "<i4"), ("windows", "<i4")])
 
 
@@ -71,16 +78,31 @@ def _from_columns(packed: bytes, n: int) -> np.ndarray:
     return out
 
 
-def _runs(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of windows with one minimiser: first word, number of windows, minimiser."""
-    valid = words.inside(window)
-    if not valid.any():
-        return (np.empty(0, np.int64),) * 2 + (np.empty(0, np.uint64),)
-    low, width, reach = words.window_hashes(2), 1, window - 1
+def _smallest(hashes: np.ndarray, reach: int) -> np.ndarray:
+    """The smallest of the `reach` hashes from each one on."""
+    width = 1
     while width < reach:
         step = min(width, reach - width)
-        low = np.minimum(low[: len(low) - step], low[step:])
+        hashes = np.minimum(hashes[: len(hashes) - step], hashes[step:])
         width += step
+    return hashes
+
+
+def _runs(words: Words, window: int, common: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of windows with one minimiser: first word, number of windows, minimiser.
+
+    Windows whose minimiser is among the `common` ones (sorted) also take the smallest hash of their longer
+    phrases, so that a frequent pair of words does not bring all its windows to one bucket.
+    """
+    valid = words.inside(window)
+    if not valid.any():
+        return (np.empty(0, np.int64),) * 2 + (np.empty(0, np.uint64),)
+    low = _smallest(words.window_hashes(2), window - 1)
+    if common is not None and len(common):
+        hot = common[np.minimum(np.searchsorted(common, low), len(common) - 1)] == low
+        if hot.any():
+            phrase = min(PHRASE, window)
+            low = np.where(hot, mixed(low ^ _smallest(words.window_hashes(phrase, seed=1), window - phrase + 1)), low)
     new = valid.copy()
     new[1:] &= ~(valid[:-1] & (low[1:] == low[:-1]))
     first = np.flatnonzero(new)
@@ -88,22 +110,29 @@ def _runs(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return first, np.bincount(run, minlength=len(first)), low[first]
 
 
-def _packed_runs(rows: list[tuple[int, int, bytes]], window: int, buckets: int) -> Iterator[dict]:
+def _text_parts(texts: list[bytes]) -> Iterator[tuple[int, int]]:
+    """Ranges of texts that are hashed together."""
+    at = 0
+    while at < len(texts):
+        stop, size = at, 0
+        while stop < len(texts) and (stop == at or size < HASHED_BYTES):
+            size += len(texts[stop])
+            stop += 1
+        yield at, stop
+        at = stop
+
+
+def _packed_runs(rows: list[tuple[int, int, bytes]], window: int, buckets: int, common: np.ndarray) -> Iterator[dict]:
     """What a task sends: by bucket, one copy of each run, and the spans known to be repeated."""
     rows.sort(key=lambda r: r[0])
     owner: dict[bytes, int] = {}
     texts: list[list[bytes]] = [[] for _ in range(buckets)]
     heads: list[list[tuple]] = [[] for _ in range(buckets)]
     repeated = []
-    at = 0
-    while at < len(rows):
-        stop, size = at, 0
-        while stop < len(rows) and (stop == at or size < HASHED_BYTES):
-            size += len(rows[stop][2])
-            stop += 1
-        part, at = rows[at:stop], stop
+    for at, stop in _text_parts([r[2] for r in rows]):
+        part = rows[at:stop]
         words = Words([r[2] for r in part])
-        first, n, low = _runs(words, window)
+        first, n, low = _runs(words, window, common)
         text = words.text[first]
         begin, end = words.start[first].tolist(), words.end[first + n + window - 2].tolist()
         offset = (first - words.first[text]).tolist()
@@ -134,27 +163,33 @@ def _packed_runs(rows: list[tuple[int, int, bytes]], window: int, buckets: int)
             }
 
 
-def _repeated_windows(runs: list[bytes], heads: np.ndarray, window: int) -> np.ndarray:
-    """Spans of the windows that also occur in a document with a smaller id."""
-    order = np.argsort(heads["doc"], kind="stable")
-    heads = heads[order]
-    words = Words([runs[i] for i in order.tolist()])
+def _windows(runs: bytes, first_run: int, window: int) -> tuple[np.ndarray, ...]:
+    """Of each window in the runs: two hashes, the number of its run, and its place in that."""
+    words = Words([runs])
     at = np.flatnonzero(words.inside(window))
-    one, two = words.window_hashes(window)[at], words.window_hashes(window, seed=1)[at]
     run = words.text[at]
-    by_hash = np.argsort(one, kind="stable")  # documents stay in ascending order
-    a, b = one[by_hash], two[by_hash]
+    place = (at - words.first[run]).astype(np.int32)
+    return words.window_hashes(window)[at], words.window_hashes(window, seed=1)[at], (run + first_run).astype(np.int32), place
+
+
+def _repeated_windows(parts: list[tuple[np.ndarray, ...]], heads: np.ndarray) -> np.ndarray:
+    """Spans of the windows that also occur in a document with a smaller id."""
+    one, two, run, place = (np.concatenate(column) for column in zip(*parts, strict=True))
+    parts.clear()
+    order = np.argsort(one)
+    a, b = one[order], two[order]
     new = np.append(True, a[1:] != a[:-1])
     if (~new[1:] & (b[1:] != b[:-1])).any():  # two windows with one 64-bit hash
-        by_hash = np.lexsort((np.arange(len(at)), two, one))
-        a, b = one[by_hash], two[by_hash]
+        order = np.lexsort((two, one))
+        a, b = one[order], two[order]
         new = np.append(True, (a[1:] != a[:-1]) | (b[1:] != b[:-1]))
-    doc = heads["doc"][run[by_hash]]
-    smallest = doc[np.flatnonzero(new)][np.cumsum(new) - 1]
-    hit = np.sort(by_hash[doc > smallest])
+    del one, two, a, b
+    doc = heads["doc"][run[order]]
+    groups = np.flatnonzero(new)
+    smallest = np.minimum.reduceat(doc, groups)
+    hit = order[doc > np.repeat(smallest, np.diff(groups, append=len(doc)))]
     head = heads[run[hit]]
-    offset = at[hit] - words.first[run[hit]]
-    return _spans(head["doc"], head["crc"], head["at"] + offset, np.ones(len(hit), np.int32))
+    return _spans(head["doc"], head["crc"], head["at"] + place[hit], np.ones(len(hit), np.int32))
 
 
 def _joined(spans: Column, following: Column) -> Column:
@@ -166,15 +201,46 @@ def _joined(spans: Column, following: Column) -> Column:
     return F.when(end >= following["at"], extended).otherwise(F.concat(spans, F.array(following)))
 
 
+def _common_minimisers(texts: DataFrame, n_docs: int, window: int, buckets: int) -> np.ndarray:
+    """Minimisers that alone would fill a few average buckets, sorted; there can be fewer than `buckets` of them.
+
+    Like the bounds of a sort by ranges, they are estimated from a sample, which grows with the number of
+    partitions. They only decide where windows meet, not what is found.
+    """
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            split = [b" ".join(t.as_py().split()) for t in batch.column("text")]
+            for at, stop in _text_parts(split):
+                _, n, low = _runs(Words(split[at:stop]), window)
+                found, run = np.unique(low, return_inverse=True)
+                windows = np.bincount(run, n, len(found)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(windows)], ["low", "windows"])
+
+    share = buckets / BUCKETS_PER_PARTITION * SAMPLED_PER_PARTITION / max(1, n_docs)
+    sample = texts.sample(share, seed=0) if share < 1 else texts
+    counts = sample.mapInArrow(count, "low long, windows long").groupBy("low").agg(F.sum("windows").alias("n"))
+    counts = stored(counts, "minimisers")
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    common = counts.where(F.col("n") * buckets > COMMON * total).select("low").toPandas()["low"]
+    return np.sort(common.to_numpy(np.int64).view(np.uint64))
+
+
 def repeated_spans(docs: DataFrame, id_col: str, text_col: str, window: int = WINDOW) -> DataFrame:
     """Where documents repeat earlier ones: (doc, crc, spans), a span being a first word and its windows."""
     small_batches(docs.sparkSession)
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = partitions * BUCKETS_PER_PARTITION
+    given = docs.where(F.col(id_col).isNotNull() & (F.length(text_col) > 0)).select(
+        F.col(id_col).cast("long").alias("doc"),
+        F.encode(text_col, "UTF-8").alias("text"),
+        F.crc32(F.encode(text_col, "UTF-8")).alias("crc"),
+    )
+    common = _common_minimisers(given.select("text"), docs.count(), window, buckets)
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def flush() -> Iterator[pa.RecordBatch]:
-            for packed in _packed_runs(rows, window, buckets):
+            for packed in _packed_runs(rows, window, buckets, common):
                 yield pa.RecordBatch.from_pylist([packed], schema)
 
         schema = pa.schema(
@@ -195,25 +261,23 @@ def repeated_spans(docs: DataFrame, id_col: str, text_col: str, window: int = WI
         rows = []
         release_memory()
 
-    def meet(table: pa.Table) -> pa.Table:
-        runs, heads, covered = [], [], []
-        for row in table.to_pylist():
-            if row["size"]:
-                runs += pa.decompress(row["words"], row["size"], codec="zstd", asbytes=True).split(b"\n")
-                heads.append(_from_columns(row["heads"], len(row["heads"]) // _SPAN.itemsize))
-            covered.append(_from_columns(row["covered"], row["n_covered"]))
-        if runs:
-            covered.append(_repeated_windows(runs, np.concatenate(heads), window))
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, heads, covered, n_runs = [], [], [], 0
+        for batch in batches:
+            for size, words, head, n_covered, known in zip(*(batch.column(c) for c in _SENT), strict=True):
+                covered.append(_from_columns(known.as_py(), n_covered.as_py()))
+                if size.as_py():
+                    runs = pa.decompress(words.as_buffer(), size.as_py(), codec="zstd", asbytes=True)
+                    parts.append(_windows(runs, n_runs, window))
+                    heads.append(_from_columns(head.as_py(), len(head.as_py()) // _SPAN.itemsize))
+                    n_runs += len(heads[-1])
+        if parts:
+            covered.append(_repeated_windows(parts, np.concatenate(heads)))
         found = _touching(np.concatenate(covered))
-        runs, heads, covered = [], [], []
+        parts, heads, covered = [], [], []
         release_memory()
-        return pa.table({c: found[c] for c in _SPAN.names})
+        yield pa.RecordBatch.from_pydict({c: found[c] for c in _SPAN.names})
 
-    given = docs.where(F.col(id_col).isNotNull() & (F.length(text_col) > 0)).select(
-        F.col(id_col).cast("long").alias("doc"),
-        F.encode(text_col, "UTF-8").alias("text"),
-        F.crc32(F.encode(text_col, "UTF-8")).alias("crc"),
-    )
     spans = (
         given.mapInArrow(send, _PACKED)
         .groupBy("bucket")

@@ -31,7 +31,7 @@ _DOWN = _powers(pow(_BASE, -1, 1 << 64), _SEGMENT)
 
 
 class Words:
-    """The words of texts whose words are joined by single spaces.
+    """The words of texts whose words are joined by single spaces; texts may come joined by line feeds.
 
     `start` and `end` are byte positions in `buffer`, `text` is the index of each word's text, and
     `first` gives the index of each text's first word (with the total at the end).
@@ -42,10 +42,11 @@ class Words:
         b = np.frombuffer(self.buffer, np.uint8)
         stops = np.flatnonzero((b == 10) | (b == 32))
         starts = np.concatenate([[0], stops[:-1] + 1]).astype(np.int64)
-        text = np.searchsorted(np.flatnonzero(b == 10), stops)
+        text_ends = np.flatnonzero(b == 10)
+        text = np.searchsorted(text_ends, stops)
         full = stops > starts
         self.start, self.end, self.text = starts[full], stops[full], text[full]
-        self.first = np.searchsorted(self.text, np.arange(len(texts) + 1))
+        self.first = np.searchsorted(self.text, np.arange(len(text_ends) + 1))
         self.hash = self._hashes(b)
 
     def _hashes(self, b: np.ndarray) -> np.ndarray:

@@ -1,6 +1,9 @@
 import random
 
-from pricekpi.llm.substring_dedup import WINDOW, remove_repeats
+import numpy as np
+
+from pricekpi.llm.substring_dedup import WINDOW, _runs, remove_repeats
+from pricekpi.llm.words import Words
 
 
 def expected(rows: list[tuple]) -> dict:
@@ -51,3 +54,29 @@ def test_null_and_repeated_ids_and_clashing_columns(spark):
     left = {r.row.spans: r.left.n_removed for r in remove_repeats(docs).collect()}
     assert left == {"a": 0, "b": 0, "c": 0, "d": 0, "e": 20}
     assert found(docs.limit(0)) == []
+
+
+def _often_smallest() -> str:
+    """A pair of words with so small a hash that it is the minimiser of most windows that have it."""
+    return min((f"of {i}" for i in range(2000)), key=lambda pair: Words([pair.encode()]).window_hashes(2)[0])
+
+
+def test_windows_of_a_common_minimiser_are_spread():
+    draw, pair = random.Random(5), _often_smallest()
+    words = Words([" ".join(f"{pair} {draw.randint(0, 10**6)}" for _ in range(60)).encode() for _ in range(200)])
+
+    def largest_share(common: np.ndarray | None = None) -> float:
+        _, n, low = _runs(words, WINDOW, common)
+        assert n.sum() == 200 * (180 - WINDOW + 1)
+        return np.bincount(np.unique(low, return_inverse=True)[1], n).max() / n.sum()
+
+    assert largest_share() > 0.9
+    assert largest_share(Words([pair.encode()]).window_hashes(2)) < 0.01
+
+
+def test_passage_around_a_common_pair(spark):
+    draw, pair = random.Random(6), _often_smallest()
+    rows = [(i, " ".join(f"{pair} {draw.randint(0, 300)}" for _ in range(60))) for i in range(300)]
+    rows += [(i + 300, f"new {rows[i][1]} words") for i in range(0, 300, 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(7)
+    assert dict(found(docs)) == expected(rows)
