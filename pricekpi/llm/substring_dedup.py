@@ -163,9 +163,9 @@ def _packed_runs(rows: list[tuple[int, int, bytes]], window: int, buckets: int,
             }
 
 
-def _windows(runs: bytes, first_run: int, window: int) -> tuple[np.ndarray, ...]:
+def _windows(runs: list[bytes], first_run: int, window: int) -> tuple[np.ndarray, ...]:
     """Of each window in the runs: two hashes, the number of its run, and its place in that."""
-    words = Words([runs])
+    words = Words(runs)
     at = np.flatnonzero(words.inside(window))
     run = words.text[at]
     place = (at - words.first[run]).astype(np.int32)
@@ -262,19 +262,24 @@ def repeated_spans(docs: DataFrame, id_col: str, text_col: str, window: int = WI
         release_memory()
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, heads, covered, n_runs = [], [], [], 0
+        parts, heads, covered = [], [], []
+        runs, size, n_runs, n_hashed = [], 0, 0, 0
         for batch in batches:
-            for size, words, head, n_covered, known in zip(*(batch.column(c) for c in _SENT), strict=True):
-                covered.append(_from_columns(known.as_py(), n_covered.as_py()))
-                if size.as_py():
-                    runs = pa.decompress(words.as_buffer(), size.as_py(), codec="zstd", asbytes=True)
-                    parts.append(_windows(runs, n_runs, window))
-                    heads.append(_from_columns(head.as_py(), len(head.as_py()) // _SPAN.itemsize))
-                    n_runs += len(heads[-1])
+            for n_bytes, words, head, n_covered, known in zip(*(batch.column(c).to_pylist() for c in _SENT), strict=True):
+                covered.append(_from_columns(known, n_covered))
+                if n_bytes:
+                    runs.append(pa.decompress(words, n_bytes, codec="zstd", asbytes=True))
+                    heads.append(_from_columns(head, len(head) // _SPAN.itemsize))
+                    size, n_runs = size + n_bytes, n_runs + len(heads[-1])
+                if size >= HASHED_BYTES:
+                    parts.append(_windows(runs, n_hashed, window))
+                    runs, size, n_hashed = [], 0, n_runs
+        if runs:
+            parts.append(_windows(runs, n_hashed, window))
         if parts:
             covered.append(_repeated_windows(parts, np.concatenate(heads)))
         found = _touching(np.concatenate(covered))
-        parts, heads, covered = [], [], []
+        parts, heads, covered, runs = [], [], [], []
         release_memory()
         yield pa.RecordBatch.from_pydict({c: found[c] for c in _SPAN.names})
 
