@@ -36,7 +36,7 @@ CHUNK = re.compile(rf"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 _BEYOND_LATIN = re.compile("[\u0530-\U0010ffff]")
 
 #: Characters encoded together, and chunks remembered by a worker: these bound its memory.
-BLOCK_CHARS = 4_000_000
+BLOCK_CHARS = 1_000_000
 CACHED_CHUNKS = 200_000
 
 _NO_RANK = np.iinfo(np.int64).max

@@ -9,9 +9,9 @@ from pricekpi.plans.workspace import fresh_folder
 
 #: Rows of at most a few hundred bytes that are sent to every executor.
 BROADCAST_ROWS = 200_000
-#: Documents that Spark hands to Python at once.
-BATCH_ROWS = 1000
-_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+#: Documents that Spark hands to Python at once, and about how many bytes of them.
+BATCH_ROWS, BATCH_BYTES = 1000, 8_000_000
+_BATCH_SETTING, _BYTES_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch", "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def small_batches(spark: SparkSession) -> None:
@@ -21,6 +21,7 @@ def small_batches(spark: SparkSession) -> None:
     """
     if not 0 < int(spark.conf.get(_BATCH_SETTING)) <= BATCH_ROWS:
         spark.conf.set(_BATCH_SETTING, str(BATCH_ROWS))
+        spark.conf.set(_BYTES_SETTING, str(BATCH_BYTES))
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
