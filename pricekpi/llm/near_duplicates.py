@@ -6,8 +6,9 @@ their union, and a group is everything that links reach.
 
 Documents with equal sets form a class, and one of each class goes on. It descends several
 independent trees: at every node it follows selected minwise tokens of its set, so that similar
-documents keep meeting. Small nodes are compared exhaustively by their signatures; larger ones branch
-again. What may be similar is gathered into candidate groups, and links are confirmed there on full
+documents keep meeting. Small nodes are compared exhaustively by their signatures. In larger ones, the
+first document connects all that are like it; the others meet every member in blocks, or branch again
+first if they are many. What may be similar is gathered into candidate groups, and links are confirmed there on full
 sets. Candidate groups beyond a bounded size are compared block by block.
 
 Texts without words have an empty set and no links. Rows with a null id are kept and not linked. Rows
@@ -17,10 +18,11 @@ with equal ids are one document to the links. Only id and text are read.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricekpi.llm.blocks import release_memory, sorted_groups, text_blocks
@@ -33,10 +35,13 @@ SHINGLE = 5
 PERCENT = 75
 #: Minwise tokens in a signature. An estimate from them is off by 0.18 (four deviations) at most.
 SIGNATURE, SLACK = 96, 0.18
+#: Equal tokens from which on two documents may be similar.
+LEAST_EQUAL = (PERCENT / 100 - SLACK) * SIGNATURE
 #: With 24 trees of depth 3, a pair at the threshold misses every node once in 500,000 cases.
 TREES, DEPTH = 24, 3
-#: Documents compared exhaustively in a node; levels that larger nodes branch further.
-NODE, LEVELS = 1000, 3
+#: Documents compared exhaustively in a node; levels that larger nodes branch further, and into how many nodes
+#: each time. With three, a pair at the threshold gets through a level in 98 of 100 cases.
+NODE, LEVELS, BRANCHES = 1000, 3, 3
 #: Documents of a candidate group that one task compares on full sets.
 BLOCK = 2000
 
@@ -109,18 +114,24 @@ def _roots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _branches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The next nodes of documents in large nodes: a node selects one token, every third node two."""
+    """The next nodes of documents in large nodes: a node selects `BRANCHES` tokens."""
     for batch in batches:
         node = np.asarray(batch.column(0)).view(np.uint64)
         tokens = _signatures(batch.column(2))
-        for turn in (1, 2):
+        for turn in range(1, BRANCHES + 1):
             drawn = mixed(node + np.uint64(turn))
-            some = np.flatnonzero((drawn >> np.uint64(32)) % np.uint64(3) == 0) if turn == 2 else np.arange(len(node))
-            k = (drawn[some] % np.uint64(SIGNATURE)).astype(np.int64)
-            below = mixed(drawn[some] ^ tokens[some, k].astype(np.uint64))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(below.view(np.int64)), batch.column(1).take(pa.array(some))], ["node", "doc"]
-            )
+            k = (drawn % np.uint64(SIGNATURE)).astype(np.int64)
+            below = mixed(drawn ^ tokens[np.arange(len(node)), k].astype(np.uint64))
+            yield pa.RecordBatch.from_arrays([pa.array(below.view(np.int64)), batch.column(1)], ["node", "doc"])
+
+
+def _like_leader(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Whether each member of a node may be similar to the node's first document."""
+    for batch in batches:
+        same = (_signatures(batch.column(4)) == _signatures(batch.column(5))).sum(axis=1)
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns[:4], pa.array(same >= LEAST_EQUAL)], ["node", "doc", "size", "leader", "alike"]
+        )
 
 
 def _spanning(n: int, similar: Callable[[int], np.ndarray]) -> list[tuple[int, int]]:
@@ -145,14 +156,13 @@ def _spanning(n: int, similar: Callable[[int], np.ndarray]) -> list[tuple[int, i
 
 def _node_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Connects the members of each node that may be similar, going by their signatures."""
-    least = (PERCENT / 100 - SLACK) * SIGNATURE
     found: list[tuple[int, int]] = []
     for table in sorted_groups(batches, "node"):
         docs, tokens = table.column("doc").to_pylist(), _signatures(table.column("signature"))
         if len(docs) == 2:
-            links = [(0, 1)] if (tokens[0] == tokens[1]).sum() >= least else []
+            links = [(0, 1)] if (tokens[0] == tokens[1]).sum() >= LEAST_EQUAL else []
         else:
-            links = _spanning(len(docs), lambda i, t=tokens: np.flatnonzero((t == t[i]).sum(axis=1) >= least))
+            links = _spanning(len(docs), lambda i, t=tokens: np.flatnonzero((t == t[i]).sum(axis=1) >= LEAST_EQUAL))
         found += [(docs[i], docs[j]) for i, j in links]
         if len(found) > 10_000:
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found, strict=True)], ["a", "b"])
@@ -161,32 +171,53 @@ def _node_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found, strict=True)], ["a", "b"])
 
 
+def _blocks(members: DataFrame) -> DataFrame:
+    """Blocks (node, doc) in which every member of a large node meets all members that are not like its leader.
+
+    Members that are like the leader are connected by it and need not meet each other.
+    """
+    rest_parts, parts = F.ceil(F.col("n_rest") / NODE), F.ceil(F.col("size") / NODE)
+    part, rest_part = F.pmod(F.xxhash64("doc", "node"), parts), F.pmod(F.xxhash64("node", "doc"), rest_parts)
+
+    def spread(rows: DataFrame, own: Column, others: Column, rest: bool) -> DataFrame:
+        each = rows.select("node", "doc", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), others - 1)).alias("other"))
+        pair = ("other", "own") if rest else ("own", "other")
+        return each.select(F.xxhash64("node", *pair).alias("node"), "doc")
+
+    return spread(members, part, rest_parts, False).union(spread(members.where("not alike"), rest_part, parts, True)).distinct()
+
+
 def candidate_links(classes: DataFrame) -> DataFrame:
     """Links (a, b) that connect all documents of classes (doc, signature) that may be similar."""
-    nodes, links = classes.select("doc", "signature").mapInArrow(_roots, "node long, doc long"), None
+    signatures = classes.select("doc", "signature")
+    nodes, links = signatures.mapInArrow(_roots, "node long, doc long"), []
+
+    def compared(members: DataFrame) -> DataFrame:
+        with_tokens = members.join(signatures, "doc").select("node", "doc", "signature")
+        return with_tokens.repartition("node").sortWithinPartitions("node").mapInArrow(_node_links, "a long, b long")
+
     for level in range(LEVELS + 1):
         sizes = nodes.groupBy("node").agg(F.count("*").alias("size"), F.min("doc").alias("leader")).where("size > 1")
         members = stored(nodes.join(sizes, "node"), "nodes")
+        links.append(compared(members.where(F.col("size") <= NODE).select("node", "doc")))
         large = members.where(F.col("size") > NODE)
-        small = members.where(F.col("size") <= NODE).select("node", "doc")
-        last = large.isEmpty()
-        if level == LEVELS and not last:
-            # These nodes stay large because nearly all their members are alike. Parts of them are compared,
-            # each together with the node's first document, which connects the parts.
-            part = F.pmod(F.xxhash64("doc", "node"), F.ceil(F.col("size") * 2 / NODE))
-            parts = large.select(F.xxhash64("node", part).alias("node"), "doc", "leader")
-            small = small.union(parts.select("node", "doc")).union(parts.select("node", "leader")).distinct()
-            last = True
-        with_tokens = small.join(classes.select("doc", "signature"), "doc").select("node", "doc", "signature")
-        compared = with_tokens.repartition("node").sortWithinPartitions("node").mapInArrow(_node_links, "a long, b long")
-        links = compared if links is None else links.union(compared)
-        if last:
-            return links
-        nodes = (
-            large.join(classes.select("doc", "signature"), "doc")
-            .select("node", "doc", "signature")
-            .mapInArrow(_branches, "node long, doc long")
+        if large.isEmpty():
+            break
+        leaders = large.where("doc = leader").select("node", "doc").distinct().join(signatures, "doc")
+        leaders = counted_broadcast(stored(leaders.select("node", F.col("signature").alias("of_leader")), "leaders"))
+        both = large.join(signatures, "doc").join(leaders, "node")
+        judged = both.select("node", "doc", "size", "leader", "signature", "of_leader").mapInArrow(
+            _like_leader, "node long, doc long, size long, leader long, alike boolean"
         )
+        judged = stored(judged, "large-nodes")
+        links.append(judged.where("alike and doc <> leader").select(F.col("leader").alias("a"), F.col("doc").alias("b")))
+        rest = judged.where("not alike").groupBy("node").agg(F.count("*").alias("n_rest"))
+        unlike = judged.join(counted_broadcast(stored(rest, "unlike-leaders")), "node")
+        # The last level compares what is left, however much it is.
+        ready = (F.col("n_rest") <= NODE) | F.lit(level == LEVELS)
+        links.append(compared(_blocks(unlike.where(ready))))
+        nodes = unlike.where(~ready).join(signatures, "doc").select("node", "doc", "signature").mapInArrow(_branches, "node long, doc long")
+    return reduce(DataFrame.union, links)
 
 
 def _exact_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+
 from pricekpi.llm import near_duplicates as near
 from pricekpi.llm.components import components
 
@@ -52,6 +54,22 @@ def test_large_nodes_and_groups_are_split(spark, monkeypatch):
     assert groups(spark.createDataFrame(rows, "doc_id long, text string")) == expected(rows)
 
 
+def test_similar_documents_of_a_large_node_meet(spark, monkeypatch):
+    monkeypatch.setattr(near, "NODE", 8)
+    monkeypatch.setattr(near, "LEVELS", 0)
+    # Made-up signatures: the two of a pair agree in most tokens, but only the first tree brings them together.
+    draw = np.random.default_rng(5)
+    rows = []
+    for doc in range(0, 60, 2):
+        one = draw.integers(0, 1 << 32, near.SIGNATURE, np.uint32)
+        one[near._ROOTS[0]] = 7
+        other = one.copy()
+        other[near._ROOTS[1:, 0]] += np.uint32(1)
+        rows += [(doc, one.tobytes()), (doc + 1, other.tobytes())]
+    links = near.candidate_links(spark.createDataFrame(rows, "doc long, signature binary"))
+    assert {tuple(sorted(r)) for r in links.collect()} == {(doc, doc + 1) for doc in range(0, 60, 2)}
+
+
 def test_null_and_repeated_ids_and_empty_tables(spark):
     rows = [(None, "a b c", 1), (4, "a b c", 2), (4, "a b c", 3), (9, "a b c", 4)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, component_id int")
