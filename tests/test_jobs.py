@@ -144,6 +144,17 @@ def test_csv_lines_keep_their_order(spark, scratch):
     assert [r.cmdty_vl_rs_um for r in found] == [1, 2, 3, 4] and found[0].dt_cmdty == "2022-09-01"
 
 
+def test_csv_files_stay_small_and_in_order(spark, scratch, monkeypatch):
+    monkeypatch.setattr(exports, "CSV_FILE_ROWS", 3)
+    made = "id as series_id, date'2022-09-01' as dt_cmdty, 'a' as nome_cmdty, 'b' as tipo_cmdty, 'c' as cmdty_um"
+    more = "0.5D as cmdty_vl_rs_um, 0.1D as cmdty_var_mes_perc, '2022-12-05' as dt_etl, 'line\\nbreak' as obs"
+    table = spark.range(0, 10, 1, 1).selectExpr(*made.split(", "), *more.split(", "))
+    exports.export_history_csv(table, str(scratch / "csv"), [])
+    files = [p for p in os.listdir(scratch / "csv") if p.endswith(".csv")]
+    found = exports.read_published(spark, str(scratch / "csv"), csv=True).orderBy("line_id").collect()
+    assert len(files) == 4 and [r.series_id for r in found] == list(range(10)) and found[0].obs == "line\nbreak"
+
+
 def test_csv_export_reads_back_the_same_rows(spark, scratch):
     # Notes with commas, quotes, line breaks and accents are made up for the test.
     history = [
