@@ -24,6 +24,11 @@ from pricekpi.operators.joins import DEFAULT_BROADCAST_ROWS
 
 HEADER_ROW = 4
 
+# Sheet rows that one task sorts at a time in the windows over workbooks, about
+# 1 KB of memory each.  Spark sizes its tasks by compressed bytes, and these
+# rows compress so well that a task would get millions of them.
+WINDOW_ROWS = 250_000
+
 
 def _first_position(cells: F.Column, text: str) -> F.Column:
     pos = F.array_position(cells, F.lit(text)).cast("int")
@@ -65,6 +70,19 @@ def sheet_headers(sheet_rows: DataFrame, header_row: int = HEADER_ROW) -> DataFr
     )
 
 
+def by_workbook(rows: DataFrame, count: int) -> DataFrame:
+    """The rows dealt to tasks by ``path``, at most about ``WINDOW_ROWS`` of ``count`` to each.
+
+    Few rows are left to the windows' own shuffle, which spreads them over all
+    cores.
+    """
+    spark = rows.sparkSession
+    if count <= WINDOW_ROWS * spark.sparkContext.defaultParallelism:
+        return rows
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(configured, -(-count // WINDOW_ROWS)), "path")
+
+
 def sheet_data_rows(
     sheet_rows: DataFrame, header_row: int = HEADER_ROW, headers: DataFrame | None = None
 ) -> DataFrame:
@@ -98,7 +116,7 @@ def sheet_data_rows(
             data = narrow.filter(F.col("row_no") > header_row).drop("_hdr")
             return parse_data_cells(data.join(F.broadcast(readable), "path", "inner"))
     header = F.first("_hdr", ignorenulls=True).over(Window.partitionBy("path"))
-    with_header = narrow.withColumn("_header", header).filter(F.col("row_no") > header_row)
+    with_header = by_workbook(narrow, sheet_rows.count()).withColumn("_header", header).filter(F.col("row_no") > header_row)
     date_col, _, valid = header_layout(F.col("_header"))
     readable = with_header.filter(valid).withColumn("date_first", date_col == 1)
     return parse_data_cells(readable.drop("_hdr", "_header"))

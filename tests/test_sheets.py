@@ -41,3 +41,12 @@ def test_short_rows_and_bad_prices(spark):
     assert clean == [(5, None, None, True), (6, "", None, True), (7, "1.234,56", None, False)]
     dropped = sorted((r.row_no, r.date_text, r.price_text) for r in sheets.sheet_dropped_rows(rows).collect())
     assert dropped == [(8, None, None), (9, "13/2020", "5")]
+
+
+def test_windows_get_a_bounded_number_of_rows(spark, monkeypatch):
+    books = {f"book {i}": [(4, HEADER), (5, ["01/2020", str(i)]), (6, ["02/2020", "1"])] for i in range(20)}
+    rows = grid(spark, books)
+    expected = sorted(tuple(r) for r in sheets.sheet_clean(rows).collect())
+    monkeypatch.setattr(sheets, "WINDOW_ROWS", 3)
+    clean = sheets.sheet_clean(rows)
+    assert clean.rdd.getNumPartitions() == 20 and sorted(tuple(r) for r in clean.collect()) == expected
