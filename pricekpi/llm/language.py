@@ -40,13 +40,14 @@ _LETTERS_ONLY = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(2
 def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of the n-grams of the lower-cased text, and how many it has of each.
 
-    Words are set off by one space. Memory beyond the text's own follows the buckets, not the text.
+    Words are set off by one space; a text without letters has no n-grams. Memory beyond the text's own
+    follows the buckets, not the text.
     """
     spaced = b" " + text.lower().encode(errors="replace").translate(_LETTERS_ONLY) + b" "
     letters = np.frombuffer(spaced, np.uint8)
     letters = letters[np.append(True, (letters[1:] != 32) | (letters[:-1] != 32))].tobytes() + b"  "
     total = np.zeros(BUCKETS, np.int64) if len(letters) > _PART else None
-    for start in range(0, len(letters) - 3, _PART):
+    for start in range(0, max(1, len(letters) - 3), _PART):
         b = np.frombuffer(letters[start : start + _PART + 3], np.uint8).astype(np.uint32)
         grams = b[:-3] | b[1:-2] << np.uint32(8) | b[2:-1] << np.uint32(16) | b[3:] << np.uint32(24)
         buckets = (grams * np.uint32(2654435761)) >> np.uint32(16)

@@ -43,6 +43,12 @@ def test_documents_stay_when_no_language_is_labelled(spark):
     assert {r.doc_id for r in corpus_pipeline.identified_languages(spark, docs, "").collect()} == {1, 4}
 
 
+def test_labelled_documents_without_letters_go(spark):
+    rows = [(1, words(1, 50), "en"), (2, "", "en"), (3, "12 34 ...", "de"), (4, words(2, 50), "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.identified_languages(spark, docs, "").collect()} == {1, 4}
+
+
 def test_rows_with_repeated_and_missing_ids_are_judged_one_by_one(spark, tmp_path):
     question, passage = words(1, 30), words(2, 60)
     rows = [
