@@ -34,6 +34,16 @@ def test_undetermined_texts(spark):
     assert found[0].score == 0 and found[0].languages == [] and 0.9 < found[3].score <= 1
 
 
+def test_labelled_texts_without_letters_teach_nothing(spark):
+    labelled = [(prose(lang, 80, i), lang) for lang in SYLLABLES for i in range(10)]
+    silent = [("", "aa"), ("12 %% !", "bb"), (" \n", "dd"), ("7" * 300_000, "cc")]
+    profiles = [
+        {tuple(r) for r in language_profiles(spark.createDataFrame(rows, "text string, lang string")).collect()}
+        for rows in (labelled, labelled + silent)
+    ]
+    assert profiles[0] == profiles[1]
+
+
 def test_no_labelled_texts(spark):
     none = MixtureModel(language_profiles(spark.createDataFrame([], "text string, lang string")))
     assert none.shares("some text") == {}
