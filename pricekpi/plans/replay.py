@@ -9,8 +9,9 @@ fetches that the runs used are computed side by side, and per key the row of
 the latest run that produced it wins, which is what merging run by run leaves.
 An older fetch matters only for keys that no newer one publishes, so of the
 fetches of an index that list the same months only the newest takes part
-(:func:`pricekpi.operators.feeds.with_month_lists`): the work grows with the
-months that feeds have added, not with the number of fetches.
+(:func:`pricekpi.operators.feeds.with_month_lists`), and of these only the months
+that no newer one decides (:func:`deciding_records`): the work grows with the
+months on record, not with the number of fetches.
 """
 
 from __future__ import annotations
@@ -39,13 +40,14 @@ RUN_LOG = StructType(
 
 
 def replay_feed(responses: DataFrame, anchor_month: str = ANCHOR_MONTH) -> DataFrame:
-    """The fetches that the runs used, as a versioned feed with ``run_day`` and ``month_list``.
+    """The fetches that the runs used, as a versioned feed with ``run_day``, ``month_list`` and ``beginning``.
 
     The fetches ever used are, per index and fetch day, the day's last usable one.
     """
     ranked = feeds.ranked_usable(responses, ["index_code", F.to_date("fetched_at")])
     days = ranked.filter(F.col("_rank") == 1).withColumn("run_day", F.to_date("fetched_at"))
-    return feeds.with_month_lists(feeds.versioned_feed(days, anchor_month, carry=("run_day",)))
+    feed = feeds.versioned_feed(days, anchor_month, carry=("run_day",))
+    return feeds.with_beginnings(feeds.with_month_lists(feed))
 
 
 def newest_of_each_list(feed: DataFrame) -> DataFrame:
@@ -54,6 +56,18 @@ def newest_of_each_list(feed: DataFrame) -> DataFrame:
     return feed.withColumn("_newest", newest).filter(F.col("run_day") == F.col("_newest")).drop("_newest")
 
 
+def deciding_records(feed: DataFrame) -> DataFrame:
+    """The records that no newer fetch supersedes, with ``decides``, and before each the one that its change is taken from.
+
+    Where a newer fetch of the index lists the same months up to a month, it publishes that month for the same series.
+    """
+    dated = feed.filter(F.col("month").isNotNull() & F.col("has_anchor"))
+    newest = F.max("run_day").over(Window.partitionBy("beginning"))
+    following = F.lead("decides").over(Window.partitionBy("version").orderBy("month", "position"))
+    flagged = dated.withColumn("decides", F.col("run_day") == newest).withColumn("_following", following)
+    return flagged.filter(F.col("decides") | F.col("_following")).drop("_following")
+
+
 def _days(date: str) -> F.Column:
     return F.datediff(date, F.lit("1970-01-01").cast("date"))
 
@@ -67,7 +81,8 @@ def build_replay(tables: InputTables, anchor_month: str = ANCHOR_MONTH) -> DataF
     catalog = tables.series_catalog()
     carried = series.price_forward_fill(sheets.sheet_clean(tables.sheet_rows()))
     feed = replay_feed(tables.index_responses(), anchor_month)
-    ordered = published_rows(catalog, newest_of_each_list(feed), carried, ("run_day",)).select(
+    records = deciding_records(newest_of_each_list(feed))
+    ordered = published_rows(catalog, records, carried, ("run_day", "decides")).filter("decides").select(
         "series_id",
         "dt_cmdty",
         "cmdty_vl_rs_um",

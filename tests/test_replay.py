@@ -1,5 +1,7 @@
 """The replay's table, run log and lineage against running every refresh in turn; revisions against a plain loop."""
 
+import datetime as dt
+import json
 import os
 import re
 
@@ -61,6 +63,17 @@ def test_fetches_that_list_the_same_months_change_no_row(spark, data_root, monke
     assert got == rows(replay.build_replay(tables))
 
 
+def test_only_the_newest_fetch_decides_months_that_all_fetches_begin_with(spark):
+    # Made-up fetches of one index, each with one month more than the last.
+    months = [f"01/{m:02}/2022" for m in range(1, 13)] + [f"01/{m:02}/2023" for m in range(1, 7)]
+    said = [json.dumps([{"data": d, "valor": "0.5"} for d in months[: 12 + n]]) for n in range(1, 7)]
+    fetches = [(n, "a", dt.datetime(2023, n, 20), 200, body) for n, body in enumerate(said, 1)]
+    responses = spark.createDataFrame(fetches, "response_id long, index_code string, fetched_at timestamp_ntz, status int, body string")
+    feed = replay.replay_feed(responses, "2022-06-01")
+    decided = replay.deciding_records(replay.newest_of_each_list(feed)).collect()
+    assert sorted((r.version, r.position) for r in decided) == [(6, n) for n in range(1, 19)]
+
+
 def _plain_revisions(tables: InputTables) -> set:
     sheets: dict = {}
     for r in tables.sheet_archive().collect():
