@@ -118,9 +118,9 @@ def value_lineage(tables: InputTables, anchor_month: str = ANCHOR_MONTH) -> Data
     feed = replay_feed(tables.index_responses(), anchor_month)
     carried = series.carried_prices(sheets.sheet_clean(tables.sheet_rows()))
     last_runs = fetches_in_effect(feed).groupBy("response_id").agg(F.max("run_date").alias("run_date"))
-    dated = newest_of_each_list(feed).join(last_runs, "response_id")
-    carry = ("run_date", "run_day", "response_id", "factor", "path", "price", "source_row_no")
-    new = published_rows(tables.series_catalog(), dated, carried, carry)
+    dated = deciding_records(newest_of_each_list(feed)).join(last_runs, "response_id")
+    carry = ("run_date", "run_day", "response_id", "factor", "path", "price", "source_row_no", "decides")
+    new = published_rows(tables.series_catalog(), dated, carried, carry).filter("decides")
     origin = ["cmdty_vl_rs_um", "run_date", "response_id", "factor", "path", "source_row_no", "price", "line_id"]
     order = F.struct(F.lit(1).alias("s"), _days("run_day").cast("long").alias("a"), F.col("position").cast("long").alias("b"), "row_no")
     written = new.withColumn("line_id", F.lit(None).cast("long")).select(

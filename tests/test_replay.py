@@ -74,6 +74,13 @@ def test_only_the_newest_fetch_decides_months_that_all_fetches_begin_with(spark)
     assert sorted((r.version, r.position) for r in decided) == [(6, n) for n in range(1, 19)]
 
 
+def test_lineage_is_the_same_with_superseded_records(spark, scratch, monkeypatch):
+    tables = InputTables(spark, _replay_inputs(spark, str(scratch / "in")))
+    found = rows(replay.value_lineage(tables))
+    monkeypatch.setattr(replay, "deciding_records", lambda f: f.withColumn("decides", F.lit(True)))
+    assert found == rows(replay.value_lineage(tables))
+
+
 def _plain_revisions(tables: InputTables) -> set:
     sheets: dict = {}
     for r in tables.sheet_archive().collect():
