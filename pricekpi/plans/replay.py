@@ -140,6 +140,41 @@ def value_lineage(tables: InputTables, anchor_month: str = ANCHOR_MONTH) -> Data
     return best.select("series_id", "dt_cmdty", "_origin.*")
 
 
+def _counts_by_series(written: DataFrame, before: DataFrame, feed: DataFrame) -> DataFrame:
+    """Per series: rows that a fetch writes by ``month_list``, new rows by run date, and rows before the first run.
+
+    A month that was written for one fetch is written for every fetch with the same ``beginning``.  All steps share one
+    shuffle by series, so the prices are computed once.
+    """
+    dated = feed.filter(F.col("month").isNotNull() & F.col("has_anchor"))
+    shared = dated.groupBy("beginning").agg(F.min("run_day").alias("_first"), F.collect_set("month_list").alias("_lists"))
+    key = Window.partitionBy("series_id", "dt_cmdty")
+    keys = (
+        written.unionByName(before)
+        .repartition("series_id")
+        .dropDuplicates(["series_id", "dt_cmdty", "beginning"])
+        .join(F.broadcast(shared), "beginning", "left")
+        .withColumn("_known", F.max(F.col("beginning").isNull()).over(key))
+        .withColumn("_first_of_key", F.row_number().over(key.orderBy(F.col("_first").asc_nulls_last())) == 1)
+    )
+    new_on = F.when(~F.col("_known"), F.col("_first"))
+    own = F.when(F.col("_first_of_key"), F.array(F.struct(F.lit(None).cast("long").alias("month_list"), new_on.alias("run_date"))))
+    by_list = F.transform("_lists", lambda x: F.struct(x.alias("month_list"), F.lit(None).cast("date").alias("run_date")))
+    nothing = F.array().cast("array<struct<month_list:bigint,run_date:date>>")
+    counted = keys.select("series_id", F.inline(F.concat(F.coalesce(own, nothing), F.coalesce(by_list, nothing))))
+    n = counted.groupBy("series_id", "month_list", "run_date").agg(F.count(F.lit(1)).alias("n"))
+
+    def counts(column: str) -> F.Column:
+        return F.map_from_entries(F.collect_list(F.when(F.col(column).isNotNull(), F.struct(column, "n"))))
+
+    at_start = F.col("month_list").isNull() & F.col("run_date").isNull()
+    return n.groupBy("series_id").agg(
+        counts("month_list").alias("_by_list"),
+        counts("run_date").alias("_inserted"),
+        F.coalesce(F.sum(F.when(at_start, F.col("n"))), F.lit(0)).alias("_before"),
+    )
+
+
 def run_entries(tables: InputTables, anchor_month: str = ANCHOR_MONTH) -> DataFrame:
     """One row per run and series of its table: workbook and fetch used, rows inserted, replaced and kept.
 
@@ -149,23 +184,14 @@ def run_entries(tables: InputTables, anchor_month: str = ANCHOR_MONTH) -> DataFr
     catalog, sheet = tables.series_catalog(), tables.sheet_rows()
     feed = replay_feed(tables.index_responses(), anchor_month)
     in_effect = fetches_in_effect(feed)
-    first_runs = feed.groupBy("index_code", "month_list").agg(F.min("run_day").alias("first_run"))
-    lists = newest_of_each_list(feed).join(first_runs, ["index_code", "month_list"])
     carried = series.price_forward_fill(sheets.sheet_clean(sheet))
-    keys = (
-        published_rows(catalog, lists, carried, ("month_list", "first_run"))
-        .select("series_id", "dt_cmdty", "month_list", "first_run")
-        .distinct()
-    )
-    before = history.history_load(tables.kpi_history()).select("series_id", "dt_cmdty").distinct()
-    per_fetch = keys.groupBy("series_id", "month_list").agg(F.count(F.lit(1)).alias("_written"))
-    new = keys.groupBy("series_id", "dt_cmdty").agg(F.min("first_run").alias("run_date"))
-    inserted = (
-        new.join(before, ["series_id", "dt_cmdty"], "left_anti")
-        .groupBy("series_id", "run_date")
-        .agg(F.count(F.lit(1)).alias("inserted"))
+    written = published_rows(catalog, deciding_records(feed), carried, ("beginning", "decides")).filter("decides")
+    before = history.history_load(tables.kpi_history()).filter(F.col("series_id").isNotNull())
+    counts = _counts_by_series(
+        written.select("series_id", "dt_cmdty", "beginning"),
+        before.select("series_id", "dt_cmdty", F.lit(None).cast("long").alias("beginning")),
+        feed,
     )
-    sizes = before.groupBy("series_id").agg(F.count(F.lit(1)).alias("_before"))
 
     headers = sheets.sheet_headers(sheet)
     readable = headers.filter("valid").select("path")
@@ -175,15 +201,12 @@ def run_entries(tables: InputTables, anchor_month: str = ANCHOR_MONTH) -> DataFr
     )
     runs = F.broadcast(in_effect.select("run_date").distinct())
     fetches = F.broadcast(in_effect.filter("has_anchor").drop("has_anchor"))
-    listed = sizes.select("series_id").union(inserted.select("series_id")).distinct()
     entries = (
-        listed.join(runs)
-        .join(used, "series_id", "left")
+        counts.join(used, "series_id", "left")
+        .join(runs)
         .join(fetches, ["run_date", "index_code"], "left")
-        .join(per_fetch, ["series_id", "month_list"], "left")
-        .join(inserted, ["series_id", "run_date"], "left")
-        .join(sizes, "series_id", "left")
-        .fillna(0, ["_written", "inserted", "_before"])
+        .withColumn("inserted", F.coalesce(F.try_element_at("_inserted", "run_date"), F.lit(0)))
+        .withColumn("_written", F.coalesce(F.try_element_at("_by_list", "month_list"), F.lit(0)))
     )
     so_far = F.sum("inserted").over(Window.partitionBy("series_id").orderBy("run_date"))
     return (

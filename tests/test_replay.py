@@ -81,6 +81,11 @@ def test_lineage_is_the_same_with_superseded_records(spark, scratch, monkeypatch
     assert found == rows(replay.value_lineage(tables))
 
 
+def test_run_log_computes_changes_once(spark, scratch, capsys):
+    replay.run_entries(InputTables(spark, _replay_inputs(spark, str(scratch / "in")))).explain()
+    assert capsys.readouterr().out.count("Window [last(adjusted") == 1
+
+
 def _plain_revisions(tables: InputTables) -> set:
     sheets: dict = {}
     for r in tables.sheet_archive().collect():
