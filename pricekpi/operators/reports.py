@@ -205,8 +205,11 @@ def workbook_catalog_mismatch(catalog: DataFrame, sheet_paths: DataFrame) -> Dat
         "commodity",
     )
     registered = catalog.select(F.col("workbook_path").alias("path")).distinct()
+    # The least text of a group is found by sorting.  Dealt out by path first, only distinct paths are
+    # sorted; else Spark would drop the distinct as redundant and sort every sheet row.
     unregistered = (
-        sheet_paths.join(registered, "path", "left_anti")
+        sheet_paths.repartition("path")
+        .join(registered, "path", "left_anti")
         .groupBy("path")
         .agg(F.min("commodity").alias("commodity"))
         .select(F.lit("unregistered").alias("kind"), F.lit(None).cast("bigint").alias("series_id"), "path", "commodity")

@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from pricekpi.operators import reports
 from pricekpi.plans import queries
 from tests.fixtures import feed_body, write_tables
 
@@ -126,3 +127,12 @@ def test_refresh_impact_and_value_drift(spark, root):
 def test_series_gaps(spark, root):
     # Series 1 is published for 2023-03 and 2023-07 only.
     assert rows(queries.kpi_series_gaps(spark, root)) == [(1, d(f"2023-0{m}-01")) for m in (4, 5, 6)]
+
+
+def test_mismatch_report_sorts_distinct_paths_only(spark, capsys):
+    catalog = spark.createDataFrame([(1, "a", "x"), (2, "b", "x")], "series_id long, workbook_path string, commodity string")
+    cells = spark.createDataFrame([("a", "x"), ("c", "z"), ("c", "y"), ("c", "y")], "path string, commodity string")
+    found = reports.workbook_catalog_mismatch(catalog, cells.distinct())
+    assert {tuple(r) for r in found.collect()} == {("no_workbook", 2, "b", "x"), ("unregistered", None, "c", "y")}
+    found.explain()
+    assert "REPARTITION_BY_COL" in capsys.readouterr().out
