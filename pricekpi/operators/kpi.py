@@ -9,7 +9,7 @@ Shuffle plan of a refresh, for N series over I indexes:
 * feed: priced months look up their index's record in a broadcast of the
   records (row-checked, salted beyond the bound), so the hot ``index_code``
   key never shuffles;
-* upsert: one aggregation on ``(series_id, dt_cmdty)``.
+* upsert: one shuffle by ``series_id`` for the merge and the labels.
 
 Only :func:`inflation_adjust`, which also reports months without a price,
 pairs every series with every month of its index.
@@ -205,6 +205,9 @@ def upsert_changes(
     with NULL labels and ``obs``; otherwise the history line with the largest
     ``line_id``.  NULL labels then take the catalog defaults, changes are
     rounded, and ``dt_etl`` is ``run_date`` on every row.
+
+    Rows are dealt out by series once, which serves both the merge and the
+    labels.
     """
     value_cols = ["nome_cmdty", "tipo_cmdty", "cmdty_um", "cmdty_vl_rs_um", "cmdty_var_mes_perc", "obs"]
     hist = history.select(
@@ -233,6 +236,7 @@ def upsert_changes(
     from_history = F.col("_src") == 0
     merged = (
         hist.unionByName(new)
+        .repartition("series_id")
         .groupBy("series_id", "dt_cmdty")
         .agg(
             F.max_by(F.struct(*value_cols), F.struct("_src", "_o0", "_o1", "_o2")).alias("_w"),

@@ -20,7 +20,7 @@ from pricekpi.functions import (
     month_start_from_text,
     trim_spaces,
 )
-from pricekpi.operators.joins import DEFAULT_BROADCAST_ROWS
+from pricekpi.operators.joins import DEFAULT_BROADCAST_ROWS, join_listed
 
 HEADER_ROW = 4
 
@@ -229,7 +229,7 @@ def sheet_layout_variants(headers: DataFrame) -> DataFrame:
 def latest_archived(archive: DataFrame) -> DataFrame:
     """The sheet rows of each archived workbook's latest landing."""
     latest = archive.groupBy("path").agg(F.max("landed_at").alias("landed_at"))
-    return archive.join(latest, ["path", "landed_at"], "left_semi").drop("landed_at")
+    return join_listed(archive, latest, ["path", "landed_at"]).drop("landed_at")
 
 
 def workbook_digests(sheet_rows: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from pricekpi.operators import feeds, sheets
-from pricekpi.operators.joins import join_bounded
+from pricekpi.operators.joins import join_bounded, join_listed
 from pricekpi.plans.publishing import BucketedTable
 from pricekpi.plans.refresh import QUARANTINE, build_refresh
 from pricekpi.plans.workspace import fresh_folder
@@ -45,27 +45,33 @@ def replace_series(table: BucketedTable, rows: DataFrame, series: DataFrame | No
         table.replace(rows)
         return
     buckets = table.buckets_of(series)
-    others = table.read(buckets).join(series.select("series_id"), "series_id", "left_anti")
+    others = join_listed(table.read(buckets), series, ["series_id"], "left_anti")
     table.replace(rows.select(*table.schema.names).unionByName(others.select(*table.schema.names)), buckets)
 
 
-def with_changes(now: DataFrame, before: DataFrame) -> DataFrame:
-    """The table with ``changed``: whether price or change differ from ``before``, or the row is new."""
+def with_changes(now: DataFrame, before: DataFrame, series: DataFrame) -> DataFrame:
+    """The table with ``changed``: whether price or change differ from ``before``, or the row is new.
+
+    Only rows of the given series, those refreshed in between, are compared.
+    """
+    same = join_listed(now, series, ["series_id"], "left_anti").withColumn("changed", F.lit(False))
+    now, before = (join_listed(table, series, ["series_id"]) for table in (now, before))
     values = F.struct("cmdty_vl_rs_um", "cmdty_var_mes_perc")
     old = before.select(F.col("series_id").alias("_id"), F.col("dt_cmdty").alias("_month"), values.alias("_values"))
     same_key = (F.col("series_id") == F.col("_id")) & F.col("dt_cmdty").eqNullSafe(F.col("_month"))
     changed = F.col("_id").isNull() | ~values.eqNullSafe(F.col("_values"))
-    return now.join(old, same_key, "left").select(*now.columns, changed.alias("changed"))
+    return now.join(old, same_key, "left").select(*now.columns, changed.alias("changed")).unionByName(same)
 
 
 @dataclass
 class IncrementalResult:
-    """The published tables, and what the run did: how many series it refreshed, which buckets it wrote."""
+    """The published tables, and what the run did: which series it refreshed and how many, which buckets it wrote."""
 
     table: BucketedTable
     quarantine: BucketedTable
     series: int
     buckets: list[int]
+    refreshed: DataFrame
 
 
 def refresh_changed(
@@ -96,23 +102,23 @@ def refresh_changed(
     changed = spark.read.schema(_DIGESTS).parquet(folder)
     n_changed = changed.count()
     if published.exists() and not n_changed:
-        return IncrementalResult(published, quarantine, 0, [])
+        return IncrementalResult(published, quarantine, 0, [], changed)
 
     if not published.exists():
         plan = build_refresh(tables, run_date)
         replace_series(quarantine, plan.quarantine, None)
         replace_series(published, plan.table, None)
         replace_series(digests, changed, None)
-        return IncrementalResult(published, quarantine, n_changed, sorted(published.folders()))
+        return IncrementalResult(published, quarantine, n_changed, sorted(published.folders()), changed)
 
     touched = published.buckets_of(changed)
     catalog = tables.series_catalog().join(changed, "series_id", "left_semi")
-    paths = catalog.select(F.col("workbook_path").alias("path")).distinct()
-    before = published.read(touched).join(changed, "series_id", "left_semi").withColumn("line_id", F.lit(0))
+    paths = catalog.select(F.col("workbook_path").alias("path"))
+    before = join_listed(published.read(touched), changed, ["series_id"]).withColumn("line_id", F.lit(0))
     history = before.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in KPI_HISTORY.fields])
     part = FrameTables(
         catalog,
-        tables.sheet_rows().join(paths, "path", "left_semi"),
+        join_listed(tables.sheet_rows(), paths, ["path"]),
         tables.index_sources(),
         tables.index_responses(),
         history,
@@ -121,4 +127,4 @@ def refresh_changed(
     replace_series(quarantine, plan.quarantine, changed)
     replace_series(published, plan.table, changed)
     replace_series(digests, changed, changed)
-    return IncrementalResult(published, quarantine, n_changed, touched)
+    return IncrementalResult(published, quarantine, n_changed, touched, changed)
