@@ -8,8 +8,9 @@ every series of an index that received a fetch (a new usable fetch changes
 that index's factor, so all its prices change).  Only these are recomputed,
 with the batch refresh over everything landed so far, and take the place of
 all their earlier rows in the published table and in the quarantine list;
-buckets without such a series are not written again.  Keys are therefore replaced, never appended twice, and
-rows that a series no longer has are gone.  Once all input is consumed both
+buckets without such a series are not written again.  A batch that affects
+most series recomputes all of them.  Keys are therefore replaced, never
+appended twice, and rows that a series no longer has are gone.  Once all input is consumed both
 tables equal those of a full refresh of the same inputs.
 
 What has landed and how far the streams were read stays from day to day.
@@ -23,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricekpi.operators.joins import join_listed
 from pricekpi.plans.incremental import replace_series
 from pricekpi.plans.publishing import BucketedTable
 from pricekpi.plans.refresh import QUARANTINE, build_refresh
@@ -53,12 +55,11 @@ class ContinuousRefresh:
     def _recompute(self, affected: DataFrame | None) -> None:
         """Publish new versions in which the affected series (all when None) are computed anew."""
         catalog, history = self.static.series_catalog(), self.static.kpi_history()
+        sheets = self._landed(self.landed_sheets, SHEET_ROWS)
         if affected is not None:
-            catalog = catalog.join(affected, "series_id", "left_semi")
-            history = history.join(affected, "series_id", "left_semi")
-        sheets = self._landed(self.landed_sheets, SHEET_ROWS).join(
-            catalog.select(F.col("workbook_path").alias("path")).distinct(), "path", "left_semi"
-        )
+            catalog = join_listed(catalog, affected, ["series_id"])
+            history = join_listed(history, affected, ["series_id"])
+            sheets = join_listed(sheets, catalog.select(F.col("workbook_path").alias("path")), ["path"])
         responses = self._landed(self.landed_responses, INDEX_RESPONSES)
         tables = FrameTables(catalog, sheets, self.static.index_sources(), responses, history)
         plan = build_refresh(tables, self.run_date)
@@ -78,8 +79,10 @@ class ContinuousRefresh:
         def handle(batch: DataFrame, batch_id: int) -> None:
             batch.write.mode("overwrite").parquet(f"{landing}/batch={batch_id:012d}")
             series = affected(self.spark.read.parquet(f"{landing}/batch={batch_id:012d}"))
-            if not series.isEmpty():
-                self._recompute(series)
+            number = series.count()
+            if number:
+                most = 2 * number > self.static.series_catalog().count()
+                self._recompute(None if most else series)
 
         return handle
 
@@ -98,12 +101,16 @@ class ContinuousRefresh:
         run_available(query)
 
     def run(self, sheets_source: str, responses_source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-        """Consume what has landed on both streams; return the published table."""
+        """Consume what has landed on both streams; return the published table.
+
+        Fetches come first: each may affect all series of its index, which takes
+        longer once the new sheet rows have landed too.
+        """
         self.initialize()
-        sheets = read_stream(self.spark, sheets_source, SHEET_ROWS, max_files_per_trigger)
-        self.consume(sheets, self.landed_sheets, self._affected_by_sheets, f"{self.root}/_checkpoints/sheets")
         responses = read_stream(self.spark, responses_source, INDEX_RESPONSES, max_files_per_trigger)
         self.consume(
             responses, self.landed_responses, self._affected_by_responses, f"{self.root}/_checkpoints/responses"
         )
+        sheets = read_stream(self.spark, sheets_source, SHEET_ROWS, max_files_per_trigger)
+        self.consume(sheets, self.landed_sheets, self._affected_by_sheets, f"{self.root}/_checkpoints/sheets")
         return self.published.read()

@@ -106,3 +106,17 @@ def test_late_rows_fetches_and_a_new_day_leave_no_stale_rows(spark, scratch):
         assert rows(job.quarantine.read()) == rows(plan.quarantine)
         sizes.append((got.count(), job.quarantine.read().count()))
     assert sizes == [(0, 1), (0, 1), (4, 0), (4, 0), (0, 1)]
+
+
+def test_a_first_run_computes_prices_once(spark, scratch, monkeypatch):
+    root = write_tables(spark, str(scratch / "in"))
+    job = ContinuousRefresh(spark, root, str(scratch / "published"), "2024-11-06")
+    with_sheets, recompute = [], job._recompute
+
+    def noted(affected):
+        with_sheets.append(job.fs.exists(job.landed_sheets))
+        recompute(affected)
+
+    monkeypatch.setattr(job, "_recompute", noted)
+    job.run(os.path.join(root, "sheet_rows.parquet"), os.path.join(root, "index_responses.parquet"))
+    assert with_sheets.count(True) == 1
