@@ -22,6 +22,7 @@ from pricekpi.functions import DATE_HEADER, PRICE_HEADER, is_decimal_text, month
 from pricekpi.operators import feeds, sheets
 from pricekpi.operators.joins import join_bounded
 from pricekpi.plans.refresh import RefreshPlan, build_refresh
+from pricekpi.plans.workspace import stored
 from pricekpi.sources.tables import FrameTables, InputTables
 
 _COMMA_NUMBER = r"^([0-9]+|[0-9]{1,3}(\.[0-9]{3})+),[0-9]+\z"
@@ -64,7 +65,8 @@ def found_headers(sheet_rows: DataFrame) -> DataFrame:
 
 def laid_out(sheet_rows: DataFrame, headers: DataFrame) -> DataFrame:
     """Data rows below their header with date and price in the first two cells, and the price text as it was."""
-    data = join_bounded(sheet_rows, headers, ["path"], "left").filter(F.col("at").isNull() | (F.col("row_no") > F.col("at")))
+    # One workbook has few rows, so no salt is needed to spread them.
+    data = join_bounded(sheet_rows, headers, ["path"], "left", salt_buckets=1).filter(F.col("at").isNull() | (F.col("row_no") > F.col("at")))
     price = F.get("cells", F.col("price_col") - 1)
     return data.select(
         "commodity",
@@ -104,10 +106,14 @@ class RepairedRefresh:
 
 
 def build_repaired(tables: InputTables, run_date: str, anchor_month: str = ANCHOR_MONTH) -> RepairedRefresh:
-    """The refresh of :func:`pricekpi.plans.refresh.build_refresh` with repairs."""
+    """The refresh of :func:`pricekpi.plans.refresh.build_refresh` with repairs.
+
+    Headers, mended sheet rows and lists of series are read by many steps, so
+    they are computed once and stored.
+    """
     sheet, catalog = tables.sheet_rows(), tables.series_catalog()
-    headers = found_headers(sheet)
-    rows = laid_out(sheet, headers)
+    headers = stored(found_headers(sheet), "repairs", "headers")
+    rows = stored(laid_out(sheet, headers), "repairs", "sheet_rows")
     columns = ["commodity", "path", "row_no", "cells"]
     names = F.array(F.lit(DATE_HEADER), F.lit(PRICE_HEADER))
     header_rows = headers.select(
@@ -122,7 +128,8 @@ def build_repaired(tables: InputTables, run_date: str, anchor_month: str = ANCHO
     )
     plan = RefreshPlan(mended, run_date, feed, None)
 
-    repaired = before.quarantine.join(plan.quarantine, "series_id", "left_anti").select("series_id")
+    left_out = stored(plan.quarantine, "repairs", "quarantine")
+    repaired = stored(before.quarantine.join(left_out, "series_id", "left_anti").select("series_id"), "repairs", "series")
     flagged = plan.table.join(repaired.withColumn("repaired", F.lit(True)), "series_id", "left")
     table = flagged.withColumn("repaired", F.coalesce("repaired", F.lit(False)))
 
@@ -142,4 +149,4 @@ def build_repaired(tables: InputTables, run_date: str, anchor_month: str = ANCHO
     )
     by_index = join_bounded(catalog.select("series_id", "index_code"), anchors, ["index_code"])
     repairs = by_path.drop("path").unionByName(by_index.drop("index_code"))
-    return RepairedRefresh(table, repairs.join(repaired, "series_id", "left_semi"), plan.quarantine)
+    return RepairedRefresh(table, repairs.join(repaired, "series_id", "left_semi"), left_out)

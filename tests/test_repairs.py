@@ -76,3 +76,10 @@ def test_other_series_stay_as_they_are(spark, data_root, scratch):
     assert left.join(listed, "series_id", "left_anti").count() == 0
     mended = listed.join(left, "series_id", "left_anti")
     assert got.where("repaired").join(mended, "series_id", "left_anti").count() == 0
+
+
+def test_sheets_are_mended_once(spark, scratch):
+    tables = _tables(spark, scratch / "in", {"wb.xlsx": GOLDEN_SHEET}, {"cpi": GOLDEN_FEED})
+    result = build_repaired(tables, "2024-11-06")
+    for table in (result.table, result.repairs, result.quarantine):
+        assert not any("/sheet_rows.parquet" in file for file in table.inputFiles())
