@@ -12,6 +12,9 @@ licence. Rows with equal ids are treated as one document. Only id and text are r
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -193,6 +196,16 @@ def _alternatives(sentence: Column) -> Column:
     return F.when(sentence.startswith("under "), F.array_union(F.array(sentence), each)).otherwise(F.array(sentence))
 
 
+# Each known sentence and notice has one of these; normalising leaves words whole.
+_WORDS = ("under", "licen", "software", "redistribution", "version")
+
+
+def _may_match(text: Column) -> Column:
+    """Whether a text or sentence has any word without which nothing is found, a far cheaper question than the patterns."""
+    lower = F.lower(text)
+    return reduce(or_, (lower.contains(word) for word in _WORDS))
+
+
 def _rule_pattern(ids: list[int]) -> str:
     """Matches the ids in order, unless the sentence that makes them another licence follows."""
     more = {other[len(ids)] for _, other in RULES if len(other) > len(ids) and other[: len(ids)] == ids}
@@ -209,12 +222,12 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     known = known.select(_normalised(F.col("sentence")).alias("sentence"), "sentence_id", "licence").distinct()
 
     shortest = min(map(len, [*alone, *SENTENCES.values()])) // 2
-    cuts = docs.where(F.col(id_col).isNotNull()).select(
+    cuts = docs.where(F.col(id_col).isNotNull() & _may_match(F.col(text_col))).select(
         F.col(id_col).alias("doc"), F.posexplode(_cuts(F.col(text_col))).alias("cut", "sentences")
     )
     hits = (
         cuts.select("doc", "cut", F.posexplode("sentences").alias("at", "raw"))
-        .where(F.length("raw") >= shortest)
+        .where((F.length("raw") >= shortest) & _may_match(F.col("raw")))
         .select("doc", "cut", "at", F.explode(_alternatives(_normalised(F.col("raw")))).alias("sentence"))
         .join(F.broadcast(known), "sentence")
         .groupBy("doc", "cut")

@@ -1,3 +1,6 @@
+from pyspark.sql import functions as F
+
+from pricekpi.llm import licenses
 from pricekpi.llm.licenses import SENTENCES, find_licences
 
 MIT = """Copyright (c) 2020 Someone Invented
@@ -94,3 +97,10 @@ def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, text, "a"), (1, text, "b"), (None, text, "c"), (2, None, "d"), (3, "", "e"), (4, "x " * 10**6, "f")], "doc_id long, text string, licence string")
     assert [(r.doc_id, r.licence) for r in find_licences(docs).collect()] == [(1, "MIT")]
     assert find_licences(docs.limit(0)).count() == 0
+
+
+def test_every_known_sentence_passes_the_first_look(spark):
+    known = [*licenses.notices(), *licenses._gnu_headers(), *licenses.SENTENCES.values()]
+    texts = spark.createDataFrame([(t,) for t in [*known, "Nothing of the kind."]], "text string")
+    missed = texts.where(~licenses._may_match(F.col("text"))).collect()
+    assert [r.text for r in missed] == ["Nothing of the kind."]
